@@ -4,6 +4,7 @@ Parquet tables -- and returns the job's result as a lazy DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuescope.plans import resolution, staging
 from venuescope.plans.layers import Layers
@@ -51,3 +52,57 @@ def transit_access(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def restaurant_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return Layers(spark, base_dir).scores
+
+
+def restaurant_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).dimension
+
+
+def recommendations_fact(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Rank the day's venues and merge them into the date-partitioned fact table
+    at `target` (a fresh folder under the checkpoint folder by default);
+    returns the table's rows for the date."""
+    from venuescope.operators.incremental import replace_partitions
+    from venuescope.plans.marts import FACT_COLUMNS
+    from venuescope.session import scratch_path
+
+    layers = Layers(spark, base_dir)
+    path = target or scratch_path(spark, "recommendations_fact")
+    replace_partitions(layers.fact.select(*FACT_COLUMNS), path, "recommendation_date")
+    out = spark.read.parquet(path).filter(F.col("recommendation_date") == F.lit(layers.as_of))
+    return out.select(*FACT_COLUMNS)
+
+
+def gold_master(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans.marts import GOLD_COLUMNS
+
+    return Layers(spark, base_dir).gold.select(*GOLD_COLUMNS)
+
+
+def safety_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans.marts import safety_dashboard as build
+
+    layers = Layers(spark, base_dir)
+    return build(layers.dimension, layers.aggregates)
+
+
+def feature_store(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Build the feature rows, write them keyed by restaurant_id, verify the key
+    is unique and return the written table."""
+    from venuescope.plans.marts import feature_store as build
+    from venuescope.session import scratch_path
+
+    layers = Layers(spark, base_dir)
+    path = target or scratch_path(spark, "feature_store")
+    build(layers.dimension, layers.venues, layers.fact, layers.as_of).write.mode("overwrite").parquet(path)
+    out = spark.read.parquet(path)
+    dup = out.groupBy("restaurant_id").count().filter(F.col("count") > 1).limit(1).count()
+    if dup:
+        raise ValueError("feature table has repeated restaurant_id")
+    return out
+
+
+def search_ready_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans.marts import SEARCH_READY_COLUMNS
+
+    return Layers(spark, base_dir).search_ready.select(*SEARCH_READY_COLUMNS)

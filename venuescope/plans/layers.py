@@ -75,3 +75,35 @@ class Layers:
     @cached_property
     def scores(self) -> DataFrame:
         return rollups.restaurant_scores(self.open_venues, self.aggregates, self.transit)
+
+    # marts
+    @cached_property
+    def dimension(self) -> DataFrame:
+        from venuescope.plans import marts
+
+        return marts.restaurant_dimension(self.venues, self.scores, self.aggregates)
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        from venuescope.plans import marts
+
+        return marts.recommendations_fact(self.dimension, self.as_of)
+
+    @cached_property
+    def gold(self) -> DataFrame:
+        from venuescope.plans import marts
+
+        return marts.gold_master(self.open_venues, self.scores, self.aggregates, self.transit)
+
+    @cached_property
+    def places(self) -> DataFrame:
+        from venuescope.plans import marts
+
+        return marts.place_details_target(self.raw.place_details)
+
+    @cached_property
+    def search_ready(self) -> DataFrame:
+        """Search-ready venues; carries private _lat/_lng/_rating columns."""
+        from venuescope.plans import marts
+
+        return marts.search_ready_venues(self.gold, self.places)
