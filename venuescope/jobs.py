@@ -106,3 +106,38 @@ def search_ready_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans.marts import SEARCH_READY_COLUMNS
 
     return Layers(spark, base_dir).search_ready.select(*SEARCH_READY_COLUMNS)
+
+
+# ---- search requests -------------------------------------------------------
+
+
+def parse_request_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import requests as rq
+
+    return rq.parse_request_json(Layers(spark, base_dir).raw.search_requests)
+
+
+def resolve_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).resolved_requests
+
+
+def classify_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import requests as rq
+
+    return rq.classify_requests(Layers(spark, base_dir).raw.search_requests)
+
+
+def extract_request_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import requests as rq
+
+    return rq.extract_request_rules(Layers(spark, base_dir).raw.search_requests)
+
+
+def detect_cuisine_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import requests as rq
+
+    return rq.detect_cuisine_keyword(Layers(spark, base_dir).raw.search_requests)
+
+
+def locate_request_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).request_areas

@@ -107,3 +107,17 @@ class Layers:
         from venuescope.plans import marts
 
         return marts.search_ready_venues(self.gold, self.places)
+
+    # requests
+    @cached_property
+    def resolved_requests(self) -> DataFrame:
+        from venuescope.plans import requests as rq
+
+        req = self.raw.search_requests
+        return rq.resolve_requests(req, rq.parse_request_json(req))
+
+    @cached_property
+    def request_areas(self) -> DataFrame:
+        from venuescope.plans import requests as rq
+
+        return rq.locate_request_area(self.resolved_requests, self.raw.search_areas)
