@@ -141,3 +141,185 @@ def detect_cuisine_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def locate_request_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return Layers(spark, base_dir).request_areas
+
+
+# ---- reviews ---------------------------------------------------------------
+
+
+def normalise_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).reviews
+
+
+def review_stats_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reviews as rv
+
+    return rv.review_stats_by_source(Layers(spark, base_dir).reviews)
+
+
+def review_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reviews as rv
+
+    layers = Layers(spark, base_dir)
+    return rv.review_digest(layers.open_venues, layers.reviews)
+
+
+def most_reviewed_venues(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reviews as rv
+
+    return rv.most_reviewed_venues(Layers(spark, base_dir).reviews)
+
+
+# ---- drafts ----------------------------------------------------------------
+
+
+def parse_draft_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import drafts
+
+    return drafts.parse_draft_grades(Layers(spark, base_dir).raw.draft_grades)
+
+
+def best_draft_per_request(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import drafts
+
+    return drafts.best_draft_per_request(drafts.parse_draft_grades(Layers(spark, base_dir).raw.draft_grades))
+
+
+# ---- reports ---------------------------------------------------------------
+
+
+def stop_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.stop_value_counts(Layers(spark, base_dir).stops)
+
+
+def route_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.route_type_counts(Layers(spark, base_dir).routes)
+
+
+def enrichment_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.enrichment_match_stats(Layers(spark, base_dir).places)
+
+
+def load_dedup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.load_dedup_counts(Layers(spark, base_dir).raw.restaurants)
+
+
+def violation_code_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.violation_code_frequency(Layers(spark, base_dir).inspections)
+
+
+def licence_expiry_watch(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.licence_expiry_watch(layers.raw.health_inspections, layers.as_of)
+
+
+def cuisine_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.cuisine_category(Layers(spark, base_dir).venues)
+
+
+def macro_safety_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.macro_safety_score(layers.open_venues, layers.unified)
+
+
+def venue_badges(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.venue_badges(Layers(spark, base_dir).search_ready)
+
+
+def unresolved_cases_aging(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.unresolved_cases_aging(layers.cases, layers.as_of)
+
+
+def neighborhood_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.neighborhood_scorecard(layers.scores, layers.venues, layers.aggregates)
+
+
+def cuisine_neighborhood_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.cuisine_neighborhood_leaders(layers.scores, layers.venues)
+
+
+def venue_inspection_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.venue_inspection_history(layers.open_venues, layers.unified)
+
+
+def assign_search_zone(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).zone_assignment
+
+
+def zone_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.zone_coverage_report(layers.open_venues, layers.zone_assignment, layers.raw.search_areas, layers.reviews)
+
+
+def approx_distinct_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    return reports.approx_distinct_violations(Layers(spark, base_dir).inspections)
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers(spark, base_dir)
+    return reports.approx_score_quantiles(layers.scores, layers.venues)
+
+
+# ---- quality ---------------------------------------------------------------
+
+
+def quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import quality
+
+    layers = Layers(spark, base_dir)
+    tables = {
+        "restaurants": layers.raw.restaurants,
+        "transit_stops": layers.raw.transit_stops,
+        "transit_routes": layers.raw.transit_routes,
+        "sanitary_cases": layers.raw.sanitary_cases,
+        "stage_restaurants": layers.venues,
+        "stage_health_inspections": layers.inspections,
+        "restaurant_scores": layers.scores,
+        "recommendations_fact": layers.fact,
+    }
+    return quality.quality_suite(tables)
+
+
+def source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    import datetime as dt
+
+    from venuescope.plans import quality
+
+    layers = Layers(spark, base_dir)
+    as_of = dt.datetime.combine(layers.as_of, dt.time())
+    return quality.source_freshness(layers.raw.health_inspections, layers.raw.sanitary_cases, as_of)

@@ -35,19 +35,20 @@ def grid_pairs(
     probe_lng: str,
     build_lat: str,
     build_lng: str,
-    lat_half_deg: float,
+    lat_half_deg: float | Column,
     lng_half_deg: float | Column,
     cell_deg: float | None = None,
 ) -> DataFrame:
     """Candidate pairs whose |lat diff| <= lat_half_deg and |lng diff| <= lng_half_deg
     (a superset check; callers apply their exact box or distance filter).
 
-    `lng_half_deg` may be a Column over the build side, to widen the window by
-    1/cos(latitude) for true-radius searches. Rows with a NULL coordinate on
+    Either half-width may be a Column over the build side (a per-row search
+    radius, or a window widened by 1/cos(latitude) for true-radius searches);
+    `cell_deg` is then required. Rows with a NULL coordinate on
     either side never pair. Column names of the two inputs must not clash."""
-    g = float(cell_deg or lat_half_deg)
+    g = float(cell_deg if cell_deg is not None else lat_half_deg)
     lng_half = lng_half_deg if isinstance(lng_half_deg, Column) else F.lit(float(lng_half_deg))
-    lat_half = F.lit(float(lat_half_deg))
+    lat_half = lat_half_deg if isinstance(lat_half_deg, Column) else F.lit(float(lat_half_deg))
     blat, blng = F.col(build_lat), F.col(build_lng)
     widen = F.lit(1.0 + _EPS)
     b = build.filter(blat.isNotNull() & blng.isNotNull())

@@ -121,3 +121,16 @@ class Layers:
         from venuescope.plans import requests as rq
 
         return rq.locate_request_area(self.resolved_requests, self.raw.search_areas)
+
+    # reviews and zones
+    @cached_property
+    def reviews(self) -> DataFrame:
+        from venuescope.plans import reviews as rv
+
+        return rv.normalise_reviews(self.raw.reviews)
+
+    @cached_property
+    def zone_assignment(self) -> DataFrame:
+        from venuescope.plans import reports
+
+        return reports.assign_search_zone(self.venues, self.raw.search_areas)
