@@ -44,10 +44,14 @@ def lat_degrees_for(metres: float) -> float:
     return math.degrees(metres / EARTH_RADIUS_M) * 1.000001
 
 
-def lng_degrees_for(metres: float, lat_col: Column) -> Column:
-    """Longitude span in degrees of an arc of `metres` at latitude `lat_col`.
+def lng_degrees_for(metres: float | Column, lat_col: Column) -> Column:
+    """Largest longitude difference, in degrees, of any point within `metres`
+    of a point at latitude `lat_col`: asin(sin(d/R) / cos(lat)), slightly
+    widened; 180 degrees when the circle reaches a pole."""
+    d = metres if isinstance(metres, Column) else F.lit(float(metres))
+    ratio = F.sin(d / F.lit(EARTH_RADIUS_M)) / F.cos(F.radians(lat_col))
+    return F.when(ratio < 1.0, F.degrees(F.asin(ratio)) * F.lit(1.000001) + F.lit(1e-9)).otherwise(F.lit(180.0))
 
-    Grows as 1/cos(latitude); capped at 360 degrees near the poles."""
-    base = lat_degrees_for(metres)
-    cosv = F.cos(F.radians(lat_col))
-    return F.when(cosv > F.lit(base / 360.0), F.lit(base) / cosv).otherwise(F.lit(360.0))
+
+def lat_degrees_col(metres: Column) -> Column:
+    return F.degrees(metres / F.lit(EARTH_RADIUS_M)) * F.lit(1.000001) + F.lit(1e-9)

@@ -323,3 +323,43 @@ def source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     layers = Layers(spark, base_dir)
     as_of = dt.datetime.combine(layers.as_of, dt.time())
     return quality.source_freshness(layers.raw.health_inspections, layers.raw.sanitary_cases, as_of)
+
+
+# ---- proximity and graphs --------------------------------------------------
+
+
+def nearest_stops_to_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).user_stops
+
+
+def stop_venue_density(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import spatial_reports as sr
+
+    layers = Layers(spark, base_dir)
+    return sr.stop_venue_density(layers.stops, layers.open_venues)
+
+
+def duplicate_venue_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import spatial_reports as sr
+
+    return sr.duplicate_venue_candidates(Layers(spark, base_dir).venues)
+
+
+def venue_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import spatial_reports as sr
+
+    layers = Layers(spark, base_dir)
+    return sr.venue_duplicate_clusters(layers.venues, sr.duplicate_venue_candidates(layers.venues))
+
+
+def licence_venue_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import spatial_reports as sr
+
+    return sr.licence_venue_components(Layers(spark, base_dir).city1_matches)
+
+
+def radius_filter_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import spatial_reports as sr
+
+    layers = Layers(spark, base_dir)
+    return sr.radius_filter_nearby(layers.resolved_requests, layers.request_areas, layers.search_ready)

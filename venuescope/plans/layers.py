@@ -134,3 +134,9 @@ class Layers:
         from venuescope.plans import reports
 
         return reports.assign_search_zone(self.venues, self.raw.search_areas)
+
+    @cached_property
+    def user_stops(self) -> DataFrame:
+        from venuescope.plans import spatial_reports as sr
+
+        return sr.nearest_stops_to_users(self.raw.search_requests, self.stops)

@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescope.functions import scores as S
-from venuescope.functions.geo import haversine_m, lat_degrees_for, lng_degrees_for
 from venuescope.functions.text import collapse_upper
 from venuescope.operators.dedup import keep_first_per_key, top_k_per_key
-from venuescope.operators.spatial import grid_pairs
+from venuescope.operators.spatial import radius_pairs
 from venuescope.plans.staging import active_licence_rows
 
 
@@ -232,15 +231,10 @@ def assign_search_zone(venues: DataFrame, areas: DataFrame) -> DataFrame:
         F.col("latitude").alias("z_lat"), F.col("longitude").alias("z_lng"),
     )
     v = venues.select("restaurant_id", F.col("latitude").alias("v_lat"), F.col("longitude").alias("v_lng"))
-    per_m = lat_degrees_for(1.0)
-    cell = lat_degrees_for(1000.0)
-    pairs = grid_pairs(
-        v, z, probe_lat="v_lat", probe_lng="v_lng", build_lat="z_lat", build_lng="z_lng",
-        lat_half_deg=F.col("radius_m") * F.lit(per_m),
-        lng_half_deg=F.col("radius_m") * lng_degrees_for(1.0, F.col("z_lat")),
-        cell_deg=cell,
+    pairs = radius_pairs(
+        v, z, probe_lat="v_lat", probe_lng="v_lng", centre_lat="z_lat", centre_lng="z_lng",
+        radius_m=F.col("radius_m").cast("double"),
     )
-    pairs = pairs.withColumn("distance_m", haversine_m(F.col("v_lat"), F.col("v_lng"), F.col("z_lat"), F.col("z_lng")))
     covering = pairs.filter(F.col("distance_m") <= F.col("radius_m"))
     best = covering.groupBy("restaurant_id").agg(
         F.min(F.struct("ordinal", "zone_name", "zone_group", "distance_m")).alias("_z")
