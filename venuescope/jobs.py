@@ -363,3 +363,48 @@ def radius_filter_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
 
     layers = Layers(spark, base_dir)
     return sr.radius_filter_nearby(layers.resolved_requests, layers.request_areas, layers.search_ready)
+
+
+# ---- search ----------------------------------------------------------------
+
+
+def attribute_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).recommendations
+
+
+def recommend_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import search
+
+    layers = Layers(spark, base_dir)
+    return search.recommend_funnel_counts(layers.resolved_requests, layers.search_ready)
+
+
+def followup_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import search
+
+    layers = Layers(spark, base_dir)
+    return search.followup_answers(
+        layers.raw.followup_intents, layers.resolved_requests, layers.raw.search_areas, layers.recommendations,
+        layers.search_ready,
+    )
+
+
+def distance_sort_from_user(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import search
+
+    layers = Layers(spark, base_dir)
+    return search.distance_sort_from_user(layers.resolved_requests, layers.recommendations, layers.search_ready)
+
+
+def transit_trip_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import search
+
+    layers = Layers(spark, base_dir)
+    return search.transit_trip_estimate(layers.resolved_requests, layers.recommendations, layers.user_stops, layers.transit)
+
+
+def name_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import search
+
+    layers = Layers(spark, base_dir)
+    return search.name_search(layers.raw.search_requests, layers.gold)

@@ -140,3 +140,10 @@ class Layers:
         from venuescope.plans import spatial_reports as sr
 
         return sr.nearest_stops_to_users(self.raw.search_requests, self.stops)
+
+    # search
+    @cached_property
+    def recommendations(self) -> DataFrame:
+        from venuescope.plans import search
+
+        return search.attribute_recommend(self.resolved_requests, self.search_ready)
