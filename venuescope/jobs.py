@@ -408,3 +408,30 @@ def name_search(spark: SparkSession, base_dir: str) -> DataFrame:
 
     layers = Layers(spark, base_dir)
     return search.name_search(layers.raw.search_requests, layers.gold)
+
+
+# ---- semantic search -------------------------------------------------------
+
+
+def description_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import semantic
+
+    return semantic.description_embeddings(Layers(spark, base_dir).gold)
+
+
+def hybrid_semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Layers(spark, base_dir).hybrid
+
+
+def approx_vector_topk(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import semantic
+
+    layers = Layers(spark, base_dir)
+    return semantic.approx_vector_topk(layers.raw.search_requests, layers.gold)
+
+
+def batch_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import semantic
+
+    layers = Layers(spark, base_dir)
+    return semantic.batch_recommend(layers.hybrid, layers.resolved_requests, layers.search_ready)

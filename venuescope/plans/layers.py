@@ -147,3 +147,9 @@ class Layers:
         from venuescope.plans import search
 
         return search.attribute_recommend(self.resolved_requests, self.search_ready)
+
+    @cached_property
+    def hybrid(self) -> DataFrame:
+        from venuescope.plans import semantic
+
+        return semantic.hybrid_semantic_search(self.raw.search_requests, self.resolved_requests, self.gold)
