@@ -435,3 +435,53 @@ def batch_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
 
     layers = Layers(spark, base_dir)
     return semantic.batch_recommend(layers.hybrid, layers.resolved_requests, layers.search_ready)
+
+
+# ---- loads -----------------------------------------------------------------
+
+
+def ingest_search_pages(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Flatten the raw pages and append new ids to the bronze venue table at
+    `target` (fresh under the checkpoint folder by default); returns the table."""
+    from venuescope.plans import loads
+    from venuescope.session import scratch_path
+
+    path = target or scratch_path(spark, "bronze_venues")
+    loads.ingest_search_pages(Layers(spark, base_dir).raw.search_pages, path)
+    return spark.read.parquet(path)
+
+
+def load_new_restaurants(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Incremental snapshot load in day batches (folded eight days per write);
+    returns the target table."""
+    from venuescope.plans import loads
+    from venuescope.session import scratch_path
+
+    path = target or scratch_path(spark, "venue_snapshots")
+    loads.load_new_restaurants(Layers(spark, base_dir).raw.restaurants, path, batches_per_write=8)
+    return spark.read.parquet(path)
+
+
+def load_place_details(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Checkpointed load in batches of 100 venues; returns the target table."""
+    from venuescope.plans import loads
+    from venuescope.session import scratch_path
+
+    path = target or scratch_path(spark, "place_details")
+    loads.load_place_details(Layers(spark, base_dir).raw.place_details, path, columns=loads.PLACE_COLUMNS)
+    return spark.read.parquet(path)
+
+
+def export_stops_csv(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    from venuescope.plans import loads
+    from venuescope.session import scratch_path
+
+    return loads.export_stops_csv(Layers(spark, base_dir).stops, folder or scratch_path(spark, "stops_csv"))
+
+
+def daily_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    from venuescope.plans import refresh
+    from venuescope.session import scratch_path
+
+    layers = Layers(spark, base_dir)
+    return refresh.daily_refresh(spark, base_dir, root or scratch_path(spark, "refresh"), layers.as_of)
