@@ -485,3 +485,50 @@ def daily_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -
 
     layers = Layers(spark, base_dir)
     return refresh.daily_refresh(spark, base_dir, root or scratch_path(spark, "refresh"), layers.as_of)
+
+
+# ---- streaming -------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, base_dir: str, table: str, name: str, fn) -> DataFrame:
+    from venuescope.session import scratch_path
+    from venuescope.streaming.sinks import table_glob
+
+    root = scratch_path(spark, name)
+    return fn(spark, table_glob(base_dir, table), f"{root}/table", f"{root}/checkpoint")
+
+
+def stream_inspection_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "health_inspections", "stream_inspections", sj.inspection_upsert)
+
+
+def stream_licence_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "health_inspections", "stream_licences", sj.licence_rollup)
+
+
+def stream_request_classify(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "search_requests", "stream_verdicts", sj.request_classify)
+
+
+def stream_restaurant_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "restaurants", "stream_venues", sj.restaurant_upsert)
+
+
+def stream_review_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "reviews", "stream_reviews", sj.review_ingest)
+
+
+def stream_search_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "search_pages", "stream_pages", sj.search_page_ingest)
