@@ -35,3 +35,12 @@ def top_k_per_key(
 def keep_first_per_key(df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column]) -> DataFrame:
     """One row per key: the first in `order` (NULL key values group together)."""
     return top_k_per_key(df, keys, order, 1)
+
+
+def content_tiebreak(columns: Sequence[str]) -> list[Column]:
+    """Ascending, NULLs-first sort keys over `columns`, appended after the real
+    ordering where the choice among tied rows is free: the pick becomes
+    reproducible from run to run. Pass the columns the result is built from,
+    so that rows tied on all of them give the same output whichever survives,
+    and the scan still reads only the columns it needs."""
+    return [F.col(f"`{c}`").asc_nulls_first() for c in columns]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuescope.operators.dedup import keep_first_per_key
+from venuescope.operators.dedup import content_tiebreak, keep_first_per_key
 from venuescope.operators.ranking import percent_rank, rank_within
 from venuescope.plans.rollups import transit_summary
 
@@ -268,7 +268,9 @@ SEARCH_FLAGS = [
 def place_details_target(place_details: DataFrame) -> DataFrame:
     """The loaded place-details table: one row per venue, earliest enrichment."""
     return keep_first_per_key(
-        place_details, ["restaurant_id"], [F.try_to_timestamp(F.col("enriched_at")).asc_nulls_last()]
+        place_details,
+        ["restaurant_id"],
+        [F.try_to_timestamp(F.col("enriched_at")).asc_nulls_last(), *content_tiebreak([c for c in place_details.columns if c != "restaurant_id"])],
     )
 
 

@@ -30,8 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions.geo import cosine_law_m
+from venuescope.functions.numeric import round_half_away
 from venuescope.functions.text import first_word
-from venuescope.operators.dedup import keep_first_per_key
+from venuescope.operators.dedup import content_tiebreak, keep_first_per_key
 from venuescope.operators.spatial import grid_pairs, strict_box
 
 _BKEY = ["city", "postal_code", "business_name", "street_address"]
@@ -185,11 +186,11 @@ def match_sanitary_cases(venues: DataFrame, cases: DataFrame) -> DataFrame:
         lat_half_deg=half, lng_half_deg=half,
     ).filter(strict_box(F.col("v_lat"), F.col("v_lng"), F.col("c_lat"), F.col("c_lng"), half))
     pairs = pairs.withColumn(
-        "distance_meters", F.round(cosine_law_m(F.col("v_lat"), F.col("v_lng"), F.col("c_lat"), F.col("c_lng")), 2)
+        "distance_meters", round_half_away(cosine_law_m(F.col("v_lat"), F.col("v_lng"), F.col("c_lat"), F.col("c_lng")), 2)
     ).filter(F.col("distance_meters") <= 200)
     name_s = name_similarity_city2(F.col("restaurant_name"), F.col("establishment_name"))
     dist_s = distance_score(F.col("distance_meters"))
-    scored = pairs.withColumn("match_confidence", F.round((name_s * 7 + dist_s * 3) / F.lit(10.0)).cast("int")).filter(
+    scored = pairs.withColumn("match_confidence", round_half_away((name_s * 7 + dist_s * 3) / F.lit(10.0), 0).cast("int")).filter(
         F.col("match_confidence") >= 70
     )
     return scored.select(
@@ -239,5 +240,7 @@ def unify_inspections(city1: DataFrame, city2: DataFrame) -> DataFrame:
             F.col("days_since_inspection").asc_nulls_last(),
             F.col("inspection_id").asc_nulls_last(),
             F.col("data_source").asc_nulls_last(),
+            # free choice among the remaining ties, fixed for reproducibility
+            *content_tiebreak(["inspection_result", "violation_severity", "violation_severity_score", "restaurant_name"]),
         ],
     )

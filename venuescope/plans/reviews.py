@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuescope.operators.dedup import keep_first_per_key, top_k_per_key
+from venuescope.functions.numeric import round_half_away
+from venuescope.operators.dedup import content_tiebreak, keep_first_per_key, top_k_per_key
 
 REVIEW_COLUMNS = [
     "review_id", "restaurant_id", "restaurant_name", "source", "review_text", "rating", "review_ts", "user_name",
@@ -13,9 +14,17 @@ REVIEW_COLUMNS = [
 ]
 
 
+# raw review columns the keyed table is built from (tie-break among equal collection times)
+REVIEW_CONTENT = ["restaurant_id", "restaurant_name", "source", "review_text", "rating", "review_date", "user_name"]
+
+
 def normalise_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review_id (latest collection) with the review time parsed."""
-    latest = keep_first_per_key(reviews, ["review_id"], [F.col("collected_at").desc_nulls_last()])
+    latest = keep_first_per_key(
+        reviews,
+        ["review_id"],
+        [F.col("collected_at").desc_nulls_last(), *content_tiebreak(REVIEW_CONTENT)],
+    )
     return latest.select(
         "review_id",
         "restaurant_id",
@@ -67,7 +76,7 @@ def review_digest(open_venues: DataFrame, normalised: DataFrame, k: int = 5) ->
             n > 0,
             F.concat(
                 F.lit("Based on "), n.cast("string"), F.lit(" reviews with average rating of "),
-                F.format_string("%.1f", F.round(F.col("mean_rating"), 1)), F.lit("/5"),
+                F.format_string("%.1f", round_half_away(F.col("mean_rating"), 1)), F.lit("/5"),
             ),
         )
         .otherwise(F.lit("No reviews available yet"))

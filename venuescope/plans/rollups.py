@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuescope.functions import scores as S
 from venuescope.functions.geo import cosine_law_m
+from venuescope.functions.numeric import round_half_away
 from venuescope.operators.spatial import grid_pairs, strict_box
 
 
@@ -90,7 +91,7 @@ def transit_access(open_venues: DataFrame, stops: DataFrame, max_m: float = 1500
         lat_half_deg=TRANSIT_BOX_DEG, lng_half_deg=TRANSIT_BOX_DEG,
     ).filter(strict_box(F.col("v_lat"), F.col("v_lng"), F.col("s_lat"), F.col("s_lng"), TRANSIT_BOX_DEG))
     raw = cosine_law_m(F.col("v_lat"), F.col("v_lng"), F.col("s_lat"), F.col("s_lng"))
-    pairs = pairs.withColumn("_raw_m", raw).withColumn("distance_meters", F.round("_raw_m", 2)).filter(
+    pairs = pairs.withColumn("_raw_m", raw).withColumn("distance_meters", round_half_away(F.col("_raw_m"), 2)).filter(
         F.col("distance_meters") <= max_m
     )
     from pyspark.sql import Window
@@ -102,7 +103,7 @@ def transit_access(open_venues: DataFrame, stops: DataFrame, max_m: float = 1500
         "stop_name",
         "is_wheelchair_accessible",
         "distance_meters",
-        F.round(F.col("_raw_m") / 75.0, 1).alias("walking_time_minutes"),
+        round_half_away(F.col("_raw_m") / 75.0, 1).alias("walking_time_minutes"),
         F.row_number().over(w).alias("proximity_rank"),
         S.access_band(F.col("distance_meters")).alias("accessibility_category"),
     )
@@ -158,7 +159,7 @@ def restaurant_scores(open_venues: DataFrame, aggregates: DataFrame, access: Dat
         "accessibility_score",
         "popularity_score",
         "value_score",
-        F.round(raw, 2).alias("overall_score"),
+        round_half_away(raw, 2).alias("overall_score"),
         quality.alias("inspection_data_quality"),
         S.recommendation_tier(raw, quality).alias("recommendation_tier"),
         "nearest_stop_distance",

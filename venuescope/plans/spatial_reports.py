@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions.geo import cosine_law_m
+from venuescope.functions.numeric import round_half_away
 from venuescope.operators.graph import connected_components
 from venuescope.operators.joins import join_null_safe
 from venuescope.operators.spatial import nearest_k, radius_pairs, true_radius_pairs
@@ -39,7 +40,7 @@ def stop_venue_density(stops: DataFrame, open_venues: DataFrame, near_m: float =
     sb = s.select(*keys, F.col("latitude").alias("s_lat"), F.col("longitude").alias("s_lng"))
     v = open_venues.select(F.col("latitude").alias("v_lat"), F.col("longitude").alias("v_lng"))
     pairs = true_radius_pairs(v, sb, probe_lat="v_lat", probe_lng="v_lng", build_lat="s_lat", build_lng="s_lng", radius_m=far_m)
-    d = F.round(cosine_law_m(F.col("s_lat"), F.col("s_lng"), F.col("v_lat"), F.col("v_lng")), 2)
+    d = round_half_away(cosine_law_m(F.col("s_lat"), F.col("s_lng"), F.col("v_lat"), F.col("v_lng")), 2)
     counts = pairs.withColumn("_d", d).groupBy(*keys).agg(
         F.count(F.when(F.col("_d") <= near_m, 1)).alias("n_venues_500"),
         F.count(F.when(F.col("_d") <= far_m, 1)).alias("n_venues_1500"),
@@ -65,7 +66,7 @@ def duplicate_venue_candidates(venues: DataFrame, max_m: float = 50.0) -> DataFr
     )
     pairs = true_radius_pairs(a, b, probe_lat="a_lat", probe_lng="a_lng", build_lat="b_lat", build_lng="b_lng", radius_m=max_m)
     pairs = pairs.filter(F.col("restaurant_id_a") < F.col("restaurant_id_b"))
-    pairs = pairs.withColumn("distance_m", F.round(cosine_law_m(F.col("a_lat"), F.col("a_lng"), F.col("b_lat"), F.col("b_lng")), 2))
+    pairs = pairs.withColumn("distance_m", round_half_away(cosine_law_m(F.col("a_lat"), F.col("a_lng"), F.col("b_lat"), F.col("b_lng")), 2))
     pairs = pairs.filter(F.col("distance_m") <= max_m)
     na, nb = F.col("name_a"), F.col("name_b")
     lev = F.levenshtein(na, nb, 3)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions import text as T
-from venuescope.operators.dedup import keep_first_per_key
+from venuescope.operators.dedup import content_tiebreak, keep_first_per_key
 from venuescope.settings import METRO_LAT_MAX, METRO_LAT_MIN, METRO_LNG_MAX, METRO_LNG_MIN
 
 
@@ -16,12 +16,23 @@ def _in_metro_box(lat, lng):
     return lat.between(METRO_LAT_MIN, METRO_LAT_MAX) & lng.between(METRO_LNG_MIN, METRO_LNG_MAX)
 
 
+# columns that staged venues are built from (tie-break among equal load times)
+SNAPSHOT_CONTENT = [
+    "name", "address", "city", "state", "zip_code", "neighborhood", "latitude", "longitude", "primary_cuisine",
+    "category_aliases", "category_titles", "rating", "review_count", "price_tier", "is_closed",
+]
+
+
 def latest_restaurant_snapshot(restaurants: DataFrame) -> DataFrame:
     """Newest raw snapshot per venue: loaded_at DESC then updated_at DESC, NULLs first."""
     return keep_first_per_key(
         restaurants,
         ["restaurant_id"],
-        [F.col("loaded_at").desc_nulls_first(), F.col("updated_at").desc_nulls_first()],
+        [
+            F.col("loaded_at").desc_nulls_first(),
+            F.col("updated_at").desc_nulls_first(),
+            *content_tiebreak(SNAPSHOT_CONTENT),
+        ],
     )
 
 
@@ -120,12 +131,18 @@ STAGED_INSPECTION_COLUMNS = [
 ]
 
 
+# columns that staged inspection rows are built from, besides the dedup key
+INSPECTION_CONTENT = ["businessname", "issdttm", "result", "viol_level", "address", "city", "zip"]
+
+
 def stage_health_inspections(health: DataFrame, as_of: dt.date) -> DataFrame:
     """Active-licence violation rows, one per (licence, result time, violation),
     the latest violation time winning."""
     active = active_licence_rows(health)
     latest = keep_first_per_key(
-        active, ["licenseno", "resultdttm", "violation"], [F.col("violdttm").desc_nulls_last()]
+        active,
+        ["licenseno", "resultdttm", "violation"],
+        [F.col("violdttm").desc_nulls_last(), *content_tiebreak(INSPECTION_CONTENT)],
     )
     return clean_inspection_rows(latest, as_of).select(*STAGED_INSPECTION_COLUMNS)
 
