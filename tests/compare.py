@@ -20,6 +20,8 @@ def duck(base_dir: str, sql: str):
 def _norm(v, digits):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return None

@@ -51,3 +51,11 @@ def compose(name: str, files: dict[str, str] | None = None) -> str:
 def all_sql() -> dict[str, str]:
     files = _files()
     return {name: compose(name, files) for name in sorted(files)}
+
+
+def job_sql() -> dict[str, str]:
+    """Reference SQL of the files named after a job in `venuescope.jobs`
+    (helper files such as intermediate tables are left out)."""
+    from venuescope import jobs
+
+    return {name: sql for name, sql in all_sql().items() if callable(getattr(jobs, name, None))}
