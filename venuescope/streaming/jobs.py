@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescope.operators.dedup import keep_first_per_key
+from venuescope.operators.dedup import content_tiebreak, keep_first_per_key
 from venuescope.plans import staging
 from venuescope.plans.requests import classify_text
 from venuescope.settings import DEFAULT_AS_OF
@@ -100,15 +100,18 @@ RESTAURANT_STREAM_COLUMNS = [
 
 def restaurant_upsert(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
     """Current raw row per venue: first by loaded_at DESC, updated_at DESC
-    (NULLs first); a late, lower-ranked snapshot never replaces it."""
+    (NULLs first), remaining ties by row content -- a total order, so a late,
+    lower-ranked snapshot never replaces the stored row and the result does
+    not depend on batching or arrival order."""
     full = _schema_of(spark, SCHEMAS["restaurants"])
     table = SnapshotTable(spark, target, full)
 
     def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
         both = old.withColumn("_old", F.lit(0)).unionByName(batch.withColumn("_old", F.lit(1)))
+        content = [c for c in full.fieldNames() if c not in ("restaurant_id", "loaded_at", "updated_at")]
         return keep_first_per_key(
             both, ["restaurant_id"],
-            [F.col("loaded_at").desc_nulls_first(), F.col("updated_at").desc_nulls_first(), F.col("_old").asc()],
+            [F.col("loaded_at").desc_nulls_first(), F.col("updated_at").desc_nulls_first(), *content_tiebreak(content)],
         ).drop("_old")
 
     run_available(spark, source, SCHEMAS["restaurants"], checkpoint, table.merge_batch(merge))
