@@ -1,5 +1,9 @@
 """Runnable jobs: each takes (spark, base_dir) -- the folder holding the raw
-Parquet tables -- and returns the job's result as a lazy DataFrame."""
+Parquet tables -- and returns the job's result as a lazy DataFrame.
+
+Jobs of one session share the persisted intermediate layers of
+`Layers.shared`, so running many jobs over the same tables computes the
+staged, matched and scored layers once."""
 
 from __future__ import annotations
 
@@ -11,51 +15,51 @@ from venuescope.plans.layers import Layers
 
 
 def stage_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).venues
+    return Layers.shared(spark, base_dir).venues
 
 
 def stage_health_inspections(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).inspections
+    return Layers.shared(spark, base_dir).inspections
 
 
 def stage_sanitary_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).cases
+    return Layers.shared(spark, base_dir).cases
 
 
 def stage_transit_stops(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).stops
+    return Layers.shared(spark, base_dir).stops
 
 
 def stage_transit_routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).routes
+    return Layers.shared(spark, base_dir).routes
 
 
 def match_health_inspections(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).city1_matches.select(*resolution.MATCH_HEALTH_COLUMNS)
+    return Layers.shared(spark, base_dir).city1_matches.select(*resolution.MATCH_HEALTH_COLUMNS)
 
 
 def match_sanitary_cases(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).city2_matches.drop("restaurant_name")
+    return Layers.shared(spark, base_dir).city2_matches.drop("restaurant_name")
 
 
 def unify_inspections(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).unified
+    return Layers.shared(spark, base_dir).unified
 
 
 def inspection_aggregates(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).aggregates
+    return Layers.shared(spark, base_dir).aggregates
 
 
 def transit_access(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).transit
+    return Layers.shared(spark, base_dir).transit
 
 
 def restaurant_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).scores
+    return Layers.shared(spark, base_dir).scores
 
 
 def restaurant_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).dimension
+    return Layers.shared(spark, base_dir).dimension
 
 
 def recommendations_fact(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -66,7 +70,7 @@ def recommendations_fact(spark: SparkSession, base_dir: str, target: str | None
     from venuescope.plans.marts import FACT_COLUMNS
     from venuescope.session import scratch_path
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     path = target or scratch_path(spark, "recommendations_fact")
     replace_partitions(layers.fact.select(*FACT_COLUMNS), path, "recommendation_date")
     out = spark.read.parquet(path).filter(F.col("recommendation_date") == F.lit(layers.as_of))
@@ -76,13 +80,13 @@ def recommendations_fact(spark: SparkSession, base_dir: str, target: str | None
 def gold_master(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans.marts import GOLD_COLUMNS
 
-    return Layers(spark, base_dir).gold.select(*GOLD_COLUMNS)
+    return Layers.shared(spark, base_dir).gold.select(*GOLD_COLUMNS)
 
 
 def safety_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans.marts import safety_dashboard as build
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return build(layers.dimension, layers.aggregates)
 
 
@@ -92,7 +96,7 @@ def feature_store(spark: SparkSession, base_dir: str, target: str | None = None)
     from venuescope.plans.marts import feature_store as build
     from venuescope.session import scratch_path
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     path = target or scratch_path(spark, "feature_store")
     build(layers.dimension, layers.venues, layers.fact, layers.as_of).write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
@@ -105,7 +109,7 @@ def feature_store(spark: SparkSession, base_dir: str, target: str | None = None)
 def search_ready_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans.marts import SEARCH_READY_COLUMNS
 
-    return Layers(spark, base_dir).search_ready.select(*SEARCH_READY_COLUMNS)
+    return Layers.shared(spark, base_dir).search_ready.select(*SEARCH_READY_COLUMNS)
 
 
 # ---- search requests -------------------------------------------------------
@@ -114,59 +118,59 @@ def search_ready_venues(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_request_json(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import requests as rq
 
-    return rq.parse_request_json(Layers(spark, base_dir).raw.search_requests)
+    return rq.parse_request_json(Layers.shared(spark, base_dir).raw.search_requests)
 
 
 def resolve_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).resolved_requests
+    return Layers.shared(spark, base_dir).resolved_requests
 
 
 def classify_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import requests as rq
 
-    return rq.classify_requests(Layers(spark, base_dir).raw.search_requests)
+    return rq.classify_requests(Layers.shared(spark, base_dir).raw.search_requests)
 
 
 def extract_request_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import requests as rq
 
-    return rq.extract_request_rules(Layers(spark, base_dir).raw.search_requests)
+    return rq.extract_request_rules(Layers.shared(spark, base_dir).raw.search_requests)
 
 
 def detect_cuisine_keyword(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import requests as rq
 
-    return rq.detect_cuisine_keyword(Layers(spark, base_dir).raw.search_requests)
+    return rq.detect_cuisine_keyword(Layers.shared(spark, base_dir).raw.search_requests)
 
 
 def locate_request_area(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).request_areas
+    return Layers.shared(spark, base_dir).request_areas
 
 
 # ---- reviews ---------------------------------------------------------------
 
 
 def normalise_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).reviews
+    return Layers.shared(spark, base_dir).reviews
 
 
 def review_stats_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reviews as rv
 
-    return rv.review_stats_by_source(Layers(spark, base_dir).reviews)
+    return rv.review_stats_by_source(Layers.shared(spark, base_dir).reviews)
 
 
 def review_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reviews as rv
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return rv.review_digest(layers.open_venues, layers.reviews)
 
 
 def most_reviewed_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reviews as rv
 
-    return rv.most_reviewed_venues(Layers(spark, base_dir).reviews)
+    return rv.most_reviewed_venues(Layers.shared(spark, base_dir).reviews)
 
 
 # ---- drafts ----------------------------------------------------------------
@@ -175,13 +179,13 @@ def most_reviewed_venues(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_draft_grades(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import drafts
 
-    return drafts.parse_draft_grades(Layers(spark, base_dir).raw.draft_grades)
+    return drafts.parse_draft_grades(Layers.shared(spark, base_dir).raw.draft_grades)
 
 
 def best_draft_per_request(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import drafts
 
-    return drafts.best_draft_per_request(drafts.parse_draft_grades(Layers(spark, base_dir).raw.draft_grades))
+    return drafts.best_draft_per_request(drafts.parse_draft_grades(Layers.shared(spark, base_dir).raw.draft_grades))
 
 
 # ---- reports ---------------------------------------------------------------
@@ -190,108 +194,108 @@ def best_draft_per_request(spark: SparkSession, base_dir: str) -> DataFrame:
 def stop_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.stop_value_counts(Layers(spark, base_dir).stops)
+    return reports.stop_value_counts(Layers.shared(spark, base_dir).stops)
 
 
 def route_type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.route_type_counts(Layers(spark, base_dir).routes)
+    return reports.route_type_counts(Layers.shared(spark, base_dir).routes)
 
 
 def enrichment_match_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.enrichment_match_stats(Layers(spark, base_dir).places)
+    return reports.enrichment_match_stats(Layers.shared(spark, base_dir).places)
 
 
 def load_dedup_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.load_dedup_counts(Layers(spark, base_dir).raw.restaurants)
+    return reports.load_dedup_counts(Layers.shared(spark, base_dir).raw.restaurants)
 
 
 def violation_code_frequency(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.violation_code_frequency(Layers(spark, base_dir).inspections)
+    return reports.violation_code_frequency(Layers.shared(spark, base_dir).inspections)
 
 
 def licence_expiry_watch(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.licence_expiry_watch(layers.raw.health_inspections, layers.as_of)
 
 
 def cuisine_category(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.cuisine_category(Layers(spark, base_dir).venues)
+    return reports.cuisine_category(Layers.shared(spark, base_dir).venues)
 
 
 def macro_safety_score(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.macro_safety_score(layers.open_venues, layers.unified)
 
 
 def venue_badges(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.venue_badges(Layers(spark, base_dir).search_ready)
+    return reports.venue_badges(Layers.shared(spark, base_dir).search_ready)
 
 
 def unresolved_cases_aging(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.unresolved_cases_aging(layers.cases, layers.as_of)
 
 
 def neighborhood_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.neighborhood_scorecard(layers.scores, layers.venues, layers.aggregates)
 
 
 def cuisine_neighborhood_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.cuisine_neighborhood_leaders(layers.scores, layers.venues)
 
 
 def venue_inspection_history(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.venue_inspection_history(layers.open_venues, layers.unified)
 
 
 def assign_search_zone(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).zone_assignment
+    return Layers.shared(spark, base_dir).zone_assignment
 
 
 def zone_coverage_report(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.zone_coverage_report(layers.open_venues, layers.zone_assignment, layers.raw.search_areas, layers.reviews)
 
 
 def approx_distinct_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    return reports.approx_distinct_violations(Layers(spark, base_dir).inspections)
+    return reports.approx_distinct_violations(Layers.shared(spark, base_dir).inspections)
 
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return reports.approx_score_quantiles(layers.scores, layers.venues)
 
 
@@ -301,7 +305,7 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import quality
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     tables = {
         "restaurants": layers.raw.restaurants,
         "transit_stops": layers.raw.transit_stops,
@@ -320,7 +324,7 @@ def source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 
     from venuescope.plans import quality
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     as_of = dt.datetime.combine(layers.as_of, dt.time())
     return quality.source_freshness(layers.raw.health_inspections, layers.raw.sanitary_cases, as_of)
 
@@ -329,39 +333,39 @@ def source_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def nearest_stops_to_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).user_stops
+    return Layers.shared(spark, base_dir).user_stops
 
 
 def stop_venue_density(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import spatial_reports as sr
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return sr.stop_venue_density(layers.stops, layers.open_venues)
 
 
 def duplicate_venue_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import spatial_reports as sr
 
-    return sr.duplicate_venue_candidates(Layers(spark, base_dir).venues)
+    return sr.duplicate_venue_candidates(Layers.shared(spark, base_dir).venues)
 
 
 def venue_duplicate_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import spatial_reports as sr
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return sr.venue_duplicate_clusters(layers.venues, sr.duplicate_venue_candidates(layers.venues))
 
 
 def licence_venue_components(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import spatial_reports as sr
 
-    return sr.licence_venue_components(Layers(spark, base_dir).city1_matches)
+    return sr.licence_venue_components(Layers.shared(spark, base_dir).city1_matches)
 
 
 def radius_filter_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import spatial_reports as sr
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return sr.radius_filter_nearby(layers.resolved_requests, layers.request_areas, layers.search_ready)
 
 
@@ -369,20 +373,20 @@ def radius_filter_nearby(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def attribute_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).recommendations
+    return Layers.shared(spark, base_dir).recommendations
 
 
 def recommend_funnel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import search
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return search.recommend_funnel_counts(layers.resolved_requests, layers.search_ready)
 
 
 def followup_answers(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import search
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return search.followup_answers(
         layers.raw.followup_intents, layers.resolved_requests, layers.raw.search_areas, layers.recommendations,
         layers.search_ready,
@@ -392,21 +396,21 @@ def followup_answers(spark: SparkSession, base_dir: str) -> DataFrame:
 def distance_sort_from_user(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import search
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return search.distance_sort_from_user(layers.resolved_requests, layers.recommendations, layers.search_ready)
 
 
 def transit_trip_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import search
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return search.transit_trip_estimate(layers.resolved_requests, layers.recommendations, layers.user_stops, layers.transit)
 
 
 def name_search(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import search
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return search.name_search(layers.raw.search_requests, layers.gold)
 
 
@@ -416,24 +420,24 @@ def name_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def description_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import semantic
 
-    return semantic.description_embeddings(Layers(spark, base_dir).gold)
+    return semantic.description_embeddings(Layers.shared(spark, base_dir).gold)
 
 
 def hybrid_semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers(spark, base_dir).hybrid
+    return Layers.shared(spark, base_dir).hybrid
 
 
 def approx_vector_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import semantic
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return semantic.approx_vector_topk(layers.raw.search_requests, layers.gold)
 
 
 def batch_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import semantic
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return semantic.batch_recommend(layers.hybrid, layers.resolved_requests, layers.search_ready)
 
 
@@ -447,7 +451,7 @@ def ingest_search_pages(spark: SparkSession, base_dir: str, target: str | None =
     from venuescope.session import scratch_path
 
     path = target or scratch_path(spark, "bronze_venues")
-    loads.ingest_search_pages(Layers(spark, base_dir).raw.search_pages, path)
+    loads.ingest_search_pages(Layers.shared(spark, base_dir).raw.search_pages, path)
     return spark.read.parquet(path)
 
 
@@ -458,7 +462,7 @@ def load_new_restaurants(spark: SparkSession, base_dir: str, target: str | None
     from venuescope.session import scratch_path
 
     path = target or scratch_path(spark, "venue_snapshots")
-    loads.load_new_restaurants(Layers(spark, base_dir).raw.restaurants, path, batches_per_write=8)
+    loads.load_new_restaurants(Layers.shared(spark, base_dir).raw.restaurants, path, batches_per_write=8)
     return spark.read.parquet(path)
 
 
@@ -468,7 +472,7 @@ def load_place_details(spark: SparkSession, base_dir: str, target: str | None =
     from venuescope.session import scratch_path
 
     path = target or scratch_path(spark, "place_details")
-    loads.load_place_details(Layers(spark, base_dir).raw.place_details, path, columns=loads.PLACE_COLUMNS)
+    loads.load_place_details(Layers.shared(spark, base_dir).raw.place_details, path, columns=loads.PLACE_COLUMNS)
     return spark.read.parquet(path)
 
 
@@ -476,14 +480,14 @@ def export_stops_csv(spark: SparkSession, base_dir: str, folder: str | None = No
     from venuescope.plans import loads
     from venuescope.session import scratch_path
 
-    return loads.export_stops_csv(Layers(spark, base_dir).stops, folder or scratch_path(spark, "stops_csv"))
+    return loads.export_stops_csv(Layers.shared(spark, base_dir).stops, folder or scratch_path(spark, "stops_csv"))
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     from venuescope.plans import refresh
     from venuescope.session import scratch_path
 
-    layers = Layers(spark, base_dir)
+    layers = Layers.shared(spark, base_dir)
     return refresh.daily_refresh(spark, base_dir, root or scratch_path(spark, "refresh"), layers.as_of)
 
 

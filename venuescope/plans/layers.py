@@ -3,7 +3,15 @@
 `Layers(spark, base_dir)` builds each layer's DataFrame on first access and
 reuses the same object afterwards, so a job that needs, say, staged venues
 in three places shares one sub-plan (and one exchange, via exchange reuse).
-Nothing here triggers execution.
+
+`Layers.shared(spark, base_dir)` returns one instance per (session, folder,
+as-of date) whose intermediate layers are materialised when first computed:
+written as Parquet under the shared checkpoint folder and read back, like
+intermediate models materialised as tables. Every later job in the session
+reads the staged, matched and scored layers from files -- with column
+pruning, pushed filters and a short lineage -- instead of recomputing them,
+and a lost executor costs only the files it was writing. Use it only while
+the raw tables do not change; `release()` forgets the materialised layers.
 """
 
 from __future__ import annotations
@@ -18,12 +26,56 @@ from venuescope.settings import DEFAULT_AS_OF
 from venuescope.sources.tables import RawTables
 
 
+_SHARED: dict[tuple, "Layers"] = {}
+
+# layers materialised by shared instances (each is read by several jobs)
+MATERIALISED = {
+    "venues", "inspections", "cases", "stops", "city1_matches", "city2_matches", "unified", "aggregates", "transit",
+    "scores", "dimension", "fact", "gold", "places", "search_ready", "resolved_requests", "request_areas",
+    "recommendations", "hybrid", "reviews", "zone_assignment", "user_stops",
+}
+
+
 class Layers:
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, materialise: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
+        self.materialise = materialise
         self.raw = RawTables(spark, base_dir)
+        self._written: set[str] = set()
+
+    @classmethod
+    def shared(cls, spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> "Layers":
+        key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), as_of)
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, base_dir, as_of, materialise=True)
+        return _SHARED[key]
+
+    def release(self) -> None:
+        for name in list(self._written):
+            self.__dict__.pop(name, None)
+        self._written.clear()
+        for k in [k for k, v in _SHARED.items() if v is self]:
+            del _SHARED[k]
+
+    def __getattribute__(self, name: str):
+        value = object.__getattribute__(self, name)
+        if (
+            name in MATERIALISED
+            and object.__getattribute__(self, "materialise")
+            and name not in object.__getattribute__(self, "_written")
+            and isinstance(value, DataFrame)
+        ):
+            from venuescope.session import scratch_path
+
+            spark = object.__getattribute__(self, "spark")
+            path = scratch_path(spark, f"layer-{name}")
+            value.write.mode("overwrite").parquet(path)
+            value = spark.read.parquet(path)
+            self.__dict__[name] = value
+            object.__getattribute__(self, "_written").add(name)
+        return value
 
     # staging
     @cached_property
