@@ -420,7 +420,8 @@ def name_search(spark: SparkSession, base_dir: str) -> DataFrame:
 def description_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import semantic
 
-    return semantic.description_embeddings(Layers.shared(spark, base_dir).gold)
+    layers = Layers.shared(spark, base_dir)
+    return semantic.description_embeddings(layers.gold, layers.venue_vectors)
 
 
 def hybrid_semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -431,7 +432,7 @@ def approx_vector_topk(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import semantic
 
     layers = Layers.shared(spark, base_dir)
-    return semantic.approx_vector_topk(layers.raw.search_requests, layers.gold)
+    return semantic.approx_vector_topk(layers.raw.search_requests, layers.venue_vectors, layers.description_idf)
 
 
 def batch_recommend(spark: SparkSession, base_dir: str) -> DataFrame:

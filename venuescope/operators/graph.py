@@ -1,12 +1,14 @@
-"""Connected components by iterated minimum-label propagation.
+"""Connected components by minimum-label propagation with pointer jumping.
 
-Vertices start with a label (their own id, or NULL for vertices that must
-not name a component); each round every vertex takes the smallest label among
-itself and its neighbours. Rounds are joins plus map-side-combined `min`
-aggregates, so a high-degree vertex is reduced per map task before the
-shuffle. The loop stops when no label changes (a scalar count per round) and
-checkpoints every round, which keeps the lineage short and makes a lost
-executor cost one round, not the whole computation.
+Every vertex starts labelled with its own id. A round (1) hands each vertex
+the smallest label among its neighbours (a join plus a map-side-combined
+`min`), then (2) replaces each label by the label of the vertex it names
+(pointer jumping), which shortens label chains geometrically, so the number
+of rounds grows with the logarithm of the component diameter rather than the
+diameter itself. The loop stops when no label changes (one scalar check per
+round) and checkpoints the labels every round: short lineage, and a lost
+executor costs one round. Labels are vertex ids, so the component id is the
+smallest vertex id in the component.
 """
 
 from __future__ import annotations
@@ -18,28 +20,25 @@ from venuescope.session import checkpoint_dir
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """vertices: (id, label) with label comparable (NULL = no label);
-    edges: (src, dst), undirected. Returns (id, component): the smallest label
-    reachable from each vertex (NULL if its component has no label)."""
+    """vertices: (id); edges: (src, dst), undirected, ids comparable.
+    Returns (id, component) with component = smallest id in the component."""
     checkpoint_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = vertices.select("id", F.col("label").alias("comp")).checkpoint(eager=True)
+    labels = vertices.select("id").distinct().withColumn("comp", F.col("id")).checkpoint(eager=True)
     for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").filter(F.col("comp").isNotNull())
+        offers = both.join(labels.withColumnRenamed("id", "src"), "src")
         best = offers.groupBy(F.col("dst").alias("id")).agg(F.min("comp").alias("offer"))
-        nxt = labels.join(best, "id", "left").select(
-            "id",
-            F.when(F.col("comp").isNull(), F.col("offer"))
-            .when(F.col("offer").isNull(), F.col("comp"))
-            .otherwise(F.least("comp", "offer"))
-            .alias("comp"),
-            F.coalesce(
-                (F.col("offer") < F.col("comp")) | (F.col("comp").isNull() & F.col("offer").isNotNull()), F.lit(False)
-            ).alias("_changed"),
+        hop = labels.join(best, "id", "left").select(
+            "id", "comp", F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("new")
         )
-        nxt = nxt.checkpoint(eager=True)
-        changed = nxt.filter(F.col("_changed")).limit(1).count()
+        target = hop.select(F.col("id").alias("new"), F.col("new").alias("jump"))
+        nxt = hop.join(target, "new", "left").select(
+            "id",
+            F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new"))).alias("comp"),
+            F.col("comp").alias("_was"),
+        ).checkpoint(eager=True)
+        changed = nxt.filter(F.col("comp") != F.col("_was")).limit(1).count()
         labels = nxt.select("id", "comp")
         if not changed:
             break

@@ -32,7 +32,7 @@ _SHARED: dict[tuple, "Layers"] = {}
 MATERIALISED = {
     "venues", "inspections", "cases", "stops", "city1_matches", "city2_matches", "unified", "aggregates", "transit",
     "scores", "dimension", "fact", "gold", "places", "search_ready", "resolved_requests", "request_areas",
-    "recommendations", "hybrid", "reviews", "zone_assignment", "user_stops",
+    "recommendations", "hybrid", "reviews", "zone_assignment", "user_stops", "description_idf", "venue_vectors",
 }
 
 
@@ -200,8 +200,22 @@ class Layers:
 
         return search.attribute_recommend(self.resolved_requests, self.search_ready)
 
+    @cached_property
+    def description_idf(self) -> DataFrame:
+        from venuescope.plans import semantic
+
+        return semantic.description_idf(semantic.description_counts(self.gold))
+
+    @cached_property
+    def venue_vectors(self) -> DataFrame:
+        from venuescope.plans import semantic
+
+        return semantic.venue_vectors(semantic.description_counts(self.gold), self.description_idf)
+
     @cached_property
     def hybrid(self) -> DataFrame:
         from venuescope.plans import semantic
 
-        return semantic.hybrid_semantic_search(self.raw.search_requests, self.resolved_requests, self.gold)
+        return semantic.hybrid_semantic_search(
+            self.raw.search_requests, self.resolved_requests, self.gold, self.venue_vectors, self.description_idf
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuescope.operators import embeddings as E
@@ -11,20 +11,26 @@ from venuescope.operators.dedup import top_k_per_key
 SIMILARITY_FLOOR = 0.3
 
 
-def venue_sparse(gold: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sparse TF-IDF vectors of venue descriptions, fitted IDF table)."""
-    counts = E.bucket_counts(gold.select("restaurant_id", "search_description"), "restaurant_id", "search_description")
-    counts = counts.checkpoint(eager=True)
-    idf = E.fit_idf(counts, "restaurant_id").checkpoint(eager=True)
-    return E.sparse_vectors(counts, idf, "restaurant_id"), idf
+def description_counts(gold: DataFrame) -> DataFrame:
+    """(restaurant_id, bucket, tf) of the venues' search descriptions."""
+    g = gold.filter(F.col("search_description").isNotNull())
+    return E.bucket_counts(g.select("restaurant_id", "search_description"), "restaurant_id", "search_description")
+
+
+def description_idf(counts: DataFrame) -> DataFrame:
+    return E.fit_idf(counts, "restaurant_id")
+
 
+def venue_vectors(counts: DataFrame, idf: DataFrame) -> DataFrame:
+    """(restaurant_id, bucket, df, w): unit TF-IDF weights of the descriptions."""
+    return E.sparse_vectors(counts, idf, "restaurant_id")
 
-def description_embeddings(gold: DataFrame) -> DataFrame:
+
+def description_embeddings(gold: DataFrame, vectors: DataFrame) -> DataFrame:
     """(restaurant_id, search_description, embedding array<float>[768]); rows
     with a NULL description are dropped."""
     g = gold.filter(F.col("search_description").isNotNull())
-    sp, _ = venue_sparse(g)
-    vec = E.dense(sp, "restaurant_id")
+    vec = E.dense(vectors, "restaurant_id")
     return g.select("restaurant_id", "search_description").join(vec, "restaurant_id").withColumnRenamed("vector", "embedding")
 
 
@@ -40,14 +46,14 @@ def _location_ok(mode, name, city, nbhd):
 
 
 def hybrid_semantic_search(
-    requests: DataFrame, resolved: DataFrame, gold: DataFrame, k: int = 20, floor: float = SIMILARITY_FLOOR
+    requests: DataFrame, resolved: DataFrame, gold: DataFrame, vsp: DataFrame, idf: DataFrame, k: int = 20,
+    floor: float = SIMILARITY_FLOOR,
 ) -> DataFrame:
     """Per request: top k venues by cosine similarity above `floor` between the
     request text and venue descriptions, among venues passing the request's
     cuisine (exact) and location-mode filters."""
     g = gold.filter(F.col("search_description").isNotNull())
-    vsp, idf = venue_sparse(g)
-    qsp = request_sparse(requests, idf).checkpoint(eager=True)
+    qsp = request_sparse(requests, idf)
     cand = E.prefix_candidates(qsp, "request_id", vsp, "restaurant_id", floor)
     # exact dot product of the candidate pairs from their sparse weights
     qv = qsp.select("request_id", "bucket", F.col("w").alias("qw"))
@@ -72,30 +78,38 @@ def hybrid_semantic_search(
     return top.select("request_id", F.col("rank").cast("int"), "restaurant_id", "similarity", "overall_score")
 
 
-def approx_vector_topk(requests: DataFrame, gold: DataFrame, k: int = 20, floor: float = SIMILARITY_FLOOR,
-                       bucket_length: float = 0.6, num_tables: int = 6, seed: int = 7) -> DataFrame:
-    """Approximate top-k by cosine with random-projection LSH on unit vectors
-    (Euclidean distance sqrt(2 - 2 cos)); pairs are only scored when they
-    collide in some hash table, so recall is traded for far fewer pairs."""
-    from pyspark.ml.feature import BucketedRandomProjectionLSH
-    from pyspark.ml.functions import array_to_vector
-
-    g = gold.filter(F.col("search_description").isNotNull())
-    vsp, idf = venue_sparse(g)
-    vdense = E.dense(vsp, "restaurant_id").select("restaurant_id", array_to_vector("vector").alias("features"))
-    qdense = E.dense(request_sparse(requests, idf), "request_id").select(
-        "request_id", array_to_vector("vector").alias("features")
+def approx_vector_topk(
+    requests: DataFrame,
+    venue_vectors: DataFrame,
+    idf: DataFrame,
+    k: int = 20,
+    floor: float = SIMILARITY_FLOOR,
+    query_terms: int = 3,
+    venue_terms: int = 8,
+) -> DataFrame:
+    """Approximate top-k by cosine: candidates are pairs sharing one of the
+    query's `query_terms` heaviest buckets and one of the venue's
+    `venue_terms` heaviest buckets (a pruned inverted index); candidates are
+    scored exactly. Pairs whose overlap lies only in light buckets are missed,
+    which trades recall for far fewer candidate pairs."""
+    qsp = request_sparse(requests, idf)
+    wq = Window.partitionBy("request_id").orderBy(F.col("w").desc(), F.col("bucket"))
+    wv = Window.partitionBy("restaurant_id").orderBy(F.col("w").desc(), F.col("bucket"))
+    qtop = qsp.withColumn("_r", F.row_number().over(wq)).filter(F.col("_r") <= query_terms).select("request_id", "bucket")
+    vtop = venue_vectors.withColumn("_r", F.row_number().over(wv)).filter(F.col("_r") <= venue_terms).select(
+        "restaurant_id", "bucket"
+    )
+    cand = qtop.join(vtop, "bucket").select("request_id", "restaurant_id").distinct()
+    qv = qsp.select("request_id", "bucket", F.col("w").alias("qw"))
+    vv = venue_vectors.select("restaurant_id", "bucket", F.col("w").alias("vw"))
+    scored = (
+        cand.join(qv, "request_id")
+        .join(vv, ["restaurant_id", "bucket"])
+        .groupBy("request_id", "restaurant_id")
+        .agg(F.sum(F.col("qw") * F.col("vw")).alias("similarity"))
+        .filter(F.col("similarity") > floor)
     )
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="features", outputCol="hashes", bucketLength=bucket_length, numHashTables=num_tables, seed=seed
-    ).fit(vdense)
-    max_dist = (2.0 - 2.0 * floor) ** 0.5
-    pairs = lsh.approxSimilarityJoin(qdense, vdense, max_dist, distCol="dist").select(
-        F.col("datasetA.request_id").alias("request_id"),
-        F.col("datasetB.restaurant_id").alias("restaurant_id"),
-        (F.lit(1.0) - F.col("dist") * F.col("dist") / 2.0).alias("similarity"),
-    ).filter(F.col("similarity") > floor)
-    top = top_k_per_key(pairs, ["request_id"], [F.col("similarity").desc(), F.col("restaurant_id").asc()], k, rank_col="rank")
+    top = top_k_per_key(scored, ["request_id"], [F.col("similarity").desc(), F.col("restaurant_id").asc()], k, rank_col="rank")
     return top.select("request_id", F.col("rank").cast("int"), "restaurant_id", "similarity")
 
 

@@ -81,7 +81,7 @@ def duplicate_venue_candidates(venues: DataFrame, max_m: float = 50.0) -> DataFr
 
 
 def venue_duplicate_clusters(venues: DataFrame, candidates: DataFrame) -> DataFrame:
-    v = venues.select(F.col("restaurant_id").alias("id"), F.col("restaurant_id").alias("label"))
+    v = venues.select(F.col("restaurant_id").alias("id"))
     e = candidates.select(F.col("restaurant_id_a").alias("src"), F.col("restaurant_id_b").alias("dst"))
     comp = connected_components(v, e)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
@@ -93,16 +93,15 @@ def venue_duplicate_clusters(venues: DataFrame, candidates: DataFrame) -> DataFr
 def licence_venue_components(city1_matches: DataFrame) -> DataFrame:
     """Components of the venue-licence graph of matched first-city inspections."""
     edges = city1_matches.select("restaurant_id", "license_no").filter(F.col("license_no").isNotNull()).distinct()
-    vid = F.concat(F.lit("v\u0001"), F.col("restaurant_id"))
-    lid = F.concat(F.lit("l\u0001"), F.col("license_no"))
-    verts = edges.select(vid.alias("id"), F.col("restaurant_id").alias("label")).unionByName(
-        edges.select(lid.alias("id"), F.lit(None).cast("string").alias("label"))
-    ).distinct()
+    # venue ids sort before licence ids, so a component's smallest vertex is its smallest venue
+    vid = F.concat(F.lit("0"), F.col("restaurant_id"))
+    lid = F.concat(F.lit("1"), F.col("license_no"))
+    verts = edges.select(vid.alias("id")).unionByName(edges.select(lid.alias("id")))
     comp = connected_components(verts, edges.select(vid.alias("src"), lid.alias("dst")))
     comp = comp.select(
-        F.when(F.col("id").startswith("v\u0001"), "venue").otherwise("licence").alias("node_type"),
-        F.substring("id", 3, 1 << 30).alias("node_id"),
-        F.col("component").alias("component_id"),
+        F.when(F.col("id").startswith("0"), "venue").otherwise("licence").alias("node_type"),
+        F.substring("id", 2, 1 << 30).alias("node_id"),
+        F.substring("component", 2, 1 << 30).alias("component_id"),
     )
     sizes = comp.groupBy("component_id").agg(
         F.count(F.when(F.col("node_type") == "venue", 1)).alias("n_venues"),
