@@ -27,7 +27,9 @@ def _schema_of(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
-def inspection_upsert(spark: SparkSession, source: str, target: str, checkpoint: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def inspection_upsert(
+    spark: SparkSession, source: str, target: str, checkpoint: str, as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keep the staged, deduplicated inspection table current: per
     inspection_id the row with the latest violdttm (NULL earliest); a stored
     row stays on equal violdttm."""
@@ -42,11 +44,13 @@ def inspection_upsert(spark: SparkSession, source: str, target: str, checkpoint:
             both, ["inspection_id"], [F.col("violdttm").desc_nulls_last(), F.col("_old").asc()]
         ).drop("_old")
 
-    run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, table.merge_batch(merge))
+    run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, table.merge_batch(merge), max_files_per_trigger=max_files_per_trigger)
     return table.read().select(*staging.STAGED_INSPECTION_COLUMNS)
 
 
-def licence_rollup(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def licence_rollup(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Running per-licence counters. State is two tables: per-licence sums
     and the distinct (licence, result time) pairs behind n_inspections."""
     fail = F.upper(F.col("result")).isin("FAIL", "FAILED", "REJECTED", "HE_FAIL")
@@ -72,7 +76,7 @@ def licence_rollup(spark: SparkSession, source: str, target: str, checkpoint: st
         times.commit(times.read(before=batch_id).unionByName(new_times).distinct(), batch_id)
         counters.commit(merged, batch_id)
 
-    run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, on_batch)
+    run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, on_batch, max_files_per_trigger=max_files_per_trigger)
     n_insp = times.read().groupBy("license_no").agg(F.count(F.lit(1)).alias("n_inspections"))
     return counters.read().join(n_insp, "license_no", "left").select(
         "license_no", "n_rows", F.coalesce(F.col("n_inspections"), F.lit(0)).alias("n_inspections"),
@@ -80,7 +84,9 @@ def licence_rollup(spark: SparkSession, source: str, target: str, checkpoint: st
     )
 
 
-def request_classify(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def request_classify(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Append each request's verdict once (requests already logged are skipped)."""
     log = BatchLog(spark, target, _schema_of(spark, "request_id bigint, verdict string"))
 
@@ -88,7 +94,7 @@ def request_classify(spark: SparkSession, source: str, target: str, checkpoint:
         v = batch.select("request_id", classify_text(F.col("query_text")).alias("verdict")).dropDuplicates(["request_id"])
         return v.join(earlier.select("request_id"), "request_id", "left_anti")
 
-    run_available(spark, source, SCHEMAS["search_requests"], checkpoint, log.append_batch(new_rows))
+    run_available(spark, source, SCHEMAS["search_requests"], checkpoint, log.append_batch(new_rows), max_files_per_trigger=max_files_per_trigger)
     return log.read()
 
 
@@ -98,7 +104,9 @@ RESTAURANT_STREAM_COLUMNS = [
 ]
 
 
-def restaurant_upsert(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def restaurant_upsert(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Current raw row per venue: first by loaded_at DESC, updated_at DESC
     (NULLs first), remaining ties by row content -- a total order, so a late,
     lower-ranked snapshot never replaces the stored row and the result does
@@ -114,11 +122,13 @@ def restaurant_upsert(spark: SparkSession, source: str, target: str, checkpoint:
             [F.col("loaded_at").desc_nulls_first(), F.col("updated_at").desc_nulls_first(), *content_tiebreak(content)],
         ).drop("_old")
 
-    run_available(spark, source, SCHEMAS["restaurants"], checkpoint, table.merge_batch(merge))
+    run_available(spark, source, SCHEMAS["restaurants"], checkpoint, table.merge_batch(merge), max_files_per_trigger=max_files_per_trigger)
     return table.read().select(*RESTAURANT_STREAM_COLUMNS)
 
 
-def review_ingest(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def review_ingest(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Keyed review table: a review is replaced only by a later collection."""
     from venuescope.plans.reviews import REVIEW_COLUMNS, normalise_reviews
 
@@ -132,22 +142,24 @@ def review_ingest(spark: SparkSession, source: str, target: str, checkpoint: str
             both, ["review_id"], [F.col("collected_at").desc_nulls_last(), F.col("_old").asc()]
         ).drop("_old").select(*REVIEW_COLUMNS)
 
-    run_available(spark, source, SCHEMAS["reviews"], checkpoint, table.merge_batch(merge))
+    run_available(spark, source, SCHEMAS["reviews"], checkpoint, table.merge_batch(merge), max_files_per_trigger=max_files_per_trigger)
     return table.read().select(
         "review_id", "restaurant_id", "source", "review_text", "rating", "review_ts", "collected_at"
     )
 
 
-def search_page_ingest(spark: SparkSession, source: str, target: str, checkpoint: str) -> DataFrame:
+def search_page_ingest(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Append each business id once, first sighting of its batch."""
     stored = payloads.sightings(spark.createDataFrame([], SCHEMAS["search_pages"])).select(*payloads.VENUE_COLUMNS)
     log = BatchLog(spark, target, stored.schema)
 
     def new_rows(earlier: DataFrame, batch: DataFrame) -> DataFrame:
-        first = keep_first_per_key(payloads.sightings(batch), ["restaurant_id"], payloads.SIGHTING_ORDER)
+        first = keep_first_per_key(payloads.sightings(batch), ["restaurant_id"], payloads.sighting_order())
         return first.select(*payloads.VENUE_COLUMNS).join(earlier.select("restaurant_id"), "restaurant_id", "left_anti")
 
-    run_available(spark, source, SCHEMAS["search_pages"], checkpoint, log.append_batch(new_rows))
+    run_available(spark, source, SCHEMAS["search_pages"], checkpoint, log.append_batch(new_rows), max_files_per_trigger=max_files_per_trigger)
     return log.read().select(
         "restaurant_id", "name", "latitude", "longitude", "primary_cuisine", "price_tier", "neighborhood"
     )
