@@ -457,13 +457,13 @@ def ingest_search_pages(spark: SparkSession, base_dir: str, target: str | None =
 
 
 def load_new_restaurants(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Incremental snapshot load in day batches (folded eight days per write);
-    returns the target table."""
+    """Incremental snapshot load in day batches (folded 32 days per write,
+    which gives the same target as day-by-day writes); returns the target."""
     from venuescope.plans import loads
     from venuescope.session import scratch_path
 
     path = target or scratch_path(spark, "venue_snapshots")
-    loads.load_new_restaurants(Layers.shared(spark, base_dir).raw.restaurants, path, batches_per_write=8)
+    loads.load_new_restaurants(Layers.shared(spark, base_dir).raw.restaurants, path, batches_per_write=32)
     return spark.read.parquet(path)
 
 

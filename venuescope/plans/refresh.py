@@ -4,12 +4,16 @@ Each layer is written as a Parquet table under `<root>/<layer>` and marked
 done with a `<root>/_done/<layer>` marker written after the table. Later
 layers read the written tables, not the lazy plans, so each layer's lineage
 starts at its inputs' files. A restart skips layers whose marker exists and
-continues with the first unfinished one.
+continues with the unfinished ones. Layers whose inputs are all written are
+built concurrently (Spark runs jobs from several threads side by side), so
+independent branches -- the staging tables, the two matchers and transit
+access -- overlap instead of queueing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,22 @@ LAYERS = [
 ]
 
 
+# upstream layers of each layer
+DEPENDS_ON = {
+    "match_health_inspections": ["stage_restaurants", "stage_health_inspections"],
+    "match_sanitary_cases": ["stage_restaurants", "stage_sanitary_cases"],
+    "unify_inspections": ["match_health_inspections", "match_sanitary_cases"],
+    "inspection_aggregates": ["stage_restaurants", "unify_inspections"],
+    "transit_access": ["stage_restaurants", "stage_transit_stops"],
+    "restaurant_scores": ["stage_restaurants", "inspection_aggregates", "transit_access"],
+    "restaurant_dimension": ["stage_restaurants", "restaurant_scores", "inspection_aggregates"],
+    "recommendations_fact": ["restaurant_dimension"],
+    "gold_master": ["stage_restaurants", "restaurant_scores", "inspection_aggregates", "transit_access"],
+    "safety_dashboard": ["restaurant_dimension", "inspection_aggregates"],
+    "search_ready_venues": ["gold_master", "place_details_loaded"],
+}
+
+
 def _builders(raw: RawTables, t, as_of: dt.date):
     def open_venues():
         return staging.open_restaurants(t("stage_restaurants"))
@@ -62,22 +82,38 @@ def _builders(raw: RawTables, t, as_of: dt.date):
     }
 
 
-def daily_refresh(spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, base_dir: str, root: str, as_of: dt.date = DEFAULT_AS_OF, parallelism: int = 4
+) -> DataFrame:
     """Build (or resume building) every layer under `root`; returns one row per
-    layer: (layer, position, rows, resumed) where `resumed` marks layers found
-    complete from an earlier run."""
+    layer: (layer, position, rows, resumed) where `position` is the layer's
+    place in dependency order and `resumed` marks layers found complete from
+    an earlier run."""
     raw = RawTables(spark, base_dir)
 
     def t(name: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{name}")
 
     builders = _builders(raw, t, as_of)
-    report = []
-    for pos, name in enumerate(LAYERS, start=1):
-        marker = f"{root}/_done/{name}"
-        resumed = path_exists(spark, marker)
-        if not resumed:
-            builders[name]().write.mode("overwrite").parquet(f"{root}/{name}")
-            spark.createDataFrame([(name,)], "layer string").write.mode("overwrite").json(marker)
-        report.append((name, pos, t(name).count(), resumed))
+    resumed = {name: path_exists(spark, f"{root}/_done/{name}") for name in LAYERS}
+    done = {name for name, r in resumed.items() if r}
+
+    def build(name: str) -> str:
+        builders[name]().write.mode("overwrite").parquet(f"{root}/{name}")
+        spark.createDataFrame([(name,)], "layer string").write.mode("overwrite").json(f"{root}/_done/{name}")
+        return name
+
+    pending = [n for n in LAYERS if n not in done]
+    running: dict = {}
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        while pending or running:
+            ready = [n for n in pending if all(d in done for d in DEPENDS_ON.get(n, []))]
+            for n in ready:
+                pending.remove(n)
+                running[pool.submit(build, n)] = n
+            finished, _ = wait(list(running), return_when=FIRST_COMPLETED)
+            for fut in finished:
+                done.add(fut.result())
+                del running[fut]
+    report = [(name, pos, t(name).count(), resumed[name]) for pos, name in enumerate(LAYERS, start=1)]
     return spark.createDataFrame(report, "layer string, position int, rows long, resumed boolean")
