@@ -27,16 +27,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("id").distinct().withColumn("comp", F.col("id")).checkpoint(eager=True)
     for _ in range(max_rounds):
+        # neighbour step: the smallest label offered by any neighbour
         offers = both.join(labels.withColumnRenamed("id", "src"), "src")
         best = offers.groupBy(F.col("dst").alias("id")).agg(F.min("comp").alias("offer"))
-        hop = labels.join(best, "id", "left").select(
-            "id", "comp", F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("new")
+        step = labels.join(best, "id", "left").select(
+            "id", F.col("comp").alias("_was"), F.least(F.col("comp"), F.coalesce(F.col("offer"), F.col("comp"))).alias("new")
         )
-        target = hop.select(F.col("id").alias("new"), F.col("new").alias("jump"))
-        nxt = hop.join(target, "new", "left").select(
-            "id",
-            F.least(F.col("new"), F.coalesce(F.col("jump"), F.col("new"))).alias("comp"),
-            F.col("comp").alias("_was"),
+        # pointer jump through the previous (materialised) labels: any vertex's
+        # label is an id of the same component, so taking it is always safe
+        target = labels.select(F.col("id").alias("new"), F.col("comp").alias("_jump"))
+        nxt = step.join(target, "new", "left").select(
+            "id", F.least(F.col("new"), F.coalesce(F.col("_jump"), F.col("new"))).alias("comp"), "_was"
         ).checkpoint(eager=True)
         changed = nxt.filter(F.col("comp") != F.col("_was")).limit(1).count()
         labels = nxt.select("id", "comp")
