@@ -537,3 +537,17 @@ def stream_search_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.streaming import jobs as sj
 
     return _stream(spark, base_dir, "search_pages", "stream_pages", sj.search_page_ingest)
+
+
+def review_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers.shared(spark, base_dir)
+    return reports.review_coverage(layers.open_venues, layers.reviews)
+
+
+def inspection_match_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reports
+
+    layers = Layers.shared(spark, base_dir)
+    return reports.inspection_match_coverage(layers.open_venues, layers.unified)

@@ -287,3 +287,33 @@ def approx_score_quantiles(scores: DataFrame, venues: DataFrame, accuracy: int =
     return g.select(
         "neighborhood", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["q25", "q50", "q75", "q90"])]
     )
+
+
+def review_coverage(open_venues: DataFrame, normalised_reviews: DataFrame) -> DataFrame:
+    """Per neighborhood: open venues, those with at least one review, their
+    share and the number of reviews they hold."""
+    per_venue = normalised_reviews.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("_n"))
+    j = open_venues.select("restaurant_id", "neighborhood").join(per_venue, "restaurant_id", "left")
+    g = j.groupBy("neighborhood").agg(
+        F.count(F.lit(1)).alias("n_venues"),
+        F.count("_n").alias("n_reviewed"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_reviews"),
+    )
+    return g.withColumn("reviewed_share", F.col("n_reviewed") / F.col("n_venues"))
+
+
+def inspection_match_coverage(open_venues: DataFrame, unified: DataFrame) -> DataFrame:
+    """Per staged city: open venues and how many have at least one matched
+    inspection from each source (and from either), with the matched share."""
+    src = unified.groupBy("restaurant_id").agg(
+        F.max((F.col("data_source") == "BOSTON").cast("int")).alias("_b"),
+        F.max((F.col("data_source") == "CAMBRIDGE").cast("int")).alias("_c"),
+    )
+    j = open_venues.select("restaurant_id", "city").join(src, "restaurant_id", "left")
+    g = j.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_venues"),
+        F.count(F.when(F.col("_b") == 1, 1)).alias("n_matched_first_city"),
+        F.count(F.when(F.col("_c") == 1, 1)).alias("n_matched_second_city"),
+        F.count(F.when((F.col("_b") == 1) | (F.col("_c") == 1), 1)).alias("n_matched"),
+    )
+    return g.withColumn("matched_share", F.col("n_matched") / F.col("n_venues"))

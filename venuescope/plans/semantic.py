@@ -40,7 +40,7 @@ def request_sparse(requests: DataFrame, idf: DataFrame) -> DataFrame:
 
 
 def _location_ok(mode, name, city, nbhd):
-    n = F.lower(name)
+    n = F.lower(F.trim(name))
     m = F.coalesce((F.lower(city) == n) | F.lower(nbhd).startswith(n), F.lit(False))
     return F.when(mode == "include_strict", m).when(mode == "exclude", ~m).otherwise(F.lit(True))
 
@@ -51,7 +51,8 @@ def hybrid_semantic_search(
 ) -> DataFrame:
     """Per request: top k venues by cosine similarity above `floor` between the
     request text and venue descriptions, among venues passing the request's
-    cuisine (exact) and location-mode filters."""
+    cuisine (equal ignoring case) and location-mode filters (strict: city is
+    the place or the neighborhood starts with it; exclude: neither)."""
     g = gold.filter(F.col("search_description").isNotNull())
     qsp = request_sparse(requests, idf)
     cand = E.prefix_candidates(qsp, "request_id", vsp, "restaurant_id", floor)
@@ -69,7 +70,7 @@ def hybrid_semantic_search(
     req = resolved.select("request_id", "cuisine", "location_mode", "location_name")
     j = scored.join(req, "request_id").join(attrs, "restaurant_id")
     j = j.filter(
-        (F.col("cuisine").isNull() | (F.col("primary_cuisine") == F.col("cuisine")))
+        (F.col("cuisine").isNull() | (F.lower(F.col("primary_cuisine")) == F.lower(F.col("cuisine"))))
         & _location_ok(F.col("location_mode"), F.col("location_name"), F.col("city"), F.col("neighborhood"))
     )
     top = top_k_per_key(
