@@ -150,8 +150,14 @@ def locate_request_area(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- reviews ---------------------------------------------------------------
 
 
-def normalise_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Layers.shared(spark, base_dir).reviews
+def normalise_reviews(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Upsert the raw reviews into the keyed review table at `target` (fresh
+    under the checkpoint folder by default), verify its key and return it."""
+    from venuescope.plans import loads
+    from venuescope.session import scratch_path
+
+    path = target or scratch_path(spark, "reviews")
+    return loads.upsert_reviews(Layers.shared(spark, base_dir).raw.reviews, path, batch_id=0)
 
 
 def review_stats_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -551,3 +557,14 @@ def inspection_match_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
     layers = Layers.shared(spark, base_dir)
     return reports.inspection_match_coverage(layers.open_venues, layers.unified)
+
+
+def trip_directions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import search
+
+    layers = Layers.shared(spark, base_dir)
+    trips = search.transit_trip_estimate(
+        layers.resolved_requests, layers.recommendations, layers.user_stops, layers.transit
+    )
+    dist = search.distance_sort_from_user(layers.resolved_requests, layers.recommendations, layers.search_ready)
+    return search.trip_directions(trips, dist, layers.transit)

@@ -424,3 +424,24 @@ def name_search(requests: DataFrame, gold: DataFrame, k: int = 5) -> DataFrame:
         rank_col="hit_rank",
     )
     return top.select("request_id", F.col("hit_rank").cast("int"), "restaurant_id", "match_kind", "overall_score")
+
+
+def trip_directions(trips: DataFrame, distances: DataFrame, access: DataFrame) -> DataFrame:
+    """Readable transit directions per (request, venue) trip estimate, with the
+    straight-line distance and a drive estimate of 20 minutes per mile
+    (truncated)."""
+    dest = access.filter(F.col("proximity_rank") == 1).select("restaurant_id", "accessibility_category")
+    d = distances.select("request_id", "restaurant_id", "distance_miles")
+    j = trips.join(d, ["request_id", "restaurant_id"], "left").join(dest, "restaurant_id", "left")
+    text = F.concat(
+        F.lit("Walk to "), F.col("origin_stop"), F.lit(" (~"), F.col("origin_walk_min").cast("string"), F.lit(" min). "),
+        F.lit("Take "), F.col("line"), F.lit(". "),
+        F.lit("Walk from "), F.col("destination_stop"), F.lit(" (~"), F.col("dest_walk_min").cast("string"), F.lit(" min). "),
+        F.lit("Total transit time: ~"), F.col("total_min").cast("string"), F.lit(" minutes. "),
+        F.lit("Accessibility: "), F.coalesce(F.col("accessibility_category"), F.lit("Unknown")), F.lit("."),
+    )
+    return j.select(
+        "request_id", "restaurant_id", "distance_miles",
+        F.floor(F.col("distance_miles") * 20).cast("int").alias("drive_min"),
+        "total_min", text.alias("directions"),
+    )
