@@ -115,3 +115,26 @@ def test_replayed_batch_id_does_not_duplicate(spark, sf_small):
     fn(batch, 0)  # the same micro-batch replayed after a failure
     fn(batch, 1)  # a later batch repeating the same requests
     assert log.read().count() == 5
+
+
+def test_snapshot_batch_rewrites_only_the_buckets_it_touches(spark):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from venuescope.streaming.sinks import SnapshotTable
+
+    root = tempfile.mkdtemp(prefix="venuescope-snap-")
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table = SnapshotTable(spark, root, schema, key=["k"], buckets=32)
+
+    def keep_max(old, new):
+        return old.unionByName(new).groupBy("k").agg(F.max("v").alias("v"))
+
+    fn = table.merge_batch(lambda b: b, keep_max)
+    fn(spark.range(1000).select(F.concat(F.lit("key"), F.col("id").cast("string")).alias("k"), F.col("id").alias("v")), 0)
+    fn(spark.createDataFrame([("key7", 5000), ("new1", 1)], "k string, v long"), 1)
+    touched = glob.glob(f"{root}/v=1/_bucket=*")
+    assert 1 <= len(touched) <= 2
+    rows = {r.k: r.v for r in table.read().collect()}
+    assert len(rows) == 1001 and rows["key7"] == 5000 and rows["key8"] == 8 and rows["new1"] == 1

@@ -35,16 +35,21 @@ def inspection_upsert(
     row stays on equal violdttm."""
     stored_cols = [*staging.STAGED_INSPECTION_COLUMNS, "violdttm"]
     sample = staging.clean_inspection_rows(spark.createDataFrame([], SCHEMAS["health_inspections"]), as_of)
-    table = SnapshotTable(spark, target, sample.select(*stored_cols).schema)
+    table = SnapshotTable(spark, target, sample.select(*stored_cols).schema, key=["inspection_id"])
 
-    def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = staging.clean_inspection_rows(staging.active_licence_rows(batch), as_of).select(*stored_cols)
+    def prepare(batch: DataFrame) -> DataFrame:
+        return staging.clean_inspection_rows(staging.active_licence_rows(batch), as_of).select(*stored_cols)
+
+    def merge(old: DataFrame, fresh: DataFrame) -> DataFrame:
         both = old.withColumn("_old", F.lit(0)).unionByName(fresh.withColumn("_old", F.lit(1)))
         return keep_first_per_key(
             both, ["inspection_id"], [F.col("violdttm").desc_nulls_last(), F.col("_old").asc()]
         ).drop("_old")
 
-    run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, table.merge_batch(merge), max_files_per_trigger=max_files_per_trigger)
+    run_available(
+        spark, source, SCHEMAS["health_inspections"], checkpoint, table.merge_batch(prepare, merge),
+        max_files_per_trigger=max_files_per_trigger,
+    )
     return table.read().select(*staging.STAGED_INSPECTION_COLUMNS)
 
 
@@ -57,24 +62,37 @@ def licence_rollup(
     counters = SnapshotTable(
         spark, f"{target}/counters",
         _schema_of(spark, "license_no string, n_rows bigint, n_fail_rows bigint, last_result_at timestamp"),
+        key=["license_no"],
+    )
+    times = SnapshotTable(
+        spark, f"{target}/times", _schema_of(spark, "license_no string, resultdttm timestamp"), key=["license_no"]
     )
-    times = SnapshotTable(spark, f"{target}/times", _schema_of(spark, "license_no string, resultdttm timestamp"))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("licenseno").isNotNull()).withColumn("license_no", F.upper(F.trim("licenseno")))
-        part = rows.groupBy("license_no").agg(
+    def licence_rows(batch: DataFrame) -> DataFrame:
+        return batch.filter(F.col("licenseno").isNotNull()).withColumn("license_no", F.upper(F.trim("licenseno")))
+
+    def partial_counts(batch: DataFrame) -> DataFrame:
+        return licence_rows(batch).groupBy("license_no").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(F.when(fail, 1)).alias("n_fail_rows"),
             F.max("resultdttm").alias("last_result_at"),
         )
-        old = counters.read(before=batch_id)
-        merged = old.unionByName(part).groupBy("license_no").agg(
+
+    def add_counts(old: DataFrame, part: DataFrame) -> DataFrame:
+        return old.unionByName(part).groupBy("license_no").agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_fail_rows").alias("n_fail_rows"),
             F.max("last_result_at").alias("last_result_at"),
         )
-        new_times = rows.filter(F.col("resultdttm").isNotNull()).select("license_no", "resultdttm")
-        times.commit(times.read(before=batch_id).unionByName(new_times).distinct(), batch_id)
-        counters.commit(merged, batch_id)
+
+    def result_times(batch: DataFrame) -> DataFrame:
+        return licence_rows(batch).filter(F.col("resultdttm").isNotNull()).select("license_no", "resultdttm").distinct()
+
+    update_counts = counters.merge_batch(partial_counts, add_counts)
+    update_times = times.merge_batch(result_times, lambda old, new: old.unionByName(new).distinct())
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        update_times(batch, batch_id)
+        update_counts(batch, batch_id)
 
     run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, on_batch, max_files_per_trigger=max_files_per_trigger)
     n_insp = times.read().groupBy("license_no").agg(F.count(F.lit(1)).alias("n_inspections"))
@@ -112,7 +130,7 @@ def restaurant_upsert(
     lower-ranked snapshot never replaces the stored row and the result does
     not depend on batching or arrival order."""
     full = _schema_of(spark, SCHEMAS["restaurants"])
-    table = SnapshotTable(spark, target, full)
+    table = SnapshotTable(spark, target, full, key=["restaurant_id"])
 
     def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
         both = old.withColumn("_old", F.lit(0)).unionByName(batch.withColumn("_old", F.lit(1)))
@@ -122,7 +140,10 @@ def restaurant_upsert(
             [F.col("loaded_at").desc_nulls_first(), F.col("updated_at").desc_nulls_first(), *content_tiebreak(content)],
         ).drop("_old")
 
-    run_available(spark, source, SCHEMAS["restaurants"], checkpoint, table.merge_batch(merge), max_files_per_trigger=max_files_per_trigger)
+    run_available(
+        spark, source, SCHEMAS["restaurants"], checkpoint, table.merge_batch(lambda b: b, merge),
+        max_files_per_trigger=max_files_per_trigger,
+    )
     return table.read().select(*RESTAURANT_STREAM_COLUMNS)
 
 
@@ -133,16 +154,18 @@ def review_ingest(
     from venuescope.plans.reviews import REVIEW_COLUMNS, normalise_reviews
 
     sample = normalise_reviews(spark.createDataFrame([], SCHEMAS["reviews"]))
-    table = SnapshotTable(spark, target, sample.schema)
+    table = SnapshotTable(spark, target, sample.schema, key=["review_id"])
 
-    def merge(old: DataFrame, batch: DataFrame) -> DataFrame:
-        fresh = normalise_reviews(batch)
+    def merge(old: DataFrame, fresh: DataFrame) -> DataFrame:
         both = old.withColumn("_old", F.lit(0)).unionByName(fresh.withColumn("_old", F.lit(1)))
         return keep_first_per_key(
             both, ["review_id"], [F.col("collected_at").desc_nulls_last(), F.col("_old").asc()]
         ).drop("_old").select(*REVIEW_COLUMNS)
 
-    run_available(spark, source, SCHEMAS["reviews"], checkpoint, table.merge_batch(merge), max_files_per_trigger=max_files_per_trigger)
+    run_available(
+        spark, source, SCHEMAS["reviews"], checkpoint, table.merge_batch(normalise_reviews, merge),
+        max_files_per_trigger=max_files_per_trigger,
+    )
     return table.read().select(
         "review_id", "restaurant_id", "source", "review_text", "rating", "review_ts", "collected_at"
     )

@@ -5,9 +5,12 @@ the checkpoint, with the same batch id and the same input. Both sinks below
 key their writes by batch id, so a replay overwrites exactly what the
 interrupted attempt may have written:
 
-* `SnapshotTable` (current-state tables, upserts): version `v=<id>` is the
-  merge of the latest committed version before `id` with batch `id`;
-  readers take the newest committed version.
+* `SnapshotTable` (current-state tables, upserts): rows are spread over
+  hash buckets of the key. Batch `id` rewrites only the buckets its keys
+  fall into: `v=<id>/_bucket=<b>` holds the merge of bucket b's newest
+  committed version before `id` with the batch's rows of that bucket.
+  Readers take, per bucket, its newest committed version, so a micro-batch
+  costs the size of the buckets it touches, not of the whole table.
 * `BatchLog` (append-only tables): batch `id` writes `batch=<id>` holding
   only its new rows; readers union the committed batches.
 
@@ -48,23 +51,50 @@ def _committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, s
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self.spark, self.root, self.schema = spark, root, schema
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list[str], buckets: int = 64):
+        self.spark, self.root, self.schema, self.key, self.buckets = spark, root, schema, list(key), buckets
 
-    def read(self, before: int | None = None) -> DataFrame:
-        vs = [v for v in _committed(self.spark, self.root, "v=") if before is None or v[0] < before]
-        if not vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(vs[-1][1])
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        from pyspark.sql import functions as F
 
-    def commit(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        return df.withColumn("_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int"))
+
+    def _paths(self, before: int | None, buckets: set[int] | None) -> list[str]:
+        newest: dict[int, tuple[int, str]] = {}
+        for v, path in _committed(self.spark, self.root, "v="):
+            if before is not None and v >= before:
+                continue
+            p, fs = _fs(self.spark, path)
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("_bucket="):
+                    b = int(name[len("_bucket="):])
+                    if (buckets is None or b in buckets) and (b not in newest or newest[b][0] < v):
+                        newest[b] = (v, st.getPath().toString())
+        return [p for _, p in newest.values()]
+
+    def read(self, before: int | None = None, buckets: set[int] | None = None) -> DataFrame:
+        paths = self._paths(before, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def merge_batch(self, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-        """A foreachBatch function: new version = merge(previous version, batch)."""
+    def merge_batch(
+        self,
+        prepare: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> Callable[[DataFrame, int], None]:
+        """A foreachBatch function: rows = prepare(batch) (in the stored schema);
+        each touched bucket's new version = merge(its previous version, rows)."""
 
         def fn(batch: DataFrame, batch_id: int) -> None:
-            self.commit(merge(self.read(before=batch_id), batch), batch_id)
+            rows = self.bucket_of(prepare(batch)).checkpoint(eager=True)
+            touched = {r[0] for r in rows.select("_bucket").distinct().collect()}
+            if not touched:
+                return
+            old = self.read(before=batch_id, buckets=touched)
+            merged = merge(old, rows.drop("_bucket")).select(*self.schema.fieldNames())
+            self.bucket_of(merged).write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v={batch_id}")
 
         return fn
 
