@@ -39,16 +39,14 @@ def bucket_counts(df: DataFrame, key: str, text: str, dim: int = DIM) -> DataFra
 
 def fit_idf(corpus_counts: DataFrame, key: str) -> DataFrame:
     """(bucket, idf) over all `dim` buckets; bounded by `dim` rows."""
-    n = corpus_counts.agg(F.countDistinct(key).alias("_n"))
+    n = corpus_counts.agg(F.countDistinct(key)).first()[0]  # corpus size, one scalar
     df = corpus_counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     spark = corpus_counts.sparkSession
     allb = spark.range(DIM).select(F.col("id").cast("int").alias("bucket"))
-    # n is a one-row aggregate; the bucket table is bounded by `dim` rows
-    t = allb.join(df, "bucket", "left").join(F.broadcast(n), F.lit(True))
-    return t.select(
+    return allb.join(df, "bucket", "left").select(
         "bucket",
         F.coalesce(F.col("df"), F.lit(0)).alias("df"),
-        (F.log((F.col("_n") + 1.0) / (F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0).alias("idf"),
+        (F.log((F.lit(float(n)) + 1.0) / (F.coalesce(F.col("df"), F.lit(0)) + 1.0)) + 1.0).alias("idf"),
     )
 
 

@@ -98,10 +98,10 @@ def radius_pairs(
                                                   F.floor((clat + lat_half) / F.col("_g")).cast("long"))))
     c = c.withColumn("_cx", F.explode(F.sequence(F.floor((clng - lng_half) / F.col("_g")).cast("long"),
                                                   F.floor((clng + lng_half) / F.col("_g")).cast("long"))))
-    levels = c.select("_lvl").distinct()
+    # grid levels in use: one per radius doubling, so a handful (< 64 for any double)
+    levels = sorted(r[0] for r in c.select("_lvl").distinct().collect())
     p = points.filter(F.col(probe_lat).isNotNull() & F.col(probe_lng).isNotNull())
-    # one cell per level in use; the level list is tiny (one entry per radius doubling)
-    p = p.join(F.broadcast(levels), F.lit(True))
+    p = p.withColumn("_lvl", F.explode(F.array(*[F.lit(int(v)) for v in levels] or [F.lit(None).cast("int")])))
     g = F.lit(base_deg) * F.pow(F.lit(2.0), F.col("_lvl"))
     p = p.withColumn("_cy", F.floor(F.col(probe_lat) / g).cast("long")).withColumn(
         "_cx", F.floor(F.col(probe_lng) / g).cast("long")

@@ -253,11 +253,12 @@ def _venue_cells_exploded(venues: DataFrame, sigs: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.filter(F.concat(F.array(F.col("v_city")), prefixes), lambda x: x.isNotNull()))).alias("_p"),
     ).join(places, "_p", "left_semi")
     loc = keys.groupBy("restaurant_id").agg(F.collect_set(F.concat(F.lit("S:"), F.col("_p"))).alias("_locs"))
-    vmasks = venues.select("v_mask").distinct()
-    sat = vmasks.join(F.broadcast(masks), F.col("v_mask").bitwiseAND(F.col("_m")) == F.col("_m")).groupBy("v_mask").agg(
-        F.collect_list("_m").alias("_masks")
+    # flag sets asked for: at most 2^14 distinct values, expanded as a literal array
+    wanted = sorted(r[0] for r in masks.collect())
+    v = venues.join(loc, "restaurant_id", "left").withColumn(
+        "_masks",
+        F.filter(F.array(*[F.lit(int(m)).cast("long") for m in wanted]), lambda m: F.col("v_mask").bitwiseAND(m) == m),
     )
-    v = venues.join(loc, "restaurant_id", "left").join(sat, "v_mask", "left")
     price_classes = F.filter(
         F.array(*[F.lit(c) for c in range(-1, 5)]), lambda c: (F.col("price_level") <= c) | (F.col("price_level") == 0)
     )
