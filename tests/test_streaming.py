@@ -138,3 +138,4 @@ def test_snapshot_batch_rewrites_only_the_buckets_it_touches(spark):
     assert 1 <= len(touched) <= 2
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 1001 and rows["key7"] == 5000 and rows["key8"] == 8 and rows["new1"] == 1
+    assert SnapshotTable(spark, root, schema, key=["k"], buckets=7).buckets == 32  # the layout is kept

@@ -51,8 +51,24 @@ def _committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, s
 
 
 class SnapshotTable:
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list[str], buckets: int = 64):
-        self.spark, self.root, self.schema, self.key, self.buckets = spark, root, schema, list(key), buckets
+    """Current-state table bucketed by `key`. The bucket count is fixed when the
+    table is created (`buckets`, else the session's shuffle partition count,
+    which a cluster sizes to its data) and recorded under `<root>/_layout`."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list[str], buckets: int | None = None):
+        self.spark, self.root, self.schema, self.key = spark, root, schema, list(key)
+        self.buckets = self._layout(buckets)
+
+    def _layout(self, wanted: int | None) -> int:
+        p, fs = _fs(self.spark, f"{self.root}/_layout")
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith("buckets="):
+                    return int(name[len("buckets="):])
+        n = int(wanted or self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        fs.mkdirs(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_layout/buckets={n}"))
+        return n
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
         from pyspark.sql import functions as F
@@ -88,13 +104,22 @@ class SnapshotTable:
         each touched bucket's new version = merge(its previous version, rows)."""
 
         def fn(batch: DataFrame, batch_id: int) -> None:
-            rows = self.bucket_of(prepare(batch)).checkpoint(eager=True)
-            touched = {r[0] for r in rows.select("_bucket").distinct().collect()}
-            if not touched:
-                return
-            old = self.read(before=batch_id, buckets=touched)
-            merged = merge(old, rows.drop("_bucket")).select(*self.schema.fieldNames())
-            self.bucket_of(merged).write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v={batch_id}")
+            from pyspark import StorageLevel
+            from pyspark.sql import functions as F
+
+            # a micro-batch re-reads deterministically, so persisting only saves work
+            rows = self.bucket_of(prepare(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                touched = {r[0] for r in rows.select("_bucket").distinct().collect()}
+                if not touched:
+                    return
+                old = self.read(before=batch_id, buckets=touched)
+                merged = merge(old, rows.drop("_bucket")).select(*self.schema.fieldNames())
+                # one writer per bucket: one file per touched bucket and version
+                out = self.bucket_of(merged).repartition(F.col("_bucket"))
+                out.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.root}/v={batch_id}")
+            finally:
+                rows.unpersist()
 
         return fn
 
