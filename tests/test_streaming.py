@@ -1,5 +1,5 @@
 """Streaming jobs give the batch result for any cut of the input into
-micro-batches, for any file order (where the contract allows), and after a
+micro-batches, for any file order (where the job allows any), and after a
 restart from the checkpoint."""
 
 import os
