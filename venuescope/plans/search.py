@@ -7,10 +7,11 @@ neither), effective price ceiling, required attribute flags and open-now.
 Requests are first collapsed to distinct *signatures* (the tuple of their
 conditions); all work is per signature and joined back to requests at the end.
 
-Top-k answers (`attribute_recommend`). Venues are numbered in the global
-score order, once overall and once within their cuisine. A signature with a
-cuisine scans its cuisine's block, any other signature the whole list. The
-scan runs in rounds over slices of the block: round 1 reads slice 1, round 2
+Top-k answers (`attribute_recommend`). Venues are numbered in score order
+within blocks: all venues, each cuisine, each strict-mode place and each
+attribute flag. A signature scans the narrowest block that holds every venue
+it can accept -- its cuisine, else its strict place, else its rarest required
+flag, else all venues. The scan runs in rounds over slices of the block: round 1 reads slice 1, round 2
 slices 2-4, round 3 slices 5-16 and so on, as an equi-join on (block, slice).
 A signature leaves the loop once it has k qualifying venues or has read its
 whole block, so it reads about k / selectivity venues instead of every venue,
@@ -129,16 +130,55 @@ def qualifies(prefix_cuisine: bool = True) -> Column:
     return F.coalesce(cuisine_ok & loc_ok & price_ok & flags_ok & open_ok, F.lit(False))
 
 
-def _ordered_blocks(venues: DataFrame, slice_size: int) -> DataFrame:
-    """Each venue twice: in block '*' at its global position and in its
-    cuisine's block at its position there; with slice id and block size."""
+def _place_keys(venues: DataFrame) -> DataFrame:
+    """(restaurant_id, key): the place names a venue matches in strict mode --
+    its city and every prefix of its neighborhood (the empty one included)."""
+    prefixes = F.transform(
+        F.sequence(F.lit(0), F.coalesce(F.length("v_nbhd"), F.lit(-1))), lambda n: F.substring(F.col("v_nbhd"), 1, n)
+    )
+    keys = F.array_distinct(F.filter(F.concat(F.array(F.col("v_city")), prefixes), lambda x: x.isNotNull()))
+    return venues.select("restaurant_id", F.explode(keys).alias("_p"))
+
+
+def _flag_counts(venues: DataFrame) -> dict[int, int]:
+    """Venues holding each flag (one aggregate, one value per flag)."""
+    row = venues.agg(
+        *[F.count(F.when(F.col("v_mask").bitwiseAND(F.lit(1 << b)) != 0, 1)).alias(f"b{b}") for b in FLAG_BITS.values()]
+    ).first()
+    return {b: row[f"b{b}"] for b in FLAG_BITS.values()}
+
+
+def _signature_block(sigs: DataFrame, flag_counts: dict[int, int]) -> Column:
+    """The narrowest block that holds every venue a signature can accept:
+    its cuisine; else its strict place; else its rarest required flag; else all."""
+    rarest = F.lit(None).cast("string")
+    for b in sorted(flag_counts, key=lambda x: (-flag_counts[x], x)):
+        rarest = F.when(F.col("s_mask").bitwiseAND(F.lit(1 << b)) != 0, F.lit(f"f:{b}")).otherwise(rarest)
+    return (
+        F.when(F.col("s_cuisine").isNotNull(), F.concat(F.lit("c:"), F.col("s_cuisine")))
+        .when((F.col("s_mode") == "include_strict") & F.col("s_place").isNotNull(), F.concat(F.lit("p:"), F.col("s_place")))
+        .when(F.col("s_mask") != 0, rarest)
+        .otherwise(F.lit("*"))
+    )
+
+
+def _ordered_blocks(venues: DataFrame, blocks_used: DataFrame, slice_size: int) -> DataFrame:
+    """Venue rows per block they belong to -- all venues ('*'), their cuisine,
+    each strict place they match and each flag they hold, restricted to the
+    blocks some signature uses -- numbered in score order within the block,
+    with slice id and block size."""
     order = [F.col("overall_score").desc_nulls_last(), F.col("restaurant_id").asc()]
     g = venues.withColumn("_block", F.lit("*"))
     c = venues.withColumn("_block", F.concat(F.lit("c:"), F.coalesce(F.col("v_cuisine"), F.lit("\u0000null"))))
-    ranked = rank_within(g.unionByName(c), ["_block"], order, "_bpos")
+    p = venues.join(_place_keys(venues), "restaurant_id").withColumn("_block", F.concat(F.lit("p:"), F.col("_p"))).drop("_p")
+    held = F.array(*[F.when(F.col("v_mask").bitwiseAND(F.lit(1 << b)) != 0, F.lit(b)) for b in FLAG_BITS.values()])
+    f = venues.withColumn("_bit", F.explode(F.filter(held, lambda x: x.isNotNull()))).withColumn(
+        "_block", F.concat(F.lit("f:"), F.col("_bit").cast("string"))
+    ).drop("_bit")
+    allb = g.unionByName(c).unionByName(p).unionByName(f).join(blocks_used, "_block", "left_semi")
+    ranked = rank_within(allb, ["_block"], order, "_bpos")
     sizes = ranked.groupBy("_block").agg(F.max("_bpos").alias("_bsize"))
-    out = ranked.join(sizes, "_block").withColumn("_slice", ((F.col("_bpos") - 1) / slice_size).cast("long") + 1)
-    return out
+    return ranked.join(sizes, "_block").withColumn("_slice", ((F.col("_bpos") - 1) / slice_size).cast("long") + 1)
 
 
 def blocked_top_k(signatures: DataFrame, venues: DataFrame, k: int, slice_size: int = 64) -> DataFrame:
@@ -146,11 +186,9 @@ def blocked_top_k(signatures: DataFrame, venues: DataFrame, k: int, slice_size:
     qualifying venues per distinct signature, in global score order."""
     spark = signatures.sparkSession
     checkpoint_dir(spark)
-    blocks = _ordered_blocks(venues, slice_size).checkpoint(eager=True)
     sigs = signatures.select(*SIGNATURE_COLS).distinct()
-    sigs = sigs.withColumn(
-        "_block", F.when(F.col("s_cuisine").isNull(), F.lit("*")).otherwise(F.concat(F.lit("c:"), F.col("s_cuisine")))
-    )
+    sigs = sigs.withColumn("_block", _signature_block(sigs, _flag_counts(venues)))
+    blocks = _ordered_blocks(venues, sigs.select("_block").distinct(), slice_size).checkpoint(eager=True)
     sizes = blocks.select("_block", "_bsize").distinct()
     sigs = sigs.join(sizes, "_block", "left").withColumn("_bsize", F.coalesce(F.col("_bsize"), F.lit(0)))
     sigs = sigs.withColumn("_sid", F.xxhash64(*[F.col(c) for c in SIGNATURE_COLS])).checkpoint(eager=True)
@@ -160,7 +198,7 @@ def blocked_top_k(signatures: DataFrame, venues: DataFrame, k: int, slice_size:
     while True:
         probe = open_sigs.withColumn("_slice", F.explode(F.sequence(F.lit(lo), F.lit(hi)).cast("array<long>")))
         pairs = probe.join(blocks, ["_block", "_slice"]).filter(qualifies())
-        hits = pairs.select("_sid", *SIGNATURE_COLS, "restaurant_id", "overall_score", "_bpos").checkpoint(eager=True)
+        hits = pairs.select("_sid", *SIGNATURE_COLS, "restaurant_id", "overall_score", "_bpos")
         found = hits if found is None else found.unionByName(hits)
         found = found.checkpoint(eager=True)
         have = found.groupBy("_sid").agg(F.count(F.lit(1)).alias("_n"))
@@ -176,7 +214,8 @@ def blocked_top_k(signatures: DataFrame, venues: DataFrame, k: int, slice_size:
         lo, hi = hi + 1, hi * 4
     from venuescope.operators.dedup import top_k_per_key
 
-    return top_k_per_key(found, ["_sid"], [F.col("_bpos").asc()], k).drop("_sid")
+    # block positions follow the global score order, so the first k by position are the top k
+    return top_k_per_key(found, ["_sid"], [F.col("overall_score").desc_nulls_last(), F.col("restaurant_id").asc()], k).drop("_sid")
 
 
 def attribute_recommend(resolved: DataFrame, search_ready: DataFrame, k: int = 20) -> DataFrame:
@@ -185,7 +224,9 @@ def attribute_recommend(resolved: DataFrame, search_ready: DataFrame, k: int = 2
     j = join_null_safe(sigs, top, SIGNATURE_COLS).select("request_id", "restaurant_id", "overall_score", "_bpos")
     from venuescope.operators.dedup import top_k_per_key
 
-    ranked = top_k_per_key(j, ["request_id"], [F.col("_bpos").asc()], k, rank_col="rank")
+    ranked = top_k_per_key(
+        j, ["request_id"], [F.col("overall_score").desc_nulls_last(), F.col("restaurant_id").asc()], k, rank_col="rank"
+    )
     return ranked.select("request_id", F.col("rank").cast("int"), "restaurant_id", "overall_score")
 
 
