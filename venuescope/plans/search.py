@@ -117,7 +117,7 @@ def place_match(place: Column) -> Column:
     return F.coalesce((F.col("v_city") == place) | F.col("v_nbhd").startswith(place), F.lit(False))
 
 
-def qualifies(prefix_cuisine: bool = True) -> Column:
+def qualifies() -> Column:
     """All conditions of a signature row against a venue row."""
     cuisine_ok = F.col("s_cuisine").isNull() | (F.col("v_cuisine") == F.col("s_cuisine"))
     pm = place_match(F.col("s_place"))

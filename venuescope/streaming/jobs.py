@@ -28,7 +28,12 @@ def _schema_of(spark: SparkSession, ddl: str):
 
 
 def inspection_upsert(
-    spark: SparkSession, source: str, target: str, checkpoint: str, as_of: dt.date = DEFAULT_AS_OF, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep the staged, deduplicated inspection table current: per
     inspection_id the row with the latest violdttm (NULL earliest); a stored
@@ -94,7 +99,9 @@ def licence_rollup(
         update_times(batch, batch_id)
         update_counts(batch, batch_id)
 
-    run_available(spark, source, SCHEMAS["health_inspections"], checkpoint, on_batch, max_files_per_trigger=max_files_per_trigger)
+    run_available(
+        spark, source, SCHEMAS["health_inspections"], checkpoint, on_batch, max_files_per_trigger=max_files_per_trigger
+    )
     n_insp = times.read().groupBy("license_no").agg(F.count(F.lit(1)).alias("n_inspections"))
     return counters.read().join(n_insp, "license_no", "left").select(
         "license_no", "n_rows", F.coalesce(F.col("n_inspections"), F.lit(0)).alias("n_inspections"),
@@ -112,7 +119,10 @@ def request_classify(
         v = batch.select("request_id", classify_text(F.col("query_text")).alias("verdict")).dropDuplicates(["request_id"])
         return v.join(earlier.select("request_id"), "request_id", "left_anti")
 
-    run_available(spark, source, SCHEMAS["search_requests"], checkpoint, log.append_batch(new_rows), max_files_per_trigger=max_files_per_trigger)
+    run_available(
+        spark, source, SCHEMAS["search_requests"], checkpoint, log.append_batch(new_rows),
+        max_files_per_trigger=max_files_per_trigger,
+    )
     return log.read()
 
 
@@ -182,7 +192,10 @@ def search_page_ingest(
         first = keep_first_per_key(payloads.sightings(batch), ["restaurant_id"], payloads.sighting_order())
         return first.select(*payloads.VENUE_COLUMNS).join(earlier.select("restaurant_id"), "restaurant_id", "left_anti")
 
-    run_available(spark, source, SCHEMAS["search_pages"], checkpoint, log.append_batch(new_rows), max_files_per_trigger=max_files_per_trigger)
+    run_available(
+        spark, source, SCHEMAS["search_pages"], checkpoint, log.append_batch(new_rows),
+        max_files_per_trigger=max_files_per_trigger,
+    )
     return log.read().select(
         "restaurant_id", "name", "latitude", "longitude", "primary_cuisine", "price_tier", "neighborhood"
     )
