@@ -11,7 +11,8 @@ intermediate models materialised as tables. Every later job in the session
 reads the staged, matched and scored layers from files -- with column
 pruning, pushed filters and a short lineage -- instead of recomputing them,
 and a lost executor costs only the files it was writing. Use it only while
-the raw tables do not change; `release()` forgets the materialised layers.
+the raw tables do not change; `release()` forgets the materialised layers
+and deletes the folders this instance wrote.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ class Layers:
         self.materialise = materialise
         self.raw = RawTables(spark, base_dir)
         self._written: set[str] = set()
+        self._paths: list[str] = []
 
     @classmethod
     def shared(cls, spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> "Layers":
@@ -56,6 +58,11 @@ class Layers:
         for name in list(self._written):
             self.__dict__.pop(name, None)
         self._written.clear()
+        jvm = self.spark._jvm
+        for path in self._paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(p, True)
+        self._paths.clear()
         for k in [k for k, v in _SHARED.items() if v is self]:
             del _SHARED[k]
 
@@ -72,6 +79,7 @@ class Layers:
             spark = object.__getattribute__(self, "spark")
             path = scratch_path(spark, f"layer-{name}")
             value.write.mode("overwrite").parquet(path)
+            object.__getattribute__(self, "_paths").append(path)
             value = spark.read.parquet(path)
             self.__dict__[name] = value
             object.__getattribute__(self, "_written").add(name)
