@@ -135,16 +135,20 @@ STAGED_INSPECTION_COLUMNS = [
 INSPECTION_CONTENT = ["businessname", "issdttm", "result", "viol_level", "address", "city", "zip"]
 
 
-def stage_health_inspections(health: DataFrame, as_of: dt.date) -> DataFrame:
-    """Active-licence violation rows, one per (licence, result time, violation),
-    the latest violation time winning."""
-    active = active_licence_rows(health)
-    latest = keep_first_per_key(
-        active,
+def latest_inspection_rows(health: DataFrame) -> DataFrame:
+    """Raw active-licence rows, one per (licence, result time, violation): the
+    latest violation time, remaining ties broken by row content."""
+    return keep_first_per_key(
+        active_licence_rows(health),
         ["licenseno", "resultdttm", "violation"],
         [F.col("violdttm").desc_nulls_last(), *content_tiebreak(INSPECTION_CONTENT)],
     )
-    return clean_inspection_rows(latest, as_of).select(*STAGED_INSPECTION_COLUMNS)
+
+
+def stage_health_inspections(health: DataFrame, as_of: dt.date) -> DataFrame:
+    """Active-licence violation rows, one per (licence, result time, violation),
+    the latest violation time winning."""
+    return clean_inspection_rows(latest_inspection_rows(health), as_of).select(*STAGED_INSPECTION_COLUMNS)
 
 
 def code_severity(code):

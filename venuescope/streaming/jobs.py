@@ -43,7 +43,8 @@ def inspection_upsert(
     table = SnapshotTable(spark, target, sample.select(*stored_cols).schema, key=["inspection_id"])
 
     def prepare(batch: DataFrame) -> DataFrame:
-        return staging.clean_inspection_rows(staging.active_licence_rows(batch), as_of).select(*stored_cols)
+        # within a micro-batch, the same choice as the staged table makes
+        return staging.clean_inspection_rows(staging.latest_inspection_rows(batch), as_of).select(*stored_cols)
 
     def merge(old: DataFrame, fresh: DataFrame) -> DataFrame:
         both = old.withColumn("_old", F.lit(0)).unionByName(fresh.withColumn("_old", F.lit(1)))
