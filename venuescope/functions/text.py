@@ -57,13 +57,6 @@ def first_word(c: Column) -> Column:
     return F.substring_index(c, " ", 1)
 
 
-def contains_any(text: Column, words: list[str]) -> Column:
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | text.contains(w)
-    return cond
-
-
 def word_regex(words: list[str]) -> str:
     """Regex matching any of `words` as a whole word (non-word neighbours)."""
     import re

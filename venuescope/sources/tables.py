@@ -77,9 +77,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-PLACE_FLAGS = tuple(_PLACE_FLAGS)
-
-
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
