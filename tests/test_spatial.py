@@ -73,3 +73,18 @@ def test_nearest_k_matches_brute_force(spark):
         order = sorted(tl, key=lambda t: (_hav(p.u_lat, p.u_lng, t.t_lat, t.t_lng), t.t_id))[:3]
         for i, t in enumerate(order, start=1):
             assert got[(p.u_id, i)] == t.t_id
+
+
+def test_exact_radius_transit_access_keeps_what_the_box_clips(spark, sf_small):
+    from venuescope.plans import staging
+    from venuescope.plans.rollups import transit_access
+    from venuescope.sources.tables import RawTables
+
+    raw = RawTables(spark, sf_small)
+    venues = staging.open_restaurants(staging.stage_restaurants(raw.restaurants))
+    stops = staging.stage_transit_stops(raw.transit_stops)
+    box = {(r.restaurant_id, r.stop_id, r.stop_name) for r in transit_access(venues, stops).collect()}
+    exact = transit_access(venues, stops, exact_radius=True).collect()
+    keys = {(r.restaurant_id, r.stop_id, r.stop_name) for r in exact}
+    assert box <= keys and len(keys) > len(box)
+    assert max(r.distance_meters for r in exact) <= 1500

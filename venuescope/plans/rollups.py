@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuescope.functions import scores as S
 from venuescope.functions.geo import cosine_law_m
 from venuescope.functions.numeric import round_half_away
-from venuescope.operators.spatial import grid_pairs, strict_box
+from venuescope.operators.spatial import grid_pairs, strict_box, true_radius_pairs
 
 
 def inspection_aggregates(open_venues: DataFrame, unified: DataFrame) -> DataFrame:
@@ -75,9 +75,14 @@ def inspection_aggregates(open_venues: DataFrame, unified: DataFrame) -> DataFra
 TRANSIT_BOX_DEG = 0.015
 
 
-def transit_access(open_venues: DataFrame, stops: DataFrame, max_m: float = 1500.0) -> DataFrame:
+def transit_access(open_venues: DataFrame, stops: DataFrame, max_m: float = 1500.0, exact_radius: bool = False) -> DataFrame:
     """Venue x stop pairs inside the 0.015-degree box and within `max_m` metres,
-    ranked per venue by distance (grid join on 0.015-degree cells)."""
+    ranked per venue by distance (grid join on 0.015-degree cells).
+
+    The box is part of the definition: at 42 degrees north 0.015 degrees of
+    longitude is about 1,230 m, so it clips some pairs under 1,500 m east and
+    west. `exact_radius=True` drops the box and keeps every stop within
+    `max_m` (a true-radius grid join)."""
     v = open_venues.select("restaurant_id", F.col("latitude").alias("v_lat"), F.col("longitude").alias("v_lng"))
     s = stops.select(
         "stop_id",
@@ -86,10 +91,15 @@ def transit_access(open_venues: DataFrame, stops: DataFrame, max_m: float = 1500
         F.col("latitude").alias("s_lat"),
         F.col("longitude").alias("s_lng"),
     )
-    pairs = grid_pairs(
-        v, s, probe_lat="v_lat", probe_lng="v_lng", build_lat="s_lat", build_lng="s_lng",
-        lat_half_deg=TRANSIT_BOX_DEG, lng_half_deg=TRANSIT_BOX_DEG,
-    ).filter(strict_box(F.col("v_lat"), F.col("v_lng"), F.col("s_lat"), F.col("s_lng"), TRANSIT_BOX_DEG))
+    if exact_radius:
+        pairs = true_radius_pairs(
+            v, s, probe_lat="v_lat", probe_lng="v_lng", build_lat="s_lat", build_lng="s_lng", radius_m=max_m
+        )
+    else:
+        pairs = grid_pairs(
+            v, s, probe_lat="v_lat", probe_lng="v_lng", build_lat="s_lat", build_lng="s_lng",
+            lat_half_deg=TRANSIT_BOX_DEG, lng_half_deg=TRANSIT_BOX_DEG,
+        ).filter(strict_box(F.col("v_lat"), F.col("v_lng"), F.col("s_lat"), F.col("s_lng"), TRANSIT_BOX_DEG))
     raw = cosine_law_m(F.col("v_lat"), F.col("v_lng"), F.col("s_lat"), F.col("s_lng"))
     pairs = pairs.withColumn("_raw_m", raw).withColumn("distance_meters", round_half_away(F.col("_raw_m"), 2)).filter(
         F.col("distance_meters") <= max_m
