@@ -70,3 +70,12 @@ def test_best_draft_stops_at_first_pass_and_prefers_earliest(spark):
     assert (got[2].best_iteration, got[2].best_score, got[2].iterations_used, got[2].passed) == (1, 6, 2, False)
     assert (got[3].best_iteration, got[3].best_score, got[3].iterations_used, got[3].passed) == (1, 8, 1, True)
     assert F is not None
+
+
+def test_word_match_gate_rejects_substring_hits(spark):
+    # made-up request texts: "pain" contains "in", "chat" contains "at"
+    texts = ["back pain relief", "let us chat", "dinner in town"]
+    loose = [r.verdict for r in requests.classify_requests(_reqs(spark, texts)).orderBy("request_id").collect()]
+    strict = [r.verdict for r in requests.classify_requests(_reqs(spark, texts), word_match=True).orderBy("request_id").collect()]
+    assert loose == ["valid", "valid", "valid"]
+    assert strict == ["no_keywords", "no_keywords", "valid"]

@@ -116,7 +116,10 @@ def _any_contains(text: Column, words: list[str]) -> Column:
     return cond
 
 
-def classify_text(query_text: Column) -> Column:
+def classify_text(query_text: Column, word_match: bool = False) -> Column:
+    """Verdict of a request text. Keywords match as plain substrings, so short
+    ones ("in", "at") accept almost any text; `word_match=True` requires
+    whole words instead."""
     q = F.lower(F.coalesce(query_text, F.lit("")))
     padded = F.concat(F.lit(" "), q, F.lit(" "))
     food_context = _any_contains(q, FOOD_CONTEXT_WORDS)
@@ -130,13 +133,13 @@ def classify_text(query_text: Column) -> Column:
         F.when(F.length(F.trim(q)) < 2, "too_short")
         .when(F.length(q) > 500, "too_long")
         .when(out_of_area, "out_of_area")
-        .when(~_any_contains(q, FOOD_KEYWORDS), "no_keywords")
+        .when(~(q.rlike(word_regex(FOOD_KEYWORDS)) if word_match else _any_contains(q, FOOD_KEYWORDS)), "no_keywords")
         .otherwise("valid")
     )
 
 
-def classify_requests(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", classify_text(F.col("query_text")).alias("verdict"))
+def classify_requests(requests: DataFrame, word_match: bool = False) -> DataFrame:
+    return requests.select("request_id", classify_text(F.col("query_text"), word_match).alias("verdict"))
 
 
 def _has_word(q: Column, *words: str) -> Column:
