@@ -93,3 +93,17 @@ def test_rounding_is_decimal_like(spark):
     rows = [(0.35 * 78.5 + 0.15 * 24.0 + 0.35 * 42.0 + 0.15 * 70.0,), (2.5,), (-2.5,), (1.005,)]
     assert _one(spark, round_half_away(F.col("x"), 2), rows, "x double")[1:3] == [2.5, -2.5]
     assert _one(spark, round_half_away(F.col("x"), 0), rows, "x double")[1:3] == [3.0, -3.0]
+
+
+def test_dashboard_sentinel_option(spark, sf_small):
+    from venuescope.plans.layers import Layers
+    from venuescope.plans.marts import safety_dashboard
+
+    layers = Layers.shared(spark, sf_small)
+    plain = {r.restaurant_id: r for r in safety_dashboard(layers.dimension, layers.aggregates).collect()}
+    strict = {r.restaurant_id: r for r in safety_dashboard(layers.dimension, layers.aggregates, sentinels_as_null=True).collect()}
+    no_recent = {r.restaurant_id for r in layers.aggregates.filter("recent_pass_rate = -1 AND pass_rate > 20").collect()}
+    assert no_recent
+    assert all(plain[v].performance_trend == "DECLINING" for v in no_recent)
+    assert all(strict[v].performance_trend == "STABLE" for v in no_recent)
+    assert sum(r.requires_attention for r in strict.values()) <= sum(r.requires_attention for r in plain.values())

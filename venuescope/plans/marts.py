@@ -180,12 +180,18 @@ GOLD_COLUMNS = [
 ]
 
 
-def safety_dashboard(dimension: DataFrame, aggregates: DataFrame) -> DataFrame:
-    """Per venue: inspection status band, attention flag and trend, attention first."""
+def safety_dashboard(dimension: DataFrame, aggregates: DataFrame, sentinels_as_null: bool = False) -> DataFrame:
+    """Per venue: inspection status band, attention flag and trend, attention first.
+
+    The rollup writes -1 for a rate without data, so by default a venue with no
+    recent inspection counts as below 50 and as declining; `sentinels_as_null`
+    reads -1 as missing instead."""
     a = aggregates.select("restaurant_id", "critical_violation_count", "recent_pass_rate", F.col("pass_rate").alias("_pass"))
     j = dimension.join(a, "restaurant_id", "left")
     d = F.col("days_since_last_inspection")
     recent, passr = F.col("recent_pass_rate"), F.col("_pass")
+    if sentinels_as_null:
+        recent, passr = F.when(recent >= 0, recent), F.when(passr >= 0, passr)
     attention = F.coalesce(
         (F.col("health_risk_level") == "HIGH_RISK") | (F.col("critical_violation_count") > 3) | (recent < 50),
         F.lit(False),
