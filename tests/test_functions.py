@@ -107,3 +107,19 @@ def test_dashboard_sentinel_option(spark, sf_small):
     assert all(plain[v].performance_trend == "DECLINING" for v in no_recent)
     assert all(strict[v].performance_trend == "STABLE" for v in no_recent)
     assert sum(r.requires_attention for r in strict.values()) <= sum(r.requires_attention for r in plain.values())
+
+
+def test_placeholder_streets_can_be_excluded_from_matching(spark, sf_small):
+    from venuescope.plans.layers import Layers
+    from venuescope.plans.resolution import match_health_inspections
+
+    layers = Layers.shared(spark, sf_small)
+    plain = match_health_inspections(layers.venues, layers.inspections, layers.as_of)
+    strict = match_health_inspections(layers.venues, layers.inspections, layers.as_of, skip_placeholders=True)
+    key = ["restaurant_id", "inspection_id"]
+    p = {tuple(r) for r in plain.select(*key).collect()}
+    s = {tuple(r) for r in strict.select(*key).collect()}
+    assert s <= p and len(s) < len(p)
+    v = layers.venues.select("restaurant_id", F.col("street_address").alias("vs"))
+    j = strict.join(v, "restaurant_id").filter((F.col("match_confidence") == 90) & (F.col("vs") == "NO_ADDRESS"))
+    assert j.count() == 0

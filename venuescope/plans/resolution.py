@@ -64,19 +64,32 @@ def _venue_word_substrings(v: DataFrame, min_len: int) -> DataFrame:
     return subs.distinct()
 
 
-def match_confidence_city1(rn, bn, w, v_street, b_street, v_postal, b_postal):
+PLACEHOLDER_STREET = "NO_ADDRESS"
+
+
+def match_confidence_city1(rn, bn, w, v_street, b_street, v_postal, b_postal, skip_placeholders: bool = False):
+    same_street = (v_street == b_street) & (v_postal == b_postal)
+    if skip_placeholders:
+        same_street = same_street & (v_street != PLACEHOLDER_STREET)
     return (
         F.when(rn == bn, 100)
         .when(rn.contains(w) & (F.length(w) > 4), 85)
-        .when((v_street == b_street) & (v_postal == b_postal), 90)
+        .when(same_street, 90)
         .when(F.substring(rn, 1, 5) == F.substring(bn, 1, 5), 70)
         .otherwise(50)
         .cast("int")
     )
 
 
-def match_health_inspections(venues: DataFrame, inspections: DataFrame, as_of: dt.date) -> DataFrame:
-    """Staged venues x staged first-city inspection rows with confidence >= 70."""
+def match_health_inspections(
+    venues: DataFrame, inspections: DataFrame, as_of: dt.date, skip_placeholders: bool = False
+) -> DataFrame:
+    """Staged venues x staged first-city inspection rows with confidence >= 70.
+
+    By default placeholders match like any text ('NO_ADDRESS' equals
+    'NO_ADDRESS', an empty first word is contained in every name), which links
+    unrelated venues of a postal code at confidence 90. `skip_placeholders`
+    stops placeholder streets and empty first words from counting as evidence."""
     rows = inspections.filter(F.col("inspection_date") >= F.add_months(F.lit(as_of), -36))
     biz = rows.select(*_BKEY).distinct().withColumn("w", first_word(F.col("business_name")))
     v = venues.select("restaurant_id", "restaurant_name", "street_address", "city", "postal_code")
@@ -85,6 +98,8 @@ def match_health_inspections(venues: DataFrame, inspections: DataFrame, as_of: d
     by_street = v.join(
         biz, (v.city == biz.city) & (v.postal_code == biz.postal_code) & (v.street_address == biz.street_address)
     )
+    if skip_placeholders:
+        by_street = by_street.filter(v.street_address != PLACEHOLDER_STREET)
     subs = _venue_word_substrings(v, 5)
     long_w = biz.filter(F.length("w") > 4)
     by_word = subs.join(
@@ -95,6 +110,8 @@ def match_health_inspections(venues: DataFrame, inspections: DataFrame, as_of: d
     by_prefix = vp.join(
         bp, (vp.city == bp.city) & (vp.postal_code == bp.postal_code) & (vp.p5 == bp.p5)
     ).filter(vp.restaurant_name.contains(bp.w))
+    if skip_placeholders:
+        by_prefix = by_prefix.filter(bp.w != "")
 
     def _pairs(j: DataFrame, vv: DataFrame, bb: DataFrame) -> DataFrame:
         return j.select(vv.restaurant_id, *[bb[c] for c in _BKEY])
@@ -119,6 +136,7 @@ def match_health_inspections(venues: DataFrame, inspections: DataFrame, as_of: d
             F.col("street_address"),
             F.col("v_postal"),
             F.col("postal_code"),
+            skip_placeholders,
         ),
     ).filter(F.col("match_confidence") >= 70)
     matched = scored.select("restaurant_id", "restaurant_name", "match_confidence", *_BKEY).join(rows, _BKEY)
