@@ -3,9 +3,9 @@
 1. Each text becomes its set of distinct word shingles. The `sketch_size`
    smallest hashes of one hash function are its sketch. Texts with equal sets
    form one class, so exact copies are settled before any comparison.
-2. Every retained value has an inverted list of the classes that retain it.
-   A list is compared through one anchor, the member whose values are shared
-   most widely, so a list of n members gives n - 1 pairs instead of n * n.
+2. Every retained value has inverted lists, by size, of the classes that
+   retain it. A list is compared through one anchor, its most typical member, so a list of
+   n members gives n - 1 pairs instead of n * n.
 3. The bottom-k sketch of the union of two sets estimates their similarity.
    Pairs far below the threshold are dropped there.
 4. The rest is compared on full sets, as differences from the anchor: the
@@ -16,12 +16,14 @@
    exactly if they share at least (w1 + w2 - 0.2 c) / 1.8 differences, and a
    text that is not linked to the anchor has w > 0.2 c. So a second inverted
    index over the first differences of each text, added ones first, finds all
-   these links. Groups of near copies are never expanded into all pairs.
+   these links. Only texts that are not yet connected to their anchor's group
+   are looked up in it, so groups of near copies aren't expanded into all pairs.
 6. Connected components over the links give each document its group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +37,7 @@ from venuescope.llm.workspace import Workspace
 from venuescope.operators.graph import connected_components
 
 #: Share of the sketch from which two texts count as related to their anchor.
-RELATED = 0.15
+RELATED = 0.25
 
 
 def _set_keys(first: np.ndarray, keys: np.ndarray) -> pa.Array:
@@ -139,13 +141,13 @@ def _groups(ws: Workspace, docs: DataFrame, width: int, percent: int, size: int)
         "set_key", F.col("top.first_id").alias("component_id"), (F.col("set_key") == F.col("top.set_key")).alias("keeper")
     )
     groups = ws.table(groups, "groups")
-    ws.drop("classes", "lists", "pairs", "sets", "compared", "links")
+    ws.drop("classes", "lists", "pairs", "sets", "compared", "first_links", "links")
     return rows, groups
 
 
 def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least: float, size: int) -> DataFrame:
     """(src, dst) between set_keys: enough exact links to connect every group."""
-    pairs = ws.table(_anchored_pairs(ws, classes, size), "pairs")
+    pairs = ws.table(_anchored_pairs(ws, classes, least, size), "pairs")
     needed = pairs.select("set_key").union(pairs.select(F.col("anchor").alias("set_key"))).distinct()
     texts = classes.select("set_key", F.col("first_id").alias("doc_id")).join(needed, "set_key")
     sets = docs.join(texts.hint("shuffle_hash"), "doc_id").select("set_key", "text")
@@ -168,17 +170,64 @@ def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least
     )
     compared = ws.table(compared, "compared")
     direct = compared.filter("linked").select(F.col("set_key").alias("src"), F.col("anchor").alias("dst"))
-    return ws.table(direct.union(_links_beside_anchor(compared, least)), "links")
+    # Jaccard distance is a metric: what is linked to a text that is linked to
+    # the anchor has at least this similarity to the anchor
+    near = compared.filter(F.col("c") - F.col("a") >= (2 * least - 1) * (F.col("c") + F.col("e")) - 1e-6)
+    first = ws.table(direct.union(_links_through_nearest(near, least)), "first_links")
+    ends = first.select(F.col("src").alias("id")).union(first.select(F.col("dst").alias("id"))).distinct()
+    groups = connected_components(ends, first)
+    apart = (
+        near.filter("not linked").select("anchor", "set_key")
+        .join(groups.select(F.col("id").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
+        .join(groups.select(F.col("id").alias("anchor"), F.col("component").alias("main")), "anchor", "left")
+        .filter("own is null or main is null or own != main").select("anchor", "set_key")
+    )
+    return ws.table(first.union(_links_beside_anchor(near, apart, least)), "links")
+
+
+def _similar(a: str, b: str, least: float) -> Column:
+    """Whether two texts of one anchor are linked, from their differences:
+    |intersection| = c - a1 - a2 + common, |union| = c + e1 + e2 - common."""
+    common = F.size(F.array_intersect(f"{a}.differences", f"{b}.differences"))
+    inter = F.col(f"{a}.c") - F.col(f"{a}.a") - F.col(f"{b}.a") + common
+    return inter >= least * (F.col(f"{a}.c") + F.col(f"{a}.e") + F.col(f"{b}.e") - common) - 1e-9
 
 
-def _anchored_pairs(ws: Workspace, classes: DataFrame, size: int) -> DataFrame:
+def _links_through_nearest(near: DataFrame, least: float) -> DataFrame:
+    """Links of texts that are not linked to their anchor with the text nearest
+    to the anchor that shares a difference with them: one candidate for each
+    difference, which connects most of them."""
+    items = near.select("anchor", "set_key", "linked", "w", F.explode("differences").alias("item"))
+    nearest = items.groupBy("anchor", "item").agg(F.min(F.struct("w", "set_key")).alias("top"))
+    pairs = items.filter("not linked").join(nearest, ["anchor", "item"]).select("anchor", "set_key", F.col("top.set_key").alias("other"))
+    pairs = pairs.filter("set_key != other").distinct()
+    text = F.struct("c", "a", "e", "differences")
+    one, two = near.select("anchor", "set_key", text.alias("one")), near.select("anchor", F.col("set_key").alias("other"), text.alias("two"))
+    found = pairs.join(one, ["anchor", "set_key"]).join(two, ["anchor", "other"]).filter(_similar("one", "two", least))
+    return found.select(F.col("set_key").alias("src"), F.col("other").alias("dst"))
+
+
+def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int) -> DataFrame:
     """(set_key, anchor): each class with the anchors of its lists, if the
     sketches say that they are related."""
-    values = classes.select("set_key", F.explode("sketch").alias("value"))
+    # Linked sets differ in size by at most 1 / least. Lists by value and size
+    # class keep short texts, which may consist of one common passage, apart
+    # from long ones; each text is in two classes, so linked ones share one.
+    step = F.floor(F.log("n") / math.log(1 / least) + 1e-9)
+    values = classes.select("set_key", F.explode("sketch").alias("value"), step.alias("step")).select(
+        "set_key", F.explode(F.array(F.xxhash64("value", "step"), F.xxhash64("value", F.col("step") + 1))).alias("value")
+    )
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     lists = ws.table(values.join(shared, "value"), "lists")
-    spread = lists.groupBy("set_key").agg(F.round(F.sum(F.log2("members")), 3).alias("spread"))
-    anchors = lists.join(spread, "set_key").groupBy("value").agg(F.max(F.struct("spread", "set_key")).alias("top"))
+    # The original of many near copies retains the values that most of them
+    # retain, so its lists are about equally long. An edit brings in shorter or,
+    # with common words, longer ones.
+    lengths = lists.groupBy("set_key").agg(F.array_sort(F.collect_list("members")).alias("lengths"))
+    middle = F.element_at("lengths", (F.size("lengths") / 2 + 1).cast("int"))
+    usual = lengths.withColumn("middle", middle).select(
+        "set_key", F.size(F.filter("lengths", lambda n: n.between(F.col("middle") * 0.6, F.col("middle") * 1.6))).alias("usual"), "middle"
+    )
+    anchors = lists.join(usual, "set_key").groupBy("value").agg(F.max(F.struct("usual", "middle", "set_key")).alias("top"))
     pairs = (
         lists.join(anchors.select("value", F.col("top.set_key").alias("anchor")), "value")
         .filter("set_key != anchor")
@@ -193,24 +242,23 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, size: int) -> DataFrame:
     )
 
 
-def _links_beside_anchor(compared: DataFrame, least: float) -> DataFrame:
-    """Links between two texts of one anchor of which one isn't linked to it."""
+def _links_beside_anchor(near: DataFrame, apart: DataFrame, least: float) -> DataFrame:
+    """All links of the texts (anchor, set_key) of `apart` with texts of the same anchor."""
     rest, both = 1 - least, 1 + least
-    total = F.size("differences")
-    needed = F.ceil(F.col("w") / both - 1e-6)
-    index = compared.select("anchor", "set_key", F.explode(F.slice("differences", F.lit(1), total - F.greatest(needed, F.lit(1)) + 1)).alias("item"))
-    needed = F.ceil((F.col("w") - rest * F.col("c") + least) / both - 1e-6)
-    probe = compared.filter(~F.col("linked")).select(
-        "anchor", F.col("set_key").alias("src"),
-        F.explode(F.slice("differences", F.lit(1), F.greatest(total - F.greatest(needed, F.lit(1)) + 1, F.lit(0)).cast("int"))).alias("item"),
-    )
-    candidates = probe.join(index, ["anchor", "item"]).filter("src != set_key").select("anchor", "src", "set_key").distinct()
-    side = compared.select("anchor", "set_key", "c", "a", "e", "differences")
-    left = side.select("anchor", F.col("set_key").alias("src"), *[F.col(x).alias(f"{x}1") for x in ("a", "e", "differences")])
-    common = F.size(F.array_intersect("differences1", "differences"))
-    # |intersection| = c - a1 - a2 + common, |union| = c + e1 + e2 - common
-    inter, union = F.col("c") - F.col("a1") - F.col("a") + common, F.col("c") + F.col("e1") + F.col("e") - common
-    return (
-        candidates.join(left, ["anchor", "src"]).join(side, ["anchor", "set_key"])
-        .filter(inter >= least * union - 1e-9).select("src", F.col("set_key").alias("dst"))
-    )
+    beyond = F.col("w") - rest * F.col("c")  # above 0 for a text that is not linked to the anchor
+
+    def prefix(texts: DataFrame, least_shared: Column, name: str) -> DataFrame:
+        length = F.size("differences") - F.greatest(F.ceil(least_shared / both - 1e-6), F.lit(1)) + 1
+        first = F.slice("differences", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
+        text = F.struct("set_key", "c", "a", "e", "w", "differences", beyond.alias("beyond"))
+        return texts.select(F.col("anchor").alias(f"{name}_anchor"), text.alias(name), F.posexplode(first).alias(f"{name}_at", f"{name}_item"))
+
+    probe = prefix(near.join(apart, ["anchor", "set_key"]), beyond + least, "one")
+    index = prefix(near, F.col("w") + 0.01, "two")
+    # from the first shared difference on, enough must be left in both texts
+    left = F.least(F.size("one.differences") - F.col("one_at"), F.size("two.differences") - F.col("two_at"))
+    enough = left * both >= F.col("one.beyond") + F.col("two.w") - 1e-6
+    same_item = (F.col("one_anchor") == F.col("two_anchor")) & (F.col("one_item") == F.col("two_item"))
+    # the whole test is part of the join, which so gives links and no candidates
+    links = probe.join(index, same_item & (F.col("one.set_key") != F.col("two.set_key")) & enough & _similar("one", "two", least))
+    return links.select(F.col("one.set_key").alias("src"), F.col("two.set_key").alias("dst")).distinct()
