@@ -38,6 +38,8 @@ from venuescope.operators.graph import connected_components
 
 #: Share of the sketch from which two texts count as related to their anchor.
 RELATED = 0.25
+#: Retained values of each text that have inverted lists; the others only serve the estimate.
+LISTED = 16
 
 
 def _set_keys(first: np.ndarray, keys: np.ndarray) -> pa.Array:
@@ -214,29 +216,32 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
     # class keep short texts, which may consist of one common passage, apart
     # from long ones; each text is in two classes, so linked ones share one.
     step = F.floor(F.log("n") / math.log(1 / least) + 1e-9)
-    values = classes.select("set_key", F.explode("sketch").alias("value"), step.alias("step")).select(
-        "set_key", F.explode(F.array(F.xxhash64("value", "step"), F.xxhash64("value", F.col("step") + 1))).alias("value")
+    # 64 bits of the set's key name it here; the sketches, joined by them, and the full sets settle the rest
+    named = classes.withColumn("id", F.xxhash64("set_key"))
+    values = named.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"), step.alias("step")).select(
+        "id", F.explode(F.array(F.xxhash64("value", "step"), F.xxhash64("value", F.col("step") + 1))).alias("value")
     )
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     lists = ws.table(values.join(shared, "value"), "lists")
     # The original of many near copies retains the values that most of them
     # retain, so its lists are about equally long. An edit brings in shorter or,
     # with common words, longer ones.
-    lengths = lists.groupBy("set_key").agg(F.array_sort(F.collect_list("members")).alias("lengths"))
+    lengths = lists.groupBy("id").agg(F.array_sort(F.collect_list("members")).alias("lengths"))
     middle = F.element_at("lengths", (F.size("lengths") / 2 + 1).cast("int"))
     usual = lengths.withColumn("middle", middle).select(
-        "set_key", F.size(F.filter("lengths", lambda n: n.between(F.col("middle") * 0.6, F.col("middle") * 1.6))).alias("usual"), "middle"
+        "id", F.size(F.filter("lengths", lambda n: n.between(F.col("middle") * 0.6, F.col("middle") * 1.6))).alias("usual"), "middle"
     )
-    anchors = lists.join(usual, "set_key").groupBy("value").agg(F.max(F.struct("usual", "middle", "set_key")).alias("top"))
+    anchors = lists.join(usual, "id").groupBy("value").agg(F.max(F.struct("usual", "middle", "id")).alias("top"))
     pairs = (
-        lists.join(anchors.select("value", F.col("top.set_key").alias("anchor")), "value")
-        .filter("set_key != anchor")
-        .groupBy("set_key", "anchor").agg(F.count(F.lit(1)).alias("shared"))
+        lists.join(anchors.select("value", F.col("top.id").alias("anchor_id")), "value")
+        .filter("id != anchor_id")
+        .groupBy("id", "anchor_id").agg(F.count(F.lit(1)).alias("shared"))
     )
-    sketches = classes.select("set_key", "sketch")
+    sketches = named.select("id", "set_key", "sketch")
+    anchor_sketches = sketches.select(F.col("id").alias("anchor_id"), F.col("set_key").alias("anchor"), F.col("sketch").alias("anchor_sketch"))
     return (
-        pairs.join(sketches, "set_key").filter(F.col("shared") * 8 >= F.size("sketch"))
-        .join(sketches.select(F.col("set_key").alias("anchor"), F.col("sketch").alias("anchor_sketch")), "anchor")
+        pairs.join(sketches, "id").filter(F.col("shared") * 8 >= F.least(F.size("sketch"), F.lit(LISTED)))
+        .join(anchor_sketches, "anchor_id")
         .filter(_estimate(F.col("sketch"), F.col("anchor_sketch"), size) >= RELATED)
         .select("set_key", "anchor")
     )
