@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuescope.llm import words as W
+from venuescope.llm.prefilter import bitmap, may_match
 from venuescope.llm.workspace import Workspace
 from venuescope.operators.graph import connected_components
 
@@ -113,37 +114,41 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, ske
     group of near_duplicates(): the one with the smallest doc_id. Of rows that
     repeat both doc_id and text one stays. Texts without words all stay."""
     ws = Workspace(docs.sparkSession, "near-dedup")
-    _, groups = _groups(ws, docs, width, percent, sketch_size)
+    rows, groups = _groups(ws, docs, width, percent, sketch_size)
+    shared = rows.join(groups.filter("rows > 1").select("set_key"), "set_key").select(F.col("doc_id").alias("id"))
+    bits = ws.table(bitmap(shared), "bits")  # documents outside all groups don't move
+    alone, grouped = may_match(docs, bits, "doc_id", matching=False), may_match(docs, bits, "doc_id")
     keepers = groups.filter("keeper").select(F.col("set_key").alias("_key"), F.col("component_id").alias("_id"))
-    tagged = W.add_column(docs, "_set", T.BinaryType(), lambda: lambda column: _set_keys(*W.shingle_sets(W.Texts(column).words(), width)))
+    tagged = W.add_column(grouped, "_set", T.BinaryType(), lambda: lambda column: _set_keys(*W.shingle_sets(W.Texts(column).words(), width)))
     # both keys: the copies of one text spread over all tasks
-    found = tagged.join(keepers, (F.col("_set") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    alone = found.filter("_set is null").select(*docs.columns)
-    return alone.unionByName(found.filter("_key is not null").dropDuplicates(["_set", "doc_id"]).select(*docs.columns))
+    kept = tagged.join(keepers, (F.col("_set") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_set", "doc_id"])
+    blank = tagged.filter("_set is null")
+    return alone.unionByName(blank.select(*docs.columns)).unionByName(kept.select(*docs.columns))
 
 
 def _groups(ws: Workspace, docs: DataFrame, width: int, percent: int, size: int) -> tuple[DataFrame, DataFrame]:
-    """The sketch of each row, and (set_key, component_id, keeper) of each
-    distinct set: keeper marks the one set of a group that stands for it."""
+    """The sketch of each row, and (set_key, component_id, keeper, rows) of each
+    distinct set: keeper marks the one set of a group that stands for it, and
+    rows is the size of the group."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketched = docs.mapInArrow(_sketches(width, size), "doc_id long, n_shingles long, set_key binary, sketch array<long>")
     rows = ws.table(sketched, "rows")
     classes = rows.filter("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")
     )
     classes = ws.table(classes, "classes")
     links = _links(ws, docs, classes, width, percent / 100, size)
     found = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
     linked = connected_components(found, links).select(F.col("id").alias("set_key"), "component")
-    groups = classes.select("set_key", "first_id").join(linked, "set_key", "left").withColumn(
+    groups = classes.select("set_key", "first_id", "copies").join(linked, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key")
     )
     top = F.min(F.struct(F.col("first_id").isNull().alias("missing"), "first_id", "set_key")).alias("top")
-    groups = groups.join(groups.groupBy("component").agg(top), "component").select(
-        "set_key", F.col("top.first_id").alias("component_id"), (F.col("set_key") == F.col("top.set_key")).alias("keeper")
+    groups = groups.join(groups.groupBy("component").agg(top, F.sum("copies").alias("rows")), "component").select(
+        "set_key", F.col("top.first_id").alias("component_id"), (F.col("set_key") == F.col("top.set_key")).alias("keeper"), "rows"
     )
     groups = ws.table(groups, "groups")
-    ws.drop("classes", "lists", "pairs", "sets", "compared", "first_links", "links")
+    ws.drop("classes", "lists", "pairs", "needed", "sets", "compared", "first_links", "links")
     return rows, groups
 
 
@@ -152,7 +157,9 @@ def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least
     pairs = ws.table(_anchored_pairs(ws, classes, least, size), "pairs")
     needed = pairs.select("set_key").union(pairs.select(F.col("anchor").alias("set_key"))).distinct()
     texts = classes.select("set_key", F.col("first_id").alias("doc_id")).join(needed, "set_key")
-    sets = docs.join(texts.hint("shuffle_hash"), "doc_id").select("set_key", "text")
+    texts = ws.table(texts, "needed")
+    found = may_match(docs, bitmap(texts.select("doc_id")), "doc_id")
+    sets = found.join(texts, "doc_id").select("set_key", "text")
     sets = sets.mapInArrow(_full_sets(width), "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
     sets = ws.table(sets, "sets")
     own, other = F.col("shingles"), F.col("anchor_shingles")
