@@ -11,13 +11,11 @@
 4. The rest is compared on full sets, as differences from the anchor: the
    shingles that a text has beyond it and those that it lacks.
 5. Members of a list may be similar to each other although one of them is not
-   similar to the anchor. Let a text lack a and add e of the anchor's c
-   shingles, and w = a + 0.8 e at a threshold of 0.8. Two texts are linked
-   exactly if they share at least (w1 + w2 - 0.2 c) / 1.8 differences, and a
-   text that is not linked to the anchor has w > 0.2 c. So a second inverted
-   index over the first differences of each text, added ones first, finds all
-   these links. Only texts that are not yet connected to their anchor's group
-   are looked up in it, so groups of near copies aren't expanded into all pairs.
+   similar to the anchor. Both are then near it, since Jaccard distance is a
+   metric, and their differences from it tell their own similarity. Each such
+   text is first tried with the texts closest to the anchor that share a
+   difference with it, which connects most. Only those that are still apart from
+   their anchor's group are compared with all texts near the anchor.
 6. Connected components over the links give each document its group.
 """
 
@@ -255,22 +253,13 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
 
 
 def _links_beside_anchor(near: DataFrame, apart: DataFrame, least: float) -> DataFrame:
-    """All links of the texts (anchor, set_key) of `apart` with texts of the same anchor."""
-    rest, both = 1 - least, 1 + least
-    beyond = F.col("w") - rest * F.col("c")  # above 0 for a text that is not linked to the anchor
-
-    def prefix(texts: DataFrame, least_shared: Column, name: str) -> DataFrame:
-        length = F.size("differences") - F.greatest(F.ceil(least_shared / both - 1e-6), F.lit(1)) + 1
-        first = F.slice("differences", F.lit(1), F.greatest(length, F.lit(0)).cast("int"))
-        text = F.struct("set_key", "c", "a", "e", "w", "differences", beyond.alias("beyond"))
-        return texts.select(F.col("anchor").alias(f"{name}_anchor"), text.alias(name), F.posexplode(first).alias(f"{name}_at", f"{name}_item"))
-
-    probe = prefix(near.join(apart, ["anchor", "set_key"]), beyond + least, "one")
-    index = prefix(near, F.col("w") + 0.01, "two")
-    # from the first shared difference on, enough must be left in both texts
-    left = F.least(F.size("one.differences") - F.col("one_at"), F.size("two.differences") - F.col("two_at"))
-    enough = left * both >= F.col("one.beyond") + F.col("two.w") - 1e-6
-    same_item = (F.col("one_anchor") == F.col("two_anchor")) & (F.col("one_item") == F.col("two_item"))
-    # the whole test is part of the join, which so gives links and no candidates
-    links = probe.join(index, same_item & (F.col("one.set_key") != F.col("two.set_key")) & enough & _similar("one", "two", least))
-    return links.select(F.col("one.set_key").alias("src"), F.col("two.set_key").alias("dst")).distinct()
+    """All links of the texts (anchor, set_key) of `apart` with texts of the same
+    anchor. The test is part of the join, which so gives links and no candidates."""
+    text = F.struct("set_key", "c", "a", "e", "w", "differences")
+    one = near.join(apart, ["anchor", "set_key"]).select("anchor", text.alias("one"))
+    two = near.join(apart.select("anchor").distinct(), "anchor", "left_semi").select(F.col("anchor").alias("_anchor"), text.alias("two"))
+    # at most so many differences can be common; enough of them must be
+    most = F.least("one.a", "two.a") + F.least("one.e", "two.e")
+    enough = most * (1 + least) >= F.col("one.w") + F.col("two.w") - (1 - least) * F.col("one.c") - 1e-6
+    links = one.join(two, (F.col("anchor") == F.col("_anchor")) & (F.col("one.set_key") != F.col("two.set_key")) & enough & _similar("one", "two", least))
+    return links.select(F.col("one.set_key").alias("src"), F.col("two.set_key").alias("dst"))
