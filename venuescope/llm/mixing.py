@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_repeats: int = 3, block
     weights = weights.select(F.col("source").alias("_s"), "weight")
     totals = totals.join(weights, F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
     targets = ws.table(source_targets(totals, max_repeats), "targets")
-    parts = max(1, docs.count() // 20_000)
+    parts = max(1, docs.count() // 2_000)
     placed = ws.table(_placed(docs, seed, parts), "placed")
     blocks = F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))
     pieces = placed.filter("size > 0").withColumn("block", F.explode(blocks))
