@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from venuescope.session import checkpoint_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """vertices: (id); edges: (src, dst), undirected, ids comparable.
     Returns (id, component) with component = smallest id in the component."""
     checkpoint_dir(vertices.sparkSession)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("id").distinct().withColumn("comp", F.col("id")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # neighbour step: the smallest label offered by any neighbour
         offers = both.join(labels.withColumnRenamed("id", "src"), "src")
         best = offers.groupBy(F.col("dst").alias("id")).agg(F.min("comp").alias("offer"))
@@ -42,5 +42,4 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
         changed = nxt.filter(F.col("comp") != F.col("_was")).limit(1).count()
         labels = nxt.select("id", "comp")
         if not changed:
-            break
-    return labels.withColumnRenamed("comp", "component")
+            return labels.withColumnRenamed("comp", "component")
