@@ -19,7 +19,7 @@ def _skewed(spark):
 def test_rank_within_matches_row_number(spark):
     df = _skewed(spark)
     order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
-    got = rank_within(df, ["grp"], order, "r", num_partitions=7, small_rows=0)
+    got = rank_within(df, ["grp"], order, "r", num_partitions=7)
     exp = df.withColumn("e", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
     j = got.join(exp, "id")
     assert j.count() == df.count()
@@ -29,14 +29,14 @@ def test_rank_within_matches_row_number(spark):
 def test_global_rank_matches_row_number(spark):
     df = _skewed(spark)
     order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
-    got = rank_within(df, [], order, "r", num_partitions=5, small_rows=0)
+    got = rank_within(df, [], order, "r", num_partitions=5)
     exp = df.withColumn("e", F.row_number().over(Window.orderBy(*order)))
     assert got.join(exp, "id").filter(F.col("r") != F.col("e")).count() == 0
 
 
 def test_percent_rank_matches_window(spark):
     df = _skewed(spark)
-    got = percent_rank(df, "score", "id", "p", num_partitions=6, small_rows=0)
+    got = percent_rank(df, "score", "id", "p", num_partitions=6)
     exp = df.withColumn("e", F.percent_rank().over(Window.orderBy(F.col("score").asc_nulls_first())))
     j = got.join(exp, "id")
     assert j.filter(F.abs(F.col("p") - F.col("e")) > 1e-12).count() == 0
@@ -47,9 +47,7 @@ def test_percent_rank_of_one_row_is_zero(spark):
     assert percent_rank(df, "score", "id", "p").first().p == 0.0
 
 
-def test_small_inputs_take_the_window_path_with_the_same_result(spark):
-    df = _skewed(spark)
-    order = [F.col("score").desc_nulls_last(), F.col("id").asc()]
-    a = rank_within(df, ["grp"], order, "r", small_rows=0)
-    b = rank_within(df, ["grp"], order, "r", small_rows=10**9)
-    assert a.join(b.withColumnRenamed("r", "r2"), "id").filter(F.col("r") != F.col("r2")).count() == 0
+def test_ranks_of_an_empty_table_are_empty(spark):
+    df = _skewed(spark).filter("id is null")
+    assert rank_within(df, ["grp"], [F.col("id").asc()], "r").count() == 0
+    assert percent_rank(df, "score", "id", "p").count() == 0

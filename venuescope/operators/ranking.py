@@ -53,31 +53,9 @@ def global_positions(df: DataFrame, order: Sequence[Column], out: str = "_pos",
     return r.withColumn(out, F.col("_off") + local + 1).drop("_pid", "_mid", "_off")
 
 
-# Inputs up to this many rows are ranked with plain window functions (one task
-# per group, or one task in all, sorting at most this many rows); larger inputs
-# take the range-partitioned path.
-SMALL_INPUT_ROWS = 2_000_000
-
-
-def _is_small(df: DataFrame, small_rows: int | None) -> bool:
-    limit = SMALL_INPUT_ROWS if small_rows is None else small_rows
-    return limit > 0 and df.limit(limit + 1).count() <= limit
-
-
-def rank_within(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    out: str,
-    num_partitions: int | None = None,
-    small_rows: int | None = None,
-) -> DataFrame:
-    """row_number() OVER (PARTITION BY keys ORDER BY order). Small inputs use
-    the window function; large ones a range-partitioned sort, so that no group
-    is confined to one task."""
-    if _is_small(df, small_rows):
-        w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order) if keys else Window.orderBy(*order)
-        return df.withColumn(out, F.row_number().over(w).cast("int"))
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], out: str, num_partitions: int | None = None) -> DataFrame:
+    """row_number() OVER (PARTITION BY keys ORDER BY order), by a
+    range-partitioned sort, so that no group is confined to one task."""
     key_order = [F.col(k).asc_nulls_first() for k in keys]
     pos = global_positions(df, key_order + list(order), "_pos", num_partitions).drop("_n")
     if not keys:
@@ -92,14 +70,9 @@ def rank_within(
     return j.withColumn(out, (F.col("_pos") - F.col("_first") + 1).cast("int")).drop("_pos", "_first")
 
 
-def percent_rank(
-    df: DataFrame, score: str, tiebreak: str, out: str, num_partitions: int | None = None, small_rows: int | None = None
-) -> DataFrame:
+def percent_rank(df: DataFrame, score: str, tiebreak: str, out: str, num_partitions: int | None = None) -> DataFrame:
     """(rank - 1) / (n - 1) with rank = 1 + number of rows with a strictly lower
     score (ascending, NULLs first as in SQL); 0 when n = 1."""
-    if _is_small(df, small_rows):
-        w = Window.orderBy(F.col(score).asc_nulls_first())
-        return df.withColumn(out, F.percent_rank().over(w).cast("double"))
     order = [F.col(score).asc_nulls_first(), F.col(tiebreak).asc_nulls_first()]
     pos = global_positions(df, order, "_pos", num_partitions)
     firsts = pos.groupBy(score).agg(F.min("_pos").alias("_first")).withColumnRenamed(score, "_k")
