@@ -454,33 +454,35 @@ def batch_recommend(spark: SparkSession, base_dir: str) -> DataFrame:
 def ingest_search_pages(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Flatten the raw pages and append new ids to the bronze venue table at
     `target` (fresh under the checkpoint folder by default); returns the table."""
+    from venuescope.operators.incremental import read_target
     from venuescope.plans import loads
     from venuescope.session import scratch_path
 
-    path = target or scratch_path(spark, "bronze_venues")
-    loads.ingest_search_pages(Layers.shared(spark, base_dir).raw.search_pages, path)
-    return spark.read.parquet(path)
+    path, pages = target or scratch_path(spark, "bronze_venues"), Layers.shared(spark, base_dir).raw.search_pages
+    loads.ingest_search_pages(pages, path)
+    return read_target(spark, path, loads.first_sightings(pages).schema)
 
 
 def load_new_restaurants(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Incremental snapshot load in day batches (folded 32 days per write,
-    which gives the same target as day-by-day writes); returns the target."""
+    """Incremental snapshot load, one batch per calendar day; returns the target."""
+    from venuescope.operators.incremental import read_target
     from venuescope.plans import loads
     from venuescope.session import scratch_path
 
-    path = target or scratch_path(spark, "venue_snapshots")
-    loads.load_new_restaurants(Layers.shared(spark, base_dir).raw.restaurants, path, batches_per_write=32)
-    return spark.read.parquet(path)
+    path, rows = target or scratch_path(spark, "venue_snapshots"), Layers.shared(spark, base_dir).raw.restaurants
+    loads.load_new_restaurants(rows, path)
+    return read_target(spark, path, rows.select(*loads.RESTAURANT_LOAD_COLUMNS).schema)
 
 
 def load_place_details(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Checkpointed load in batches of 100 venues; returns the target table."""
+    """Checkpointed load in batches of 100 venues; returns the target's main columns."""
+    from venuescope.operators.incremental import read_target
     from venuescope.plans import loads
     from venuescope.session import scratch_path
 
-    path = target or scratch_path(spark, "place_details")
-    loads.load_place_details(Layers.shared(spark, base_dir).raw.place_details, path, columns=loads.PLACE_COLUMNS)
-    return spark.read.parquet(path)
+    path, rows = target or scratch_path(spark, "place_details"), Layers.shared(spark, base_dir).raw.place_details
+    loads.load_place_details(rows, path)
+    return read_target(spark, path, rows.schema).select(*loads.PLACE_COLUMNS)
 
 
 def export_stops_csv(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
