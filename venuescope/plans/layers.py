@@ -10,9 +10,10 @@ written as Parquet under the shared checkpoint folder and read back, like
 intermediate models materialised as tables. Every later job in the session
 reads the staged, matched and scored layers from files -- with column
 pruning, pushed filters and a short lineage -- instead of recomputing them,
-and a lost executor costs only the files it was writing. Use it only while
-the raw tables do not change; `release()` forgets the materialised layers
-and deletes the folders this instance wrote.
+and a lost executor costs only the files it was writing. When a raw file has
+changed, the next call starts afresh and releases the layers of the old state;
+results that were not read by then must be asked for again. `release()` forgets
+the materialised layers and deletes the folders this instance wrote.
 """
 
 from __future__ import annotations
@@ -37,21 +38,35 @@ MATERIALISED = {
 }
 
 
+def file_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes with the names, sizes and times of the files in a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files, seen = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True), set()
+    while files.hasNext():
+        file = files.next()
+        seen.add((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hash(frozenset(seen))
+
+
 class Layers:
     def __init__(self, spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF, materialise: bool = False):
         self.spark = spark
         self.base_dir = base_dir
         self.as_of = as_of
         self.materialise = materialise
+        self.state: int | None = None
         self.raw = RawTables(spark, base_dir)
         self._written: set[str] = set()
         self._paths: list[str] = []
 
     @classmethod
     def shared(cls, spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> "Layers":
-        key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), as_of)
+        key, state = (spark.sparkContext.applicationId, base_dir.rstrip("/"), as_of), file_state(spark, base_dir)
+        if key in _SHARED and _SHARED[key].state != state:
+            _SHARED[key].release()
         if key not in _SHARED:
             _SHARED[key] = cls(spark, base_dir, as_of, materialise=True)
+            _SHARED[key].state = state
         return _SHARED[key]
 
     def release(self) -> None:
