@@ -79,3 +79,22 @@ def test_word_match_gate_rejects_substring_hits(spark):
     strict = [r.verdict for r in requests.classify_requests(_reqs(spark, texts), word_match=True).orderBy("request_id").collect()]
     assert loose == ["valid", "valid", "valid"]
     assert strict == ["no_keywords", "no_keywords", "valid"]
+
+
+def test_request_json_is_one_object_and_keeps_given_nulls(spark):
+    from venuescope.plans.requests import parse_request_json
+
+    # made-up model answers
+    bodies = {
+        '{"cuisine":"Thai"}': (True, "Thai", "none"),
+        '{"cuisine":"Thai"} hope this helps': (False, None, "none"),
+        '{"cuisine":"Thai"}, {"cuisine":"Greek"}': (False, None, "none"),
+        '{"cuisine":"Thai"}] x': (False, None, "none"),
+        '{"cuisine":"Thai"}} x': (False, None, "none"),
+        '{"location":{"mode":null}}': (True, None, None),
+        '{"location":{"name":"Fenway"}}': (True, None, "none"),
+        "[1]": (False, None, "none"),
+    }
+    df = spark.createDataFrame(list(enumerate(bodies)), "request_id int, analyst_output string")
+    got = {r.request_id: (r.parsed_ok, r.cuisine, r.location.mode) for r in parse_request_json(df).collect()}
+    assert got == dict(enumerate(bodies.values()))

@@ -37,12 +37,24 @@ def _after_first(t: Column, marker: str) -> Column:
     return F.substr(t, F.instr(t, marker) + F.lit(len(marker)))
 
 
+def _is_one_object(body: Column) -> Column:
+    """Whether the text is a JSON object and nothing else. The JSON functions stop
+    reading at the end of a value. What follows the object must therefore close
+    an array around it and also an object around it, which only its end does."""
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"value":'), body, F.lit("}"))
+    ).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
+
+
 def parse_request_json(requests: DataFrame) -> DataFrame:
-    """One row per request with the parsed structured request and parsed_ok."""
+    """One row per request with the parsed structured request and parsed_ok. A
+    missing location mode is 'none'; one given as null stays null."""
     body = fenced_body(F.col("analyst_output"))
-    ok = body.isNotNull() & (body != "") & F.json_object_keys(body).isNotNull()
+    ok = _is_one_object(body)
+    has_mode = F.array_contains(F.json_object_keys(F.get_json_object(body, "$.location")), "mode")
     parsed = F.from_json(body, REQUEST_SCHEMA)
-    r = requests.select("request_id", ok.alias("parsed_ok"), parsed.alias("p"))
+    r = requests.select("request_id", ok.alias("parsed_ok"), parsed.alias("p"), (ok & F.coalesce(has_mode, F.lit(False))).alias("has_mode"))
     p = F.when(F.col("parsed_ok"), F.col("p"))
     return r.select(
         "request_id",
@@ -50,7 +62,7 @@ def parse_request_json(requests: DataFrame) -> DataFrame:
         p["cuisine"].alias("cuisine"),
         F.struct(
             p["location"]["name"].alias("name"),
-            F.coalesce(p["location"]["mode"], F.lit("none")).alias("mode"),
+            F.when(F.col("has_mode"), p["location"]["mode"]).otherwise("none").alias("mode"),
             p["location"]["radius_miles"].alias("radius_miles"),
         ).alias("location"),
         F.struct(
