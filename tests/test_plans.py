@@ -5,6 +5,7 @@ import pytest
 
 from venuescope import jobs
 from venuescope.plans import staging
+from venuescope.plans.layers import Layers
 from venuescope.plans.rollups import transit_access
 from venuescope.sources.tables import RawTables
 
@@ -13,9 +14,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", ["transit_access", "match_health_inspections", "match_sanitary_cases",
-                                  "stop_venue_density", "duplicate_venue_candidates", "assign_search_zone",
-                                  "radius_filter_nearby", "name_search", "locate_request_area", "recommend_funnel_counts"])
+@pytest.mark.parametrize("name", ["transit", "city1_matches", "city2_matches", "zone_assignment", "request_areas"])
+def test_no_pairwise_joins_in_layers(spark, sf_small, name):
+    plan = _plan(getattr(Layers(spark, sf_small), name))  # not materialised: the plan down to the raw tables
+    assert "Join" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["stop_venue_density", "duplicate_venue_candidates", "radius_filter_nearby", "name_search", "recommend_funnel_counts"])
 def test_no_pairwise_joins(spark, sf_small, name):
     plan = _plan(getattr(jobs, name)(spark, sf_small))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
