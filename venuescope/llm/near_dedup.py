@@ -3,9 +3,11 @@
 1. Each text becomes its set of distinct word shingles. The `sketch_size`
    smallest hashes of one hash function are its sketch. Texts with equal sets
    form one class, so exact copies are settled before any comparison.
-2. Every retained value has inverted lists, by size, of the classes that
-   retain it. A list is compared through one anchor, its most typical member, so a list of
-   n members gives n - 1 pairs instead of n * n.
+2. Every two retained values that follow each other in a sketch have inverted
+   lists, by size, of the classes that retain both. One value alone may be a
+   common phrase, and its list mostly unrelated texts. A list is compared
+   through one anchor, its most typical member, so a list of n members gives
+   n - 1 pairs instead of n * n.
 3. The bottom-k sketch of the union of two sets estimates their similarity.
    Pairs far below the threshold are dropped there.
 4. The rest is compared on full sets, as differences from the anchor: the
@@ -223,7 +225,11 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
     step = F.floor(F.log("n") / math.log(1 / least) + 1e-9)
     # 64 bits of the set's key name it here; the sketches, joined by them, and the full sets settle the rest
     named = classes.withColumn("id", F.xxhash64("set_key"))
-    values = named.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"), step.alias("step")).select(
+    listed = F.slice("sketch", 1, LISTED)
+    following = F.transform(listed, lambda value, i: F.xxhash64(value, F.get(listed, i + 1)))
+    # the last value has none after it and counts only where it is the whole set
+    following = F.slice(following, F.lit(1), F.greatest(F.size(listed) - 1, F.lit(1)))
+    values = named.select("id", F.explode(following).alias("value"), step.alias("step")).select(
         "id", F.explode(F.array(F.xxhash64("value", "step"), F.xxhash64("value", F.col("step") + 1))).alias("value")
     )
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
@@ -245,7 +251,7 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
     sketches = named.select("id", "set_key", "sketch")
     anchor_sketches = sketches.select(F.col("id").alias("anchor_id"), F.col("set_key").alias("anchor"), F.col("sketch").alias("anchor_sketch"))
     return (
-        pairs.join(sketches, "id").filter(F.col("shared") * 8 >= F.least(F.size("sketch"), F.lit(LISTED)))
+        pairs.join(sketches, "id")
         .join(anchor_sketches, "anchor_id")
         .filter(_estimate(F.col("sketch"), F.col("anchor_sketch"), size) >= RELATED)
         .select("set_key", "anchor")
