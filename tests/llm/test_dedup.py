@@ -56,6 +56,21 @@ def test_groups_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_copies_are_found_among_texts_of_common_phrases(spark):
+    """Word pairs occur in several unrelated texts, so none of them alone tells copies."""
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(60)]
+    texts = [rng.choices(vocabulary, k=90) for _ in range(300)]
+    for base in texts[:40]:
+        copy = list(base)
+        for k in rng.sample(range(90), 4):
+            copy[k] = rng.choice(vocabulary)
+        texts.append(copy)
+    rows = [(k, " ".join(t), None) for k, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(rows, 2)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(5, text, "x"), (5, text, "x"), (7, text, "y"), (None, text, "z"), (8, None, "n"), (9, "", "e"), (9, "", "e"), (3, "other words stand here alone", None)]

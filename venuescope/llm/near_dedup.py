@@ -99,6 +99,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, sketch_s
     judged each by its own text. Rows without a doc_id join the group of equal
     sets; if no row of that group has an id, component_id is null and they are
     kept. Other columns are ignored.
+
+    Every link is confirmed on full sets. Candidates come from sketches, so a
+    link can be missed where nearly all shingles are common to many texts.
     """
     ws = Workspace(docs.sparkSession, "near-dedup")
     rows, groups = _groups(ws, docs, width, percent, sketch_size)
