@@ -78,6 +78,19 @@ def test_license_phrases_and_notices(spark):
     assert (found[0].n_words, found[0].labels, found[0].first_word, found[0].score) == (0, "", None, 0.0)
 
 
+def test_wrapped_license_notices(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    apart = mit.replace("obtaining a copy\n", "obtaining a copy\n" + "other words\n" * 20)
+    texts = [mit, "def f():\n" + "\n".join(f"#  {line}" for line in bsd.split("\n")), apart, bsd.split("\n")[0], mit.replace("\n", "\r\n") + "\n\n" + bsd]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.license.labels for r in licenses.scan_licenses(docs).collect()}
+    assert found == {0: "mit", 1: "bsd", 2: "", 3: "", 4: "bsd,mit"}
+
+
 def test_toxicity_on_held_out_texts():
     # made-up insults and neutral words
     rng = random.Random(2)

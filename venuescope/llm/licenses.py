@@ -1,14 +1,16 @@
 """Licence scans: exact phrases, and notices by set containment.
 
-A notice is found in a block of text (a line) if the block holds enough of the
-notice's distinct words. Only few blocks can, and three filters find them:
+A notice is found in a block of text if the block holds enough of the notice's
+distinct words. Blocks are the lines, and, since notices are often wrapped, all
+stretches of words across line ends that are half as long again as the notice.
+Only few blocks can hold one, and three filters find them:
 
 * prefix: the notice's words are ordered from rare to frequent over the whole
   corpus. A block that misses all of the first |notice| - needed + 1 words
   can't hold `needed` of them, so only blocks with such a word are looked at;
 * length: a block needs at least `needed` words;
 * position: after the k-th word of the notice at most |notice| - k can follow,
-  so a block whose first match comes too late is dropped uncounted.
+  so a line whose first match comes too late is dropped uncounted.
 
 The notices are a short fixed list that goes to every task. Documents are
 scanned twice and never shuffled; the first scan counts the notices' words.
@@ -62,9 +64,10 @@ class Scanner:
         self.phrases = [(_keys(p), label) for p, label in phrases.items()]
         self.notices = []
         for notice, label in notices.items():
-            words = np.unique(_keys(notice))
+            keys = _keys(notice)
+            words = np.unique(keys)
             words = words[np.argsort(frequency[np.searchsorted(vocabulary, words)], kind="stable")]
-            self.notices.append((words, int(np.ceil(containment * len(words) - 1e-9)), label))
+            self.notices.append((words, int(np.ceil(containment * len(words) - 1e-9)), len(keys) + (len(keys) + 1) // 2, label))
 
     def __call__(self, column: pa.Array) -> list[dict]:
         texts = W.Texts(column)
@@ -102,9 +105,11 @@ class Scanner:
         breaks.sort()
         block = np.searchsorted(breaks, words.start, side="right")
         out = []
-        for notice, needed, label in self.notices:
+        for notice, needed, stretch, label in self.notices:
             prefix = notice[: len(notice) - needed + 1]
-            hits = np.unique(block[np.isin(words.key, prefix)]) if len(prefix) > 3 else np.unique(block[np.logical_or.reduce([words.key == w for w in prefix])])
+            at = np.flatnonzero(np.isin(words.key, prefix) if len(prefix) > 3 else np.logical_or.reduce([words.key == w for w in prefix]))
+            out += self._wrapped(words, block, at, notice, needed, stretch, label)
+            hits = np.unique(block[at])
             first, end = np.searchsorted(block, hits), np.searchsorted(block, hits, side="right")
             for a, b in zip(first.tolist(), end.tolist()):
                 if b - a < needed:
@@ -114,6 +119,25 @@ class Scanner:
                     out.append((int(words.row[a]), label, float(has.mean()), False))
         return out
 
+    def _wrapped(
+        self, words: W.Words, block: np.ndarray, at: np.ndarray, notice: np.ndarray, needed: int, stretch: int, label: str
+    ) -> list[tuple[int, str, float, bool]]:
+        """The notice in stretches across line ends that hold one of the words `at`."""
+        row = words.row[at]
+        first, end = np.maximum(at - stretch + 1, words.first[row]), np.minimum(at + stretch, words.first[row + 1])
+        long = (end - first >= needed) & (block[first] != block[end - 1])
+        out = []
+        for r, a, b in zip(row[long].tolist(), first[long].tolist(), end[long].tolist()):
+            same = words.key[a:b, None] == notice
+            if int(same.any(axis=0).sum()) < needed:
+                continue
+            seen = np.concatenate([np.zeros((1, len(notice)), np.int64), np.cumsum(same, axis=0)])
+            width = min(stretch, b - a)
+            most = int((seen[width:] > seen[:-width]).sum(axis=1).max())
+            if most >= needed:
+                out.append((r, label, most / len(notice), False))
+        return out
+
 
 RESULT = "struct<n_words:long,n_base:long,first_word:long,last_word:long,base_labels:string,labels:string,score:double>"
 
