@@ -94,3 +94,17 @@ def test_boilerplate_lines_stay_on_their_first_page(spark):
     assert texts[0] == rows[0][1]
     assert all(texts[k] == f"own text {k}\n" for k in range(1, 10))
     assert texts[10] == rows[10][1] and texts[20] is None and texts[21] == "" and texts[None] == "last"
+
+
+def test_long_passages_go_wherever_they_repeat(spark):
+    passage, sentence = " ".join(f"w{k}" for k in range(60)), "one sentence of eight words on many pages"
+    rows = []
+    for k in range(400):
+        text = f"own text {k}" + f"\n{passage}" * (k % 80 == 7) + f"\n{sentence}" * (k % 16 == 3) + "\nYes." * (k % 16 == 5)
+        rows.append((k, text, f"site{k // 40}"))
+    found = drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA), site="sketch").collect()
+    assert len(found) == 400
+    left = [line for r in found for line in r.text.split("\n")]
+    assert left.count(passage) == left.count(sentence) == 1
+    assert left.count("Yes.") == 25
+    assert next(r.text for r in found if r.doc_id == 7) == rows[7][1]
