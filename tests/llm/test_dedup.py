@@ -71,6 +71,23 @@ def test_copies_are_found_among_texts_of_common_phrases(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(rows, 2)
 
 
+def test_copies_are_found_among_texts_that_share_a_passage(spark):
+    """Most of each text is one passage, so most of its word pairs tell nothing."""
+    rng = random.Random(11)
+    passage = [f"p{k}" for k in range(148)]
+    texts = []
+    for k in range(250):
+        own = [f"t{k}x{j}" for j in range(52)]
+        texts.append(passage + own)
+        copy = list(own)
+        for j in rng.sample(range(1, 51, 3), 9):
+            copy[j] = f"e{k}x{j}"
+        texts.append(passage + copy)
+    rows = [(k, " ".join(t), None) for k, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, SCHEMA), width=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(rows, 2)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(5, text, "x"), (5, text, "x"), (7, text, "y"), (None, text, "z"), (8, None, "n"), (9, "", "e"), (9, "", "e"), (3, "other words stand here alone", None)]

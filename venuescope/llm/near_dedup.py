@@ -7,7 +7,10 @@
    lists, by size, of the classes that retain both. One value alone may be a
    common phrase, and its list mostly unrelated texts. A list is compared
    through one anchor, its most typical member, so a list of n members gives
-   n - 1 pairs instead of n * n.
+   n - 1 pairs instead of n * n. Its members may be copies of each other without
+   being close to the anchor. So they are listed anew by values that they retain
+   and the anchor doesn't, and get further anchors among themselves, until no two
+   are left in a list.
 3. The bottom-k sketch of the union of two sets estimates their similarity.
    Pairs far below the threshold are dropped there.
 4. The rest is compared on full sets, as differences from the anchor: the
@@ -39,8 +42,6 @@ from venuescope.operators.graph import connected_components
 
 #: Share of the sketch from which two texts count as related to their anchor.
 RELATED = 0.25
-#: Retained values of each text that have inverted lists; the others only serve the estimate.
-LISTED = 16
 
 
 def _set_keys(first: np.ndarray, keys: np.ndarray) -> pa.Array:
@@ -151,13 +152,13 @@ def _groups(ws: Workspace, docs: DataFrame, width: int, percent: int, size: int)
         "set_key", F.col("top.first_id").alias("component_id"), (F.col("set_key") == F.col("top.set_key")).alias("keeper"), "rows"
     )
     groups = ws.table(groups, "groups")
-    ws.drop("classes", "lists", "pairs", "needed", "sets", "compared", "first_links", "links")
+    ws.drop("classes", "pairs", "needed", "sets", "compared", "first_links", "links")
     return rows, groups
 
 
 def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least: float, size: int) -> DataFrame:
     """(src, dst) between set_keys: enough exact links to connect every group."""
-    pairs = ws.table(_anchored_pairs(ws, classes, least, size), "pairs")
+    pairs = _anchored_pairs(ws, classes, least, size)
     needed = pairs.select("set_key").union(pairs.select(F.col("anchor").alias("set_key"))).distinct()
     texts = classes.select("set_key", F.col("first_id").alias("doc_id")).join(needed, "set_key")
     texts = ws.table(texts, "needed")
@@ -184,8 +185,13 @@ def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least
     direct = compared.filter("linked").select(F.col("set_key").alias("src"), F.col("anchor").alias("dst"))
     # Jaccard distance is a metric: what is linked to a text that is linked to
     # the anchor has at least this similarity to the anchor
-    near = compared.filter(F.col("c") - F.col("a") >= (2 * least - 1) * (F.col("c") + F.col("e")) - 1e-6)
-    first = ws.table(direct.union(_links_through_nearest(near, least)), "first_links")
+    is_near = F.col("c") - F.col("a") >= (2 * least - 1) * (F.col("c") + F.col("e")) - 1e-6
+    near = compared.filter(is_near)
+    # texts further away may share a passage with the anchor and the rest with each
+    # other: the smallest hashes of what they have beyond the anchor are a sketch of it
+    beyond = F.slice("differences", F.lit(1), F.least(F.col("e"), F.lit(size)))
+    items = compared.withColumn("items", F.when(is_near, F.col("differences")).otherwise(beyond))
+    first = ws.table(direct.union(_links_through_nearest(items, least)), "first_links")
     ends = first.select(F.col("src").alias("id")).union(first.select(F.col("dst").alias("id"))).distinct()
     groups = connected_components(ends, first)
     apart = (
@@ -205,38 +211,70 @@ def _similar(a: str, b: str, least: float) -> Column:
     return inter >= least * (F.col(f"{a}.c") + F.col(f"{a}.e") + F.col(f"{b}.e") - common) - 1e-9
 
 
-def _links_through_nearest(near: DataFrame, least: float) -> DataFrame:
+def _links_through_nearest(texts: DataFrame, least: float) -> DataFrame:
     """Links of texts that are not linked to their anchor with the text nearest
     to the anchor that shares a difference with them: one candidate for each
-    difference, which connects most of them."""
-    items = near.select("anchor", "set_key", "linked", "w", F.explode("differences").alias("item"))
+    difference in `items`, which connects most of them."""
+    items = texts.select("anchor", "set_key", "linked", "w", F.explode("items").alias("item"))
     nearest = items.groupBy("anchor", "item").agg(F.min(F.struct("w", "set_key")).alias("top"))
     pairs = items.filter("not linked").join(nearest, ["anchor", "item"]).select("anchor", "set_key", F.col("top.set_key").alias("other"))
     pairs = pairs.filter("set_key != other").distinct()
     text = F.struct("c", "a", "e", "differences")
-    one, two = near.select("anchor", "set_key", text.alias("one")), near.select("anchor", F.col("set_key").alias("other"), text.alias("two"))
+    one, two = texts.select("anchor", "set_key", text.alias("one")), texts.select("anchor", F.col("set_key").alias("other"), text.alias("two"))
     found = pairs.join(one, ["anchor", "set_key"]).join(two, ["anchor", "other"]).filter(_similar("one", "two", least))
     return found.select(F.col("set_key").alias("src"), F.col("other").alias("dst"))
 
 
 def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int) -> DataFrame:
     """(set_key, anchor): each class with the anchors of its lists, if the
-    sketches say that they are related."""
+    sketches say that they are related. Written as the table "pairs"."""
     # Linked sets differ in size by at most 1 / least. Lists by value and size
     # class keep short texts, which may consist of one common passage, apart
     # from long ones; each text is in two classes, so linked ones share one.
     step = F.floor(F.log("n") / math.log(1 / least) + 1e-9)
     # 64 bits of the set's key name it here; the sketches, joined by them, and the full sets settle the rest
     named = classes.withColumn("id", F.xxhash64("set_key"))
-    listed = F.slice("sketch", 1, LISTED)
-    following = F.transform(listed, lambda value, i: F.xxhash64(value, F.get(listed, i + 1)))
+    following = F.transform("sketch", lambda value, i: F.struct(F.xxhash64(value, F.get("sketch", i + 1)).alias("value"), value.alias("last")))
     # the last value has none after it and counts only where it is the whole set
-    following = F.slice(following, F.lit(1), F.greatest(F.size(listed) - 1, F.lit(1)))
-    values = named.select("id", F.explode(following).alias("value"), step.alias("step")).select(
-        "id", F.explode(F.array(F.xxhash64("value", "step"), F.xxhash64("value", F.col("step") + 1))).alias("value")
+    following = F.slice(following, F.lit(1), F.greatest(F.size("sketch") - 1, F.lit(1)))
+    values = named.select("id", F.explode(following).alias("of"), step.alias("step")).select(
+        "id", F.explode(F.array(F.xxhash64("of.value", "step"), F.xxhash64("of.value", F.col("step") + 1))).alias("value"), "of.last"
     )
-    shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    lists = ws.table(values.join(shared, "value"), "lists")
+    sketches = named.select("id", "set_key", "sketch")
+    anchor_sketches = sketches.select(F.col("id").alias("anchor_id"), F.col("set_key").alias("anchor"), F.col("sketch").alias("anchor_sketch"))
+    # Each turn's lists share one more value, which that turn's anchors have too,
+    # so there are at most as many turns as retained values.
+    pairs, used = None, []
+    while True:
+        turn = len(used) // 2
+        shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+        lists = ws.table(values.join(shared, "value"), f"lists-{turn}")
+        used += [f"lists-{turn}", f"met-{turn}"]
+        if pairs is not None and lists.isEmpty():
+            break
+        met = (
+            lists.join(_anchors(lists), "value")
+            .filter("id != anchor_id")
+            .groupBy("id", "anchor_id").agg(F.collect_set("last").alias("last"))
+            .join(sketches, "id")
+            .join(anchor_sketches, "anchor_id")
+            .withColumn("alike", _estimate(F.col("sketch"), F.col("anchor_sketch"), size))
+            .withColumn("own", F.array_except("sketch", "anchor_sketch"))
+        )
+        # of the values that the anchor lacks, the next one after each shared value
+        after = F.transform("last", lambda x: F.coalesce(F.get(F.filter("own", lambda y: y > x), F.lit(0)), F.get("own", F.lit(0))))
+        again = F.array_compact(F.array_distinct(after))
+        met = ws.table(met.select("id", "anchor_id", "set_key", "anchor", "alike", again.alias("again")), f"met-{turn}")
+        related = met.filter(F.col("alike") >= RELATED).select("set_key", "anchor")
+        pairs = related if pairs is None else pairs.union(related)
+        values = met.select("id", "anchor_id", F.explode("again").alias("last")).select("id", F.xxhash64("anchor_id", "last").alias("value"), "last")
+    pairs = ws.table(pairs.distinct(), "pairs")
+    ws.drop(*used)
+    return pairs
+
+
+def _anchors(lists: DataFrame) -> DataFrame:
+    """(value, anchor_id): the most typical member of each list."""
     # The original of many near copies retains the values that most of them
     # retain, so its lists are about equally long. An edit brings in shorter or,
     # with common words, longer ones.
@@ -246,19 +284,7 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
         "id", F.size(F.filter("lengths", lambda n: n.between(F.col("middle") * 0.6, F.col("middle") * 1.6))).alias("usual"), "middle"
     )
     anchors = lists.join(usual, "id").groupBy("value").agg(F.max(F.struct("usual", "middle", "id")).alias("top"))
-    pairs = (
-        lists.join(anchors.select("value", F.col("top.id").alias("anchor_id")), "value")
-        .filter("id != anchor_id")
-        .groupBy("id", "anchor_id").agg(F.count(F.lit(1)).alias("shared"))
-    )
-    sketches = named.select("id", "set_key", "sketch")
-    anchor_sketches = sketches.select(F.col("id").alias("anchor_id"), F.col("set_key").alias("anchor"), F.col("sketch").alias("anchor_sketch"))
-    return (
-        pairs.join(sketches, "id")
-        .join(anchor_sketches, "anchor_id")
-        .filter(_estimate(F.col("sketch"), F.col("anchor_sketch"), size) >= RELATED)
-        .select("set_key", "anchor")
-    )
+    return anchors.select("value", F.col("top.id").alias("anchor_id"))
 
 
 def _links_beside_anchor(near: DataFrame, apart: DataFrame, least: float) -> DataFrame:
