@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuescope.llm import decontaminate, licenses, line_dedup, mixing, near_dedup, quality, rules, toxicity, urls
+from venuescope.llm import decontaminate, licenses, line_dedup, mixing, near_dedup, quality, resample, rules, toxicity, urls, warc
+from venuescope.session import scratch_path
 
 URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/")]
 
@@ -84,3 +85,17 @@ def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licences that documents name or declare."""
     return licenses.scan_licenses(table(spark, base_dir, "documents").select("doc_id", "text")).select("doc_id", "license.*")
+
+
+def page_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archives every crawled page and lists the captures found in the archives."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(table(spark, base_dir, "pages"), path)
+    return warc.capture_index(spark, path).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "archive", "offset"
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draws a quarter of the documents, those most like the benchmark's texts."""
+    return resample.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
