@@ -570,3 +570,90 @@ def trip_directions(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     dist = search.distance_sort_from_user(layers.resolved_requests, layers.recommendations, layers.search_ready)
     return search.trip_directions(trips, dist, layers.transit)
+
+
+# ---- histories and forecasts -------------------------------------------------
+
+
+def venue_change_history(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load all snapshots into the versioned history at `target` (fresh under the
+    checkpoint folder by default); returns its versions."""
+    from venuescope.plans.history import load_history
+    from venuescope.session import scratch_path
+
+    return load_history(Layers.shared(spark, base_dir).raw.restaurants, target or scratch_path(spark, "venue_history"))
+
+
+def recurring_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import inspections
+
+    return inspections.recurring_violations(Layers.shared(spark, base_dir).raw.health_inspections)
+
+
+def inspection_failure_forecast(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Score the latest year's inspections by a model of all earlier ones; the
+    model, the scores and a report of their quality are kept at `target`."""
+    from venuescope.plans import forecast, inspections
+    from venuescope.session import scratch_path
+
+    layers = Layers.shared(spark, base_dir)
+    first_day = layers.as_of.replace(year=layers.as_of.year - 1)
+    events = inspections.inspection_events(layers.raw.health_inspections)
+    return forecast.forecast_failures(events, first_day, layers.as_of, target or scratch_path(spark, "failure_forecast"))
+
+
+# ---- answers and directories -------------------------------------------------
+
+
+def _valid_requests(layers: Layers) -> DataFrame:
+    from venuescope.plans import requests as rq
+
+    valid = rq.classify_requests(layers.raw.search_requests).filter("verdict = 'valid'")
+    return layers.resolved_requests.join(valid.select("request_id"), "request_id", "left_semi")
+
+
+def relaxation_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import answers
+
+    layers = Layers.shared(spark, base_dir)
+    return answers.relaxation_suggestions(_valid_requests(layers), layers.recommendations, layers.search_ready)
+
+
+def request_answer_cards(spark: SparkSession, base_dir: str, min_safety: float = 50) -> DataFrame:
+    from venuescope.plans import answers, reports
+    from venuescope.plans import requests as rq
+    from venuescope.plans import reviews as rv
+
+    layers = Layers.shared(spark, base_dir)
+    valid = rq.with_older_filters(_valid_requests(layers), layers.raw.search_requests)
+    digests = rv.review_digest(layers.open_venues, layers.reviews)
+    return answers.request_answer_cards(valid, layers.search_ready, reports.venue_badges(layers.search_ready), digests, min_safety)
+
+
+def request_success_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import answers, drafts
+    from venuescope.plans import requests as rq
+
+    layers = Layers.shared(spark, base_dir)
+    best = drafts.best_draft_per_request(drafts.parse_draft_grades(layers.raw.draft_grades))
+    requests = layers.raw.search_requests
+    return answers.request_success_daily(requests, rq.classify_requests(requests), layers.recommendations, best)
+
+
+def establishment_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import directory
+
+    layers = Layers.shared(spark, base_dir)
+    return directory.establishment_directory(layers.venues, layers.raw.health_inspections, layers.city1_matches)
+
+
+def venue_master(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge duplicate listings into master records, kept at `target` with the
+    crosswalk from listings to masters."""
+    from venuescope.plans import directory
+    from venuescope.plans import spatial_reports as sr
+    from venuescope.session import scratch_path
+
+    venues = Layers.shared(spark, base_dir).venues
+    clusters = sr.venue_duplicate_clusters(venues, sr.duplicate_venue_candidates(venues))
+    return directory.write_venue_master(venues, clusters, target or scratch_path(spark, "venue_master"))

@@ -103,6 +103,24 @@ def resolve_requests(requests: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
+#: Names that older requests use for two of the filter lists.
+OLDER_FILTER_NAMES = {"service_type": "service", "special_needs": "special"}
+
+
+def with_older_filters(resolved: DataFrame, requests: DataFrame) -> DataFrame:
+    """Resolved requests in which the older filter names, a list or one string,
+    stand in for lists that are absent or empty."""
+    body = fenced_body(F.col("analyst_output"))
+
+    def tokens(name: str) -> Column:
+        value = F.when(_is_one_object(body), F.get_json_object(body, f"$.filters.{name}"))
+        return _clean_tokens(F.coalesce(F.from_json(value, "array<string>"), F.array(value)))
+
+    older = requests.select("request_id", *[tokens(old).alias(f"_{new}") for new, old in OLDER_FILTER_NAMES.items()])
+    lists = {new: F.when(F.size(new) > 0, F.col(new)).otherwise(F.col(f"_{new}")) for new in OLDER_FILTER_NAMES}
+    return resolved.join(older, "request_id").withColumns(lists).select(*resolved.columns)
+
+
 # Places outside the covered area, matched as blank-padded words.
 OUT_OF_AREA_PLACES = [
     "alaska", "seattle", "portland oregon", "new york city", "new york", "nyc", "chicago", "los angeles",

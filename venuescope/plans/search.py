@@ -17,12 +17,11 @@ A signature leaves the loop once it has k qualifying venues or has read its
 whole block, so it reads about k / selectivity venues instead of every venue,
 and no request x venue product is ever formed.
 
-Counts (`recommend_funnel_counts`). Every venue is expanded into the cells of
-a small cube -- (cuisine or *, strict-place key or *, price class or *,
-satisfied flag set, open or *) -- and the cube is counted. A signature's
-count after each step is one lookup (exclude mode: a difference of two
-lookups). Place keys are restricted to places some request names; flag sets
-to the sets requests ask for.
+Counts (`count_matching`). Venues that are alike are counted, and each kind is
+expanded into the cells of a small cube -- (cuisine or *, strict-place key or *,
+price class or *, satisfied flag set, open or *). The count of any signature is
+one lookup (exclude mode: a difference of two lookups). Place keys are restricted
+to places some request names; flag sets to the sets requests ask for.
 """
 
 from __future__ import annotations
@@ -233,88 +232,93 @@ def attribute_recommend(resolved: DataFrame, search_ready: DataFrame, k: int = 2
 # ---- counts ------------------------------------------------------------------
 
 _STAR = "*"
+NO_CONDITION = {"s_cuisine": "string", "s_mode": "string", "s_place": "string", "s_price": "int", "s_open": "boolean", "s_mask": "long"}
 
 
-def recommend_funnel_counts(resolved: DataFrame, search_ready: DataFrame, k: int = 20) -> DataFrame:
-    sigs_req = request_signatures(resolved)
-    venues = venue_attributes(search_ready)
-    sigs = sigs_req.select(*SIGNATURE_COLS).distinct()
-    cube_src = _venue_cells_exploded(venues, sigs)
-    cube = cube_src.groupBy("c", "l", "p", "r", "o").agg(F.count(F.lit(1)).alias("n"))
-
-    c_key = F.coalesce(F.col("s_cuisine"), F.lit(_STAR))
-    p_key = F.coalesce(F.col("s_price").cast("string"), F.lit(_STAR))
-    o_key = F.when(F.col("s_open"), F.lit("T")).otherwise(F.lit(_STAR))
-    strict_key = F.concat(F.lit("S:"), F.col("s_place"))
-    steps = [
-        ("n_all", F.lit(_STAR), F.lit(_STAR), F.lit(0).cast("long"), F.lit(_STAR), False),
-        ("n_cuisine", c_key, F.lit(_STAR), F.lit(0).cast("long"), F.lit(_STAR), False),
-        ("n_location", c_key, F.lit(_STAR), F.lit(0).cast("long"), F.lit(_STAR), True),
-        ("n_price", c_key, p_key, F.lit(0).cast("long"), F.lit(_STAR), True),
-        ("n_attributes", c_key, p_key, F.col("s_mask"), F.lit(_STAR), True),
-        ("n_open", c_key, p_key, F.col("s_mask"), o_key, True),
-    ]
-    lookups = []
-    for name, c, p, r, o, with_loc in steps:
-        base = F.struct(F.lit(name).alias("step"), F.lit(1).alias("sign"), c.alias("c"), F.lit(_STAR).alias("l"), p.alias("p"), r.alias("r"), o.alias("o"))
-        lookups.append(F.when(F.lit(True), base))
-        if with_loc:
-            strict = F.struct(F.lit(name).alias("step"), F.lit(1).alias("sign"), c.alias("c"), strict_key.alias("l"), p.alias("p"), r.alias("r"), o.alias("o"))
-            minus = F.struct(F.lit(name).alias("step"), F.lit(-1).alias("sign"), c.alias("c"), strict_key.alias("l"), p.alias("p"), r.alias("r"), o.alias("o"))
-            # strict: replace the '*' lookup; exclude: subtract the strict count
-            lookups[-1] = F.when(F.col("s_mode") != "include_strict", base)
-            lookups.append(F.when(F.col("s_mode") == "include_strict", strict))
-            lookups.append(F.when(F.col("s_mode") == "exclude", minus))
-    keyed = sigs.select(*SIGNATURE_COLS, F.explode(F.filter(F.array(*lookups), lambda x: x.isNotNull())).alias("q")).select(
-        *SIGNATURE_COLS, "q.*"
-    )
-    looked = keyed.join(cube, ["c", "l", "p", "r", "o"], "left").withColumn(
-        "v", F.col("sign") * F.coalesce(F.col("n"), F.lit(0))
-    )
-    per = looked.groupBy(*SIGNATURE_COLS).pivot("step", [s[0] for s in steps]).agg(F.sum("v"))
-    j = join_null_safe(sigs_req, per, SIGNATURE_COLS).select(
-        "request_id", *[F.coalesce(F.col(s[0]), F.lit(0)).cast("bigint").alias(s[0]) for s in steps]
+def conditions(*keep: str) -> Column:
+    """A signature with only the named conditions of the row's signature: cuisine,
+    location, price, attributes, open_now."""
+    none = {"s_mode": F.lit("none"), "s_open": F.lit(False), "s_mask": F.lit(0)}
+    part_of = {"s_cuisine": "cuisine", "s_mode": "location", "s_place": "location", "s_price": "price", "s_open": "open_now", "s_mask": "attributes"}
+    return F.struct(*[
+        (F.col(c) if part_of[c] in keep else none.get(c, F.lit(None))).cast(kind).alias(c) for c, kind in NO_CONDITION.items()
+    ])
+
+
+def count_matching(signatures: DataFrame, venues: DataFrame) -> DataFrame:
+    """(signature columns, n): how many venues meet all conditions of each distinct
+    signature, 0 included. Looked up in a cube of venue counts, so no signature
+    meets single venues."""
+    sigs = signatures.select(*SIGNATURE_COLS).distinct()
+    cube = _venue_cells(venues, sigs).groupBy("c", "l", "p", "r", "o").agg(F.sum("w").alias("w"))
+    everywhere, there = F.lit(_STAR), F.concat(F.lit("S:"), F.col("s_place"))
+    places = F.when(F.col("s_mode") == "include_strict", F.array(F.struct(F.lit(1).alias("sign"), there.alias("l")))).when(
+        F.col("s_mode") == "exclude",
+        F.array(F.struct(F.lit(1).alias("sign"), everywhere.alias("l")), F.struct(F.lit(-1).alias("sign"), there.alias("l"))),
+    ).otherwise(F.array(F.struct(F.lit(1).alias("sign"), everywhere.alias("l"))))
+    cells = sigs.select(
+        *SIGNATURE_COLS, F.inline(places), F.coalesce("s_cuisine", F.lit(_STAR)).alias("c"),
+        F.coalesce(F.col("s_price").cast("string"), F.lit(_STAR)).alias("p"), F.col("s_mask").alias("r"),
+        F.when(F.col("s_open"), F.lit("T")).otherwise(F.lit(_STAR)).alias("o"),
     )
+    looked_up = cells.join(cube, ["c", "l", "p", "r", "o"], "left")
+    return looked_up.groupBy(*SIGNATURE_COLS).agg(F.sum(F.col("sign") * F.coalesce("w", F.lit(0))).alias("n"))
+
+
+def count_variants(signatures: DataFrame, venues: DataFrame, variants: Column) -> DataFrame:
+    """variants: an array of (name, signature) per row. Returns the distinct
+    signatures, each variant's name and its number of matching venues."""
+    asked = signatures.select(*SIGNATURE_COLS).distinct().select(F.struct(*SIGNATURE_COLS).alias("_of"), F.explode(variants).alias("_v"))
+    asked = asked.select("_of", "_v.name", "_v.signature.*").checkpoint(eager=True)
+    counted = join_null_safe(asked, count_matching(asked, venues), SIGNATURE_COLS)
+    return counted.select("_of.*", "name", "n")
+
+
+FUNNEL = ["cuisine", "location", "price", "attributes", "open_now"]
+
+
+def recommend_funnel_counts(resolved: DataFrame, search_ready: DataFrame, k: int = 20) -> DataFrame:
+    """Venues left after each step of the attribute search, one more condition at a time."""
+    checkpoint_dir(resolved.sparkSession)
+    sigs = request_signatures(resolved)
+    steps = ["n_all", "n_cuisine", "n_location", "n_price", "n_attributes", "n_open"]
+    variants = F.array(*[F.struct(F.lit(name).alias("name"), conditions(*FUNNEL[:i]).alias("signature")) for i, name in enumerate(steps)])
+    counts = count_variants(sigs, venue_attributes(search_ready), variants)
+    per = counts.groupBy(*SIGNATURE_COLS).pivot("name", steps).agg(F.sum("n"))
+    j = join_null_safe(sigs, per, SIGNATURE_COLS).select("request_id", *[F.col(name).cast("bigint").alias(name) for name in steps])
     return j.withColumn("n_final", F.least(F.col("n_open"), F.lit(k)).cast("bigint"))
 
 
-def _venue_cells_exploded(venues: DataFrame, sigs: DataFrame) -> DataFrame:
-    """Venue x cube-cell rows, exploding one dimension per projection (Spark
-    allows one generator per select)."""
+def _venue_cells(venues: DataFrame, sigs: DataFrame) -> DataFrame:
+    """The cells of the cube that venues fall into, with their number w. Venues
+    that are alike in all conditions are counted first, so the rows that are
+    expanded depend on how many kinds of venues there are. One dimension is
+    expanded per projection (Spark allows one generator per select)."""
+    kinds = venues.groupBy("v_cuisine", "v_city", "v_nbhd", "price_level", "v_mask", "v_open").agg(F.count("*").alias("w"))
     places = sigs.filter(F.col("s_place").isNotNull()).select(F.col("s_place").alias("_p")).distinct()
-    # flag sets asked for, plus the empty set used by the steps before the flag filter
-    masks = sigs.select(F.col("s_mask").alias("_m")).unionByName(
-        sigs.sparkSession.range(1).select(F.lit(0).cast("long").alias("_m"))
-    ).distinct()
     prefixes = F.transform(
         F.sequence(F.lit(0), F.coalesce(F.length("v_nbhd"), F.lit(-1))), lambda n: F.substring(F.col("v_nbhd"), 1, n)
     )
-    keys = venues.select(
-        "restaurant_id",
-        F.explode(F.array_distinct(F.filter(F.concat(F.array(F.col("v_city")), prefixes), lambda x: x.isNotNull()))).alias("_p"),
-    ).join(places, "_p", "left_semi")
-    loc = keys.groupBy("restaurant_id").agg(F.collect_set(F.concat(F.lit("S:"), F.col("_p"))).alias("_locs"))
+    names = F.array_distinct(F.filter(F.concat(F.array(F.col("v_city")), prefixes), lambda x: x.isNotNull()))
+    here = venues.select("v_city", "v_nbhd").distinct().select("v_city", "v_nbhd", F.explode(names).alias("_p")).join(places, "_p", "left_semi")
+    located = here.groupBy("v_city", "v_nbhd").agg(F.collect_set(F.concat(F.lit("S:"), F.col("_p"))).alias("_locs"))
     # flag sets asked for: at most 2^14 distinct values, expanded as a literal array
-    wanted = sorted(r[0] for r in masks.collect())
-    v = venues.join(loc, "restaurant_id", "left").withColumn(
-        "_masks",
-        F.filter(F.array(*[F.lit(int(m)).cast("long") for m in wanted]), lambda m: F.col("v_mask").bitwiseAND(m) == m),
-    )
+    wanted = sorted(r[0] for r in sigs.select("s_mask").distinct().collect())
+    masks = F.filter(F.array(*[F.lit(int(m)).cast("long") for m in wanted]), lambda m: F.col("v_mask").bitwiseAND(m) == m)
     price_classes = F.filter(
         F.array(*[F.lit(c) for c in range(-1, 5)]), lambda c: (F.col("price_level") <= c) | (F.col("price_level") == 0)
     )
-    v = v.select(
+    v = join_null_safe(kinds, located, ["v_city", "v_nbhd"], "left").select(
+        "w",
         F.array(F.coalesce(F.col("v_cuisine"), F.lit("\u0000null")), F.lit(_STAR)).alias("_cs"),
         F.concat(F.array(F.lit(_STAR)), F.coalesce(F.col("_locs"), F.array().cast("array<string>"))).alias("_ls"),
         F.concat(F.array(F.lit(_STAR)), F.transform(price_classes, lambda c: c.cast("string"))).alias("_ps"),
-        F.coalesce(F.col("_masks"), F.array().cast("array<long>")).alias("_rs"),
+        F.coalesce(masks, F.array().cast("array<long>")).alias("_rs"),
         F.when(F.col("v_open"), F.array(F.lit(_STAR), F.lit("T"))).otherwise(F.array(F.lit(_STAR))).alias("_os"),
     )
-    v = v.select(F.explode("_cs").alias("c"), "_ls", "_ps", "_rs", "_os")
-    v = v.select("c", F.explode("_ls").alias("l"), "_ps", "_rs", "_os")
-    v = v.select("c", "l", F.explode("_ps").alias("p"), "_rs", "_os")
-    v = v.select("c", "l", "p", F.explode("_rs").alias("r"), "_os")
-    return v.select("c", "l", "p", "r", F.explode("_os").alias("o"))
+    for name in "clpro":
+        v = v.withColumn(name, F.explode(f"_{name}s")).drop(f"_{name}s")
+    return v
 
 
 # ---- follow-ups over earlier answers ----------------------------------------
