@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuescope.operators import embeddings as E
-from venuescope.plans import semantic
+from venuescope.plans import search, semantic
 from venuescope.plans.layers import Layers
 
 
@@ -70,4 +70,52 @@ def test_approximate_search_recall(spark, vectors):
     got = {(int(r.request_id), r.restaurant_id) for r in approx.collect()}
     assert got <= exact | got  # every returned pair is a real pair above the floor
     recall = len(got & exact) / max(1, len(exact))
-    assert recall >= 0.8, recall
+    assert recall >= 0.95, recall
+
+
+def test_filters_and_full_flow_equal_brute_force(spark, vectors):
+    layers, qsp, q, v, sims = vectors
+    requests = {r.request_id: r for r in layers.resolved_requests.collect()}
+    gold = {r.restaurant_id: r for r in layers.gold.collect()}
+    ready = {r.restaurant_id: r for r in layers.search_ready.collect()}
+    near, final = {}, {}
+    for i, request_id in enumerate(q.request_id):
+        r, hits = requests[request_id], []
+        place = (r.location_name or "").strip().lower()
+        for j in np.nonzero(sims[i] > 0.3 + 1e-9)[0]:
+            g = gold[v.restaurant_id[j]]
+            here = r.location_name is not None and (g.city.lower() == place or g.neighborhood.lower().startswith(place))
+            if (r.cuisine is None or g.primary_cuisine.lower() == r.cuisine.lower()) and {"include_strict": here, "exclude": not here}.get(r.location_mode, True):
+                hits.append((-sims[i][j], g.restaurant_id))
+        near[request_id] = sorted(hits)[:20]
+        flags = [flag for tokens, of in search.TOKEN_FLAGS.items() for token, flag in of.items() if token in r[tokens]]
+        kept = [
+            (-ready[x].overall_score, s, x) for s, x in near[request_id]
+            if (r.effective_price_level is None or ready[x].price_level <= r.effective_price_level)
+            and all(ready[x][flag] for flag in flags) and (not r.open_now or ready[x].open_now)
+        ]
+        final[request_id] = [x for *_, x in sorted(kept)[:5]]
+    found: dict = {}
+    for row in layers.hybrid.orderBy("request_id", "rank").collect():
+        found.setdefault(row.request_id, []).append(row.restaurant_id)
+    assert found == {k: [x for _, x in hits] for k, hits in near.items() if hits}
+    answers: dict = {}
+    for row in semantic.batch_recommend(layers.hybrid, layers.resolved_requests, layers.search_ready).orderBy("request_id", "final_rank").collect():
+        answers.setdefault(row.request_id, []).append(row.restaurant_id)
+    assert answers == {k: ids for k, ids in final.items() if ids} and len(answers) > 10
+
+
+def _letters():
+    """A small model: how often the first letters of the alphabet occur."""
+    return lambda texts: [[t.count(c) for c in "abc"] for t in texts]
+
+
+def test_a_supplied_model_replaces_the_hashed_vectors(spark, sf_small):
+    layers = Layers.shared(spark, sf_small)
+    hashed = semantic.description_embeddings(layers.gold, layers.venue_vectors)
+    own = semantic.description_embeddings(layers.gold, layers.venue_vectors, load_model=_letters)
+    assert own.columns == hashed.columns and own.count() == hashed.count()
+    for r in own.collect():
+        assert r.embedding == [r.search_description.count(c) for c in "abc"]
+    odd = E.embed_with_model(spark.createDataFrame([(1, None), (2, ""), (3, "abba")], "id int, embedding string").withColumnRenamed("embedding", "t"), "t", _letters)
+    assert {r.id: r.embedding for r in odd.collect()} == {1: None, 2: [0, 0, 0], 3: [2, 2, 0]}

@@ -139,3 +139,21 @@ def test_snapshot_batch_rewrites_only_the_buckets_it_touches(spark):
     rows = {r.k: r.v for r in table.read().collect()}
     assert len(rows) == 1001 and rows["key7"] == 5000 and rows["key8"] == 8 and rows["new1"] == 1
     assert SnapshotTable(spark, root, schema, key=["k"], buckets=7).buckets == 32  # the layout is kept
+
+
+def test_monthly_ratings_for_any_cut(spark, odd_dir):
+    source = f"{odd_dir}/reviews.parquet"
+    whole = _rows(jobs.stream_monthly_ratings(spark, odd_dir))
+    for n in (2, 7):
+        assert _rows(_run_in_two_steps(spark, sj.monthly_ratings, _split(source, n, order_col="collected_at"))) == whole
+
+
+def test_monthly_ratings_forget_settled_reviews(spark, odd_dir):
+    out, paths = tempfile.mkdtemp(prefix="venuescope-out-"), _split(f"{odd_dir}/reviews.parquet", 5, order_col="collected_at")
+    source = os.path.dirname(paths[0])
+    sj.monthly_ratings(spark, source, f"{out}/table", f"{out}/ckpt", max_files_per_trigger=1)
+    newest = spark.read.parquet(f"{out}/table/ratings/v=4")
+    times = newest.selectExpr("max(collected_at) as reached", "min(review_ts) as oldest", "count(review_id) as single", "sum(n_reviews) as counted").first()
+    assert (times.reached - times.oldest).days <= 45 and times.single < times.counted / 2
+    late = spark.read.parquet(f"{out}/table/late/batch=*")
+    assert late.count() and not late.filter("collected_at <= try_to_timestamp(review_date, 'yyyy-MM-dd HH:mm:ss') + interval 45 days").count()

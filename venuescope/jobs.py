@@ -173,6 +173,13 @@ def review_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     return rv.review_digest(layers.open_venues, layers.reviews)
 
 
+def review_pros_cons(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import reviews as rv
+
+    layers = Layers.shared(spark, base_dir)
+    return rv.review_pros_cons(layers.open_venues, layers.reviews)
+
+
 def most_reviewed_venues(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reviews as rv
 
@@ -423,11 +430,12 @@ def name_search(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- semantic search -------------------------------------------------------
 
 
-def description_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+def description_embeddings(spark: SparkSession, base_dir: str, load_model=None) -> DataFrame:
+    """Hashed description vectors, or those of the model that load_model returns."""
     from venuescope.plans import semantic
 
     layers = Layers.shared(spark, base_dir)
-    return semantic.description_embeddings(layers.gold, layers.venue_vectors)
+    return semantic.description_embeddings(layers.gold, layers.venue_vectors, load_model)
 
 
 def hybrid_semantic_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -547,6 +555,12 @@ def stream_search_page_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stream(spark, base_dir, "search_pages", "stream_pages", sj.search_page_ingest)
 
 
+def stream_monthly_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.streaming import jobs as sj
+
+    return _stream(spark, base_dir, "reviews", "stream_ratings", sj.monthly_ratings)
+
+
 def review_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     from venuescope.plans import reports
 

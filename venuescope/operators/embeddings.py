@@ -19,11 +19,20 @@ in the suffixes and never fan out. Candidates are then scored exactly.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 DIM = 768
 
+#: Turns texts into one vector each, as the rows of an array.
+Model = Callable[[Sequence[str]], np.ndarray]
+
 
 def tokens(text: Column) -> Column:
     t = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), " ")
@@ -68,13 +77,47 @@ def cosine(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda acc, v: acc + v)
 
 
-def prefix_candidates(query_sparse: DataFrame, qkey: str, corpus_sparse: DataFrame, ckey: str, threshold: float) -> DataFrame:
-    """(qkey, ckey) pairs that can have dot product >= threshold (superset)."""
+def corpus_prefix(query_sparse: DataFrame, corpus_sparse: DataFrame, ckey: str, threshold: float) -> DataFrame:
+    """(ckey, bucket): the buckets of which a query must share one to reach the threshold."""
     maxq = query_sparse.groupBy("bucket").agg(F.max("w").alias("_maxq"))
     c = corpus_sparse.join(F.broadcast(maxq), "bucket", "left").withColumn("_ub", F.col("w") * F.coalesce(F.col("_maxq"), F.lit(0.0)))
     # most common buckets first; the suffix is the longest common-first run whose bound stays below the threshold
     w = Window.partitionBy(ckey).orderBy(F.col("df").desc(), F.col("bucket").asc()).rowsBetween(Window.unboundedPreceding, 0)
     c = c.withColumn("_cum", F.sum("_ub").over(w))
-    prefix = c.filter(F.col("_cum") >= F.lit(threshold)).select(ckey, "bucket")
-    q = query_sparse.select(qkey, "bucket")
-    return q.join(prefix, "bucket").select(qkey, ckey).distinct()
+    return c.filter(F.col("_cum") >= F.lit(threshold)).select(ckey, "bucket")
+
+
+def prefix_candidates(query_sparse: DataFrame, qkey: str, corpus_sparse: DataFrame, ckey: str, threshold: float) -> DataFrame:
+    """(qkey, ckey) pairs that can have dot product >= threshold (superset)."""
+    prefix = corpus_prefix(query_sparse, corpus_sparse, ckey, threshold)
+    return query_sparse.select(qkey, "bucket").join(prefix, "bucket").select(qkey, ckey).distinct()
+
+
+@cache
+def _loaded(load_model: Callable[[], Model]) -> Model:
+    return load_model()
+
+
+def embed_with_model(df: DataFrame, text: str, load_model: Callable[[], Model], out: str = "embedding", batch: int = 64) -> DataFrame:
+    """df with the vectors (array<float>) of a supplied model for its column `text`.
+
+    load_model runs on the workers. A function of an importable module is called
+    once per Python worker, whose later tasks find the model loaded; one defined
+    in a notebook is called once per task. The model gets `batch` texts at a time.
+    A null text has a null vector; a column named `out` is replaced."""
+    df = df.drop(out)
+    schema = StructType([*df.schema.fields, StructField(out, ArrayType(FloatType()))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = _loaded(load_model)
+        for whole in batches:
+            for at in range(0, whole.num_rows, batch):
+                part = whole.slice(at, batch)
+                texts = part.column(text).to_pylist()
+                known = [k for k, t in enumerate(texts) if t is not None]
+                vectors: list = [None] * len(texts)
+                for k, vector in zip(known, model([texts[k] for k in known]) if known else []):
+                    vectors[k] = np.asarray(vector, np.float32)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(vectors, pa.list_(pa.float32()))], names=[*part.schema.names, out])
+
+    return df.mapInArrow(run, schema)

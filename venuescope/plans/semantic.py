@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from venuescope.operators import embeddings as E
 from venuescope.operators.dedup import top_k_per_key
 
 SIMILARITY_FLOOR = 0.3
+#: Stands for every cuisine, where a request names none.
+ANY = "*"
 
 
 def description_counts(gold: DataFrame) -> DataFrame:
@@ -26,10 +30,13 @@ def venue_vectors(counts: DataFrame, idf: DataFrame) -> DataFrame:
     return E.sparse_vectors(counts, idf, "restaurant_id")
 
 
-def description_embeddings(gold: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(restaurant_id, search_description, embedding array<float>[768]); rows
-    with a NULL description are dropped."""
+def description_embeddings(gold: DataFrame, vectors: DataFrame, load_model: Callable[[], E.Model] | None = None) -> DataFrame:
+    """(restaurant_id, search_description, embedding array<float>); rows with a
+    NULL description are dropped. The embeddings are the hashed `vectors`, 768
+    wide, or those of a supplied model (see `embeddings.embed_with_model`)."""
     g = gold.filter(F.col("search_description").isNotNull())
+    if load_model:
+        return E.embed_with_model(g.select("restaurant_id", "search_description"), "search_description", load_model)
     vec = E.dense(vectors, "restaurant_id")
     return g.select("restaurant_id", "search_description").join(vec, "restaurant_id").withColumnRenamed("vector", "embedding")
 
@@ -53,9 +60,18 @@ def hybrid_semantic_search(
     request text and venue descriptions, among venues passing the request's
     cuisine (equal ignoring case) and location-mode filters (strict: city is
     the place or the neighborhood starts with it; exclude: neither)."""
-    g = gold.filter(F.col("search_description").isNotNull())
     qsp = request_sparse(requests, idf)
-    cand = E.prefix_candidates(qsp, "request_id", vsp, "restaurant_id", floor)
+    req = resolved.select("request_id", F.coalesce(F.lower("cuisine"), F.lit(ANY)).alias("_cuisine"), "location_mode", "location_name")
+    venues = gold.filter(F.col("search_description").isNotNull()).select(
+        "restaurant_id", "city", "neighborhood", F.explode(F.array_compact(F.array(F.lit(ANY), F.lower("primary_cuisine")))).alias("_cuisine")
+    )
+    # only venues of the cuisine and place a request asks for become candidates
+    cand = (
+        qsp.select("request_id", "bucket").join(req, "request_id")
+        .join(E.corpus_prefix(qsp, vsp, "restaurant_id", floor).join(venues, "restaurant_id"), ["bucket", "_cuisine"])
+        .filter(_location_ok(F.col("location_mode"), F.col("location_name"), F.col("city"), F.col("neighborhood")))
+        .select("request_id", "restaurant_id").distinct()
+    )
     # exact dot product of the candidate pairs from their sparse weights
     qv = qsp.select("request_id", "bucket", F.col("w").alias("qw"))
     vv = vsp.select("restaurant_id", "bucket", F.col("w").alias("vw"))
@@ -66,17 +82,11 @@ def hybrid_semantic_search(
         .agg(F.sum(F.col("qw") * F.col("vw")).alias("similarity"))
         .filter(F.col("similarity") > floor)
     )
-    attrs = g.select("restaurant_id", "city", "neighborhood", "primary_cuisine", "overall_score")
-    req = resolved.select("request_id", "cuisine", "location_mode", "location_name")
-    j = scored.join(req, "request_id").join(attrs, "restaurant_id")
-    j = j.filter(
-        (F.col("cuisine").isNull() | (F.lower(F.col("primary_cuisine")) == F.lower(F.col("cuisine"))))
-        & _location_ok(F.col("location_mode"), F.col("location_name"), F.col("city"), F.col("neighborhood"))
-    )
     top = top_k_per_key(
-        j, ["request_id"], [F.col("similarity").desc(), F.col("restaurant_id").asc()], k, rank_col="rank"
+        scored, ["request_id"], [F.col("similarity").desc(), F.col("restaurant_id").asc()], k, rank_col="rank"
     )
-    return top.select("request_id", F.col("rank").cast("int"), "restaurant_id", "similarity", "overall_score")
+    shown = top.join(gold.select("restaurant_id", "overall_score"), "restaurant_id")
+    return shown.select("request_id", F.col("rank").cast("int"), "restaurant_id", "similarity", "overall_score")
 
 
 def approx_vector_topk(

@@ -200,3 +200,64 @@ def search_page_ingest(
     return log.read().select(
         "restaurant_id", "name", "latitude", "longitude", "primary_cuisine", "price_tier", "neighborhood"
     )
+
+
+MAX_REVIEW_DELAY = "45 days"
+
+
+def monthly_ratings(
+    spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None, max_delay: str = MAX_REVIEW_DELAY
+) -> DataFrame:
+    """Reviews and mean rating per venue and month. The source must bring reviews in
+    order of collected_at.
+
+    A review collected more than max_delay after it was written, or without a
+    time, is late: it is appended to `<target>/late` and counts nowhere. Of rows
+    with equal review_id and review_ts the earliest collected counts. To tell
+    repeats, the table keeps single reviews, but only as long as an on-time row
+    could still repeat them; then they are added to the sums of their month and
+    forgotten. Both live in the same buckets and change together, so a replayed
+    micro-batch counts nothing twice."""
+    delay = F.expr(f"interval {max_delay}")
+    late = BatchLog(spark, f"{target}/late", _schema_of(spark, SCHEMAS["reviews"]))
+    table = SnapshotTable(
+        spark, f"{target}/ratings",
+        _schema_of(spark, "slot int, restaurant_id string, month_start date, review_id string, review_ts timestamp, collected_at timestamp, "
+                          "rating double, n_reviews bigint, n_rated bigint, rating_sum double"),
+        key=["slot"],
+    )
+    sums = ["n_reviews", "n_rated", "rating_sum"]
+    written = F.try_to_timestamp(F.col("review_date"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    on_time = F.coalesce(F.col("collected_at") <= written + delay, F.lit(False))
+
+    def prepare(batch: DataFrame) -> DataFrame:
+        rows = batch.filter(on_time).select("review_id", "restaurant_id", "collected_at", "rating", written.alias("review_ts"))
+        rated = F.col("rating") > 0
+        return rows.select(
+            F.pmod(F.xxhash64("review_id"), F.lit(table.buckets)).cast("int").alias("slot"), "restaurant_id",
+            F.trunc("review_ts", "month").alias("month_start"), "review_id", "review_ts", "collected_at", "rating",
+            F.lit(1).cast("long").alias("n_reviews"), rated.cast("long").alias("n_rated"), F.when(rated, F.col("rating")).otherwise(0.0).alias("rating_sum"),
+        )
+
+    def merge(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        reached = fresh.agg(F.max("collected_at")).first()[0]
+        single = keep_first_per_key(
+            stored.filter("review_id is not null").unionByName(fresh), ["review_id", "review_ts"],
+            [F.col("collected_at").asc(), F.col("rating").asc(), F.col("restaurant_id").asc()],
+        )
+        settled = F.col("review_ts") + delay < F.lit(reached)
+        by_month = stored.filter("review_id is null").unionByName(single.filter(settled)).groupBy("slot", "restaurant_id", "month_start").agg(
+            *[F.sum(c).alias(c) for c in sums]
+        )
+        return single.filter(~settled).unionByName(by_month, allowMissingColumns=True)
+
+    keep_late, keep_ratings = late.append_batch(lambda _, batch: batch.filter(~on_time)), table.merge_batch(prepare, merge)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        keep_late(batch, batch_id)
+        keep_ratings(batch, batch_id)
+
+    run_available(spark, source, SCHEMAS["reviews"], checkpoint, on_batch, max_files_per_trigger=max_files_per_trigger)
+    totals = table.read().groupBy("restaurant_id", "month_start").agg(*[F.sum(c).alias(c) for c in sums])
+    mean = F.when(F.col("n_rated") > 0, F.col("rating_sum") / F.col("n_rated"))
+    return totals.select("restaurant_id", "month_start", "n_reviews", mean.alias("mean_rating"))
