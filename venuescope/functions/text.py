@@ -63,3 +63,13 @@ def word_regex(words: list[str]) -> str:
 
     alts = "|".join(re.escape(w) for w in words)
     return rf"(?<![A-Za-z0-9_])(?:{alts})(?![A-Za-z0-9_])"
+
+
+def is_one_object(body: Column) -> Column:
+    """Whether the text is a JSON object and nothing else. The JSON functions stop
+    reading at the end of a value. What follows the object must therefore close
+    an array around it and also an object around it, which only its end does."""
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"value":'), body, F.lit("}"))
+    ).isNotNull()
+    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))

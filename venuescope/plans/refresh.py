@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuescope.operators.incremental import path_exists
-from venuescope.plans import marts, reports, resolution, rollups, staging
+from venuescope.plans import loads, marts, resolution, rollups, semantic, staging
 from venuescope.plans.reviews import normalise_reviews
 from venuescope.settings import DEFAULT_AS_OF
 from venuescope.sources.tables import RawTables
@@ -29,6 +29,7 @@ LAYERS = [
     "stage_transit_routes", "place_details_loaded", "reviews_normalised", "match_health_inspections",
     "match_sanitary_cases", "unify_inspections", "inspection_aggregates", "transit_access", "restaurant_scores",
     "restaurant_dimension", "recommendations_fact", "gold_master", "safety_dashboard", "search_ready_venues",
+    "bronze_venues", "feature_store", "description_embeddings",
 ]
 
 
@@ -45,6 +46,8 @@ DEPENDS_ON = {
     "gold_master": ["stage_restaurants", "restaurant_scores", "inspection_aggregates", "transit_access"],
     "safety_dashboard": ["restaurant_dimension", "inspection_aggregates"],
     "search_ready_venues": ["gold_master", "place_details_loaded"],
+    "feature_store": ["restaurant_dimension", "stage_restaurants", "recommendations_fact"],
+    "description_embeddings": ["gold_master"],
 }
 
 
@@ -52,6 +55,10 @@ def _builders(raw: RawTables, t, as_of: dt.date):
     def open_venues():
         return staging.open_restaurants(t("stage_restaurants"))
 
+    def embeddings():
+        counts = semantic.description_counts(t("gold_master"))
+        return semantic.description_embeddings(t("gold_master"), semantic.venue_vectors(counts, semantic.description_idf(counts)))
+
     return {
         "stage_restaurants": lambda: staging.stage_restaurants(raw.restaurants),
         "stage_health_inspections": lambda: staging.stage_health_inspections(raw.health_inspections, as_of),
@@ -79,6 +86,9 @@ def _builders(raw: RawTables, t, as_of: dt.date):
         ),
         "safety_dashboard": lambda: marts.safety_dashboard(t("restaurant_dimension"), t("inspection_aggregates")),
         "search_ready_venues": lambda: marts.search_ready_venues(t("gold_master"), t("place_details_loaded")),
+        "bronze_venues": lambda: loads.first_sightings(raw.search_pages),
+        "feature_store": lambda: marts.feature_store(t("restaurant_dimension"), t("stage_restaurants"), t("recommendations_fact"), as_of),
+        "description_embeddings": embeddings,
     }
 
 

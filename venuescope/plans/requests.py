@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuescope.functions.text import word_regex
+from venuescope.functions.text import is_one_object, word_regex
 from venuescope.operators.lookup import substring_matches
 from venuescope.settings import DEFAULT_CENTRE_LAT, DEFAULT_CENTRE_LNG
 
@@ -37,21 +37,11 @@ def _after_first(t: Column, marker: str) -> Column:
     return F.substr(t, F.instr(t, marker) + F.lit(len(marker)))
 
 
-def _is_one_object(body: Column) -> Column:
-    """Whether the text is a JSON object and nothing else. The JSON functions stop
-    reading at the end of a value. What follows the object must therefore close
-    an array around it and also an object around it, which only its end does."""
-    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
-        F.concat(F.lit('{"value":'), body, F.lit("}"))
-    ).isNotNull()
-    return F.coalesce(F.json_object_keys(body).isNotNull() & alone, F.lit(False))
-
-
 def parse_request_json(requests: DataFrame) -> DataFrame:
     """One row per request with the parsed structured request and parsed_ok. A
     missing location mode is 'none'; one given as null stays null."""
     body = fenced_body(F.col("analyst_output"))
-    ok = _is_one_object(body)
+    ok = is_one_object(body)
     has_mode = F.array_contains(F.json_object_keys(F.get_json_object(body, "$.location")), "mode")
     parsed = F.from_json(body, REQUEST_SCHEMA)
     r = requests.select("request_id", ok.alias("parsed_ok"), parsed.alias("p"), (ok & F.coalesce(has_mode, F.lit(False))).alias("has_mode"))
@@ -113,7 +103,7 @@ def with_older_filters(resolved: DataFrame, requests: DataFrame) -> DataFrame:
     body = fenced_body(F.col("analyst_output"))
 
     def tokens(name: str) -> Column:
-        value = F.when(_is_one_object(body), F.get_json_object(body, f"$.filters.{name}"))
+        value = F.when(is_one_object(body), F.get_json_object(body, f"$.filters.{name}"))
         return _clean_tokens(F.coalesce(F.from_json(value, "array<string>"), F.array(value)))
 
     older = requests.select("request_id", *[tokens(old).alias(f"_{new}") for new, old in OLDER_FILTER_NAMES.items()])
