@@ -88,6 +88,18 @@ def test_copies_are_found_among_texts_that_share_a_passage(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(rows, 2)
 
 
+def test_repeated_and_missing_ids(spark):
+    rng = random.Random(8)
+    first, second, third = (rng.sample(range(1000), 80) for _ in range(3))
+
+    def text(words, change=0):
+        return " ".join(f"w{w}" for w in [-change, *words][: len(words) + 1])
+
+    rows = [(5, text(first), ""), (5, text(second), ""), (2, text(first, 1), ""), (7, text(second, 1), ""), (None, text(third), ""), (9, text(third, 1), "")]
+    found = {(r.doc_id, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, SCHEMA), width=2).collect()}
+    assert found == {(5, 2), (2, 2), (5, 5), (7, 5), (None, 9), (9, 9)}
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(5, text, "x"), (5, text, "x"), (7, text, "y"), (None, text, "z"), (8, None, "n"), (9, "", "e"), (9, "", "e"), (3, "other words stand here alone", None)]
@@ -108,6 +120,7 @@ def test_boilerplate_lines_stay_on_their_first_page(spark):
     rows += [(k, f"Menu\nother text {k}", "b") for k in range(10, 12)] + [(20, None, "a"), (21, "", None), (None, " Menu \nlast", "a")]
     found = drop_boilerplate_lines(spark.createDataFrame(rows, SCHEMA).withColumn("n_lines", F.lit("clash")), site="sketch", max_share=0.5)
     texts = {r.doc_id: r.text for r in found.collect()}
+    assert all((r.n_dropped == 0) == (r.doc_id in (0, 10, 20, 21)) for r in found.collect() if r.doc_id != 11)
     assert texts[0] == rows[0][1]
     assert all(texts[k] == f"own text {k}\n" for k in range(1, 10))
     assert texts[10] == rows[10][1] and texts[20] is None and texts[21] == "" and texts[None] == "last"

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,12 @@ from venuescope.operators.graph import connected_components
 
 #: Share of the sketch from which two texts count as related to their anchor.
 RELATED = 0.25
+#: How far above the threshold an estimate must be for two texts to be surely linked.
+MARGIN = 0.13
+#: Longest list whose members are all compared with each other.
+SHORT = 6
+#: Pairs for each text from which the last lists are no longer few.
+FEW = 0.1
 
 
 def _set_keys(first: np.ndarray, keys: np.ndarray) -> pa.Array:
@@ -78,7 +85,7 @@ def _full_sets(width: int):
         for batch in W.slices(batches):
             first, keys = W.shingle_sets(W.Texts(batch.column("text")).words(), width)
             shingles = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(keys))
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), shingles], names=["set_key", "shingles"])
+            yield pa.RecordBatch.from_arrays([_set_keys(first, keys), shingles], names=["set_key", "shingles"])
 
     return run
 
@@ -163,9 +170,9 @@ def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least
     texts = classes.select("set_key", F.col("first_id").alias("doc_id")).join(needed, "set_key")
     texts = ws.table(texts, "needed")
     found = may_match(docs, bitmap(texts.select("doc_id")), "doc_id")
-    sets = found.join(texts, "doc_id").select("set_key", "text")
-    sets = sets.mapInArrow(_full_sets(width), "set_key binary, shingles array<long>").dropDuplicates(["set_key"])
-    sets = ws.table(sets, "sets")
+    # ids may repeat or be missing, so a set goes by the key of its own text
+    sets = found.select("text").mapInArrow(_full_sets(width), "set_key binary, shingles array<long>")
+    sets = ws.table(sets.join(texts, "set_key", "left_semi").dropDuplicates(["set_key"]), "sets")
     own, other = F.col("shingles"), F.col("anchor_shingles")
     compared = (
         pairs.join(sets, "set_key")
@@ -243,19 +250,24 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
     sketches = named.select("id", "set_key", "sketch")
     anchor_sketches = sketches.select(F.col("id").alias("anchor_id"), F.col("set_key").alias("anchor"), F.col("sketch").alias("anchor_sketch"))
     # Each turn's lists share one more value, which that turn's anchors have too,
-    # so there are at most as many turns as retained values.
-    pairs, used = None, []
+    # so there are at most as many turns as retained values. Short lists need no
+    # anchor and no further turn, nor do the last lists, once all their pairs are
+    # few beside the number of texts.
+    few, turn, related = classes.count() * FEW, 0, []
     while True:
-        turn = len(used) // 2
         shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
         lists = ws.table(values.join(shared, "value"), f"lists-{turn}")
-        used += [f"lists-{turn}", f"met-{turn}"]
-        if pairs is not None and lists.isEmpty():
+        ws.drop(f"met-{turn - 1}")
+        left = lists.agg(F.sum(F.col("members") - 1)).first()[0] or 0
+        if turn and not left:
             break
+        is_short = (F.col("members") <= SHORT) | F.lit(left / 2 <= few)
+        long = lists.filter(~is_short)
+        with_anchor = long.join(_anchors(long), "value").filter("id != anchor_id").groupBy("id", "anchor_id").agg(F.collect_set("last").alias("last"))
+        together = lists.filter(is_short).groupBy("value").agg(F.collect_set("id").alias("ids"))
+        in_short = together.select(F.explode("ids").alias("id"), "ids").select("id", F.explode(F.filter("ids", lambda x: x > F.col("id"))).alias("anchor_id"))
         met = (
-            lists.join(_anchors(lists), "value")
-            .filter("id != anchor_id")
-            .groupBy("id", "anchor_id").agg(F.collect_set("last").alias("last"))
+            with_anchor.unionByName(in_short.distinct(), allowMissingColumns=True)
             .join(sketches, "id")
             .join(anchor_sketches, "anchor_id")
             .withColumn("alike", _estimate(F.col("sketch"), F.col("anchor_sketch"), size))
@@ -263,13 +275,15 @@ def _anchored_pairs(ws: Workspace, classes: DataFrame, least: float, size: int)
         )
         # of the values that the anchor lacks, the next one after each shared value
         after = F.transform("last", lambda x: F.coalesce(F.get(F.filter("own", lambda y: y > x), F.lit(0)), F.get("own", F.lit(0))))
-        again = F.array_compact(F.array_distinct(after))
+        # what is linked to a text that is surely linked to the anchor is near the anchor
+        again = F.when(F.col("alike") < least + MARGIN, F.array_compact(F.array_distinct(after)))
         met = ws.table(met.select("id", "anchor_id", "set_key", "anchor", "alike", again.alias("again")), f"met-{turn}")
-        related = met.filter(F.col("alike") >= RELATED).select("set_key", "anchor")
-        pairs = related if pairs is None else pairs.union(related)
+        related.append(ws.table(met.filter(F.col("alike") >= RELATED).select("set_key", "anchor"), f"related-{turn}"))
+        ws.drop(f"lists-{turn}")
         values = met.select("id", "anchor_id", F.explode("again").alias("last")).select("id", F.xxhash64("anchor_id", "last").alias("value"), "last")
-    pairs = ws.table(pairs.distinct(), "pairs")
-    ws.drop(*used)
+        turn += 1
+    pairs = ws.table(reduce(DataFrame.union, related).distinct(), "pairs")
+    ws.drop(f"lists-{turn}", *(f"related-{k}" for k in range(turn)))
     return pairs
 
 
