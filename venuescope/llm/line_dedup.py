@@ -82,13 +82,14 @@ def drop_boilerplate_lines(
     kept = F.filter("_lines", lambda line: ~F.array_contains("_here", _key(line)) | (F.length(F.trim(line)) == 0))
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
     return (
-        docs.join(gone, page == F.col("_gone_from"), "left")
+        # one plan at every size: sorted by page, however short the list of lines is
+        docs.join(gone.hint("merge"), page == F.col("_gone_from"), "left")
         .withColumn("_lines", F.split("text", "\n", -1))
         .withColumn("_kept", F.when(F.size("_here") > 0, kept).otherwise(F.col("_lines")))
         .select(
             *columns,
             F.when(F.size("_kept") < F.size("_lines"), F.array_join("_kept", "\n")).otherwise(F.col("text")).alias("text"),
             F.greatest(F.size("_lines"), F.lit(0)).alias("n_lines"),
-            (F.size("_lines") - F.size("_kept")).alias("n_dropped"),
+            F.coalesce(F.size("_lines") - F.size("_kept"), F.lit(0)).alias("n_dropped"),
         )
     )
