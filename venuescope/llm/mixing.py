@@ -156,7 +156,8 @@ def cyclic_weights(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0)
 
 def word_count(text: str = "text"):
     """Number of `[^\\x20\\x09-\\x0D]+` in a text column; 0 for null."""
-    return F.coalesce(F.size(F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")), F.lit(0)).cast("long")
+    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    return F.size(words).cast("long")
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: int = 3) -> DataFrame:
@@ -166,14 +167,12 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: int = 3) -
     the schedule. Where a source's last block ends inside a document, the text
     is cut after the last word taken, with its words joined by blanks."""
     columns = [c for c in docs.columns if c not in ("turn", "position")]
-    keyed = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text")).alias("_doc"), word_count().alias("_size"))
+    keyed = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text"), "source").alias("_doc"), word_count().alias("_size"))
     _, slices = mix_sources(keyed.select(F.col("_doc").alias("doc_id"), "source", F.col("_size").alias("size")), weights, max_repeats)
-    taken = slices.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_s"), "start", "turn").agg(
-        F.min("position").alias("position"), F.sum("words").alias("_words")
-    )
-    # repeated rows are one text here and as many rows of `taken`
-    texts = keyed.dropDuplicates(["_doc", "source"])
+    taken = slices.groupBy(F.col("doc_id").alias("_doc"), "start", "turn").agg(F.min("position").alias("position"), F.sum("words").alias("_words"))
+    # repeated rows are one text here and as many rows of `taken`; both steps deal
+    # the texts out by the same key, so they are shuffled once
+    texts = keyed.dropDuplicates(["_doc"])
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     text = F.when(F.col("_words") < F.col("_size"), F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), " ")).otherwise(F.col("text"))
-    same = F.col("_doc").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_s"))
-    return texts.join(taken, same).select(*[text.alias("text") if c == "text" else c for c in columns], "turn", "position")
+    return texts.join(taken.hint("merge"), "_doc").select(*[text.alias("text") if c == "text" else c for c in columns], "turn", "position")
