@@ -201,12 +201,9 @@ def _links(ws: Workspace, docs: DataFrame, classes: DataFrame, width: int, least
     first = ws.table(direct.union(_links_through_nearest(items, least)), "first_links")
     ends = first.select(F.col("src").alias("id")).union(first.select(F.col("dst").alias("id"))).distinct()
     groups = connected_components(ends, first)
-    apart = (
-        near.filter("not linked").select("anchor", "set_key")
-        .join(groups.select(F.col("id").alias("set_key"), F.col("component").alias("own")), "set_key", "left")
-        .join(groups.select(F.col("id").alias("anchor"), F.col("component").alias("main")), "anchor", "left")
-        .filter("own is null or main is null or own != main").select("anchor", "set_key")
-    )
+    own, main = (groups.select(F.col("id").alias(of), F.col("component").alias(name)) for of, name in (("set_key", "group"), ("anchor", "main")))
+    near = near.join(own, "set_key", "left").withColumn("group", F.coalesce("group", "set_key"))
+    apart = near.filter("not linked").join(main, "anchor", "left").filter("main is null or group != main").select("anchor", "set_key")
     return ws.table(first.union(_links_beside_anchor(near, apart, least)), "links")
 
 
@@ -302,13 +299,15 @@ def _anchors(lists: DataFrame) -> DataFrame:
 
 
 def _links_beside_anchor(near: DataFrame, apart: DataFrame, least: float) -> DataFrame:
-    """All links of the texts (anchor, set_key) of `apart` with texts of the same
-    anchor. The test is part of the join, which so gives links and no candidates."""
-    text = F.struct("set_key", "c", "a", "e", "w", "differences")
+    """Links of the texts (anchor, set_key) of `apart` with texts of the same anchor,
+    one between any two groups so far. The test is part of the join, which so gives
+    links and no candidates."""
+    text = F.struct("set_key", "group", "c", "a", "e", "w", "differences")
     one = near.join(apart, ["anchor", "set_key"]).select("anchor", text.alias("one"))
     two = near.join(apart.select("anchor").distinct(), "anchor", "left_semi").select(F.col("anchor").alias("_anchor"), text.alias("two"))
     # at most so many differences can be common; enough of them must be
     most = F.least("one.a", "two.a") + F.least("one.e", "two.e")
     enough = most * (1 + least) >= F.col("one.w") + F.col("two.w") - (1 - least) * F.col("one.c") - 1e-6
-    links = one.join(two, (F.col("anchor") == F.col("_anchor")) & (F.col("one.set_key") != F.col("two.set_key")) & enough & _similar("one", "two", least))
-    return links.select(F.col("one.set_key").alias("src"), F.col("two.set_key").alias("dst"))
+    links = one.join(two, (F.col("anchor") == F.col("_anchor")) & (F.col("one.group") != F.col("two.group")) & enough & _similar("one", "two", least))
+    link = F.min(F.struct(F.col("one.set_key").alias("src"), F.col("two.set_key").alias("dst"))).alias("link")
+    return links.groupBy("one.group", "two.group").agg(link).select("link.*")
