@@ -167,7 +167,8 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, max_repeats: int = 3) -
     the schedule. Where a source's last block ends inside a document, the text
     is cut after the last word taken, with its words joined by blanks."""
     columns = [c for c in docs.columns if c not in ("turn", "position")]
-    keyed = docs.select(*columns, F.struct("doc_id", F.xxhash64("text").alias("text"), "source").alias("_doc"), word_count().alias("_size"))
+    key = F.to_json(F.struct("doc_id", F.xxhash64("text").alias("text"), "source"))
+    keyed = docs.select(*columns, key.alias("_doc"), word_count().alias("_size"))
     _, slices = mix_sources(keyed.select(F.col("_doc").alias("doc_id"), "source", F.col("_size").alias("size")), weights, max_repeats)
     taken = slices.groupBy(F.col("doc_id").alias("_doc"), "start", "turn").agg(F.min("position").alias("position"), F.sum("words").alias("_words"))
     # repeated rows are one text here and as many rows of `taken`; both steps deal
