@@ -45,6 +45,14 @@ def test_rules_and_models_judge_urls(spark):
     assert filter_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_query_strings_count_in_the_models(spark):
+    urls = [f"http://a{k}.org/page?flower=tulip{k}" for k in range(60)] + [f"http://a{k}.com/page?bonus=jackpot{k}" for k in range(60)]
+    pages = spark.createDataFrame(list(enumerate([*urls, "http://a7.net/page?flower=tulip7", "http://a7.net/page?bonus=jackpot7"])), "page_id long, url string")
+    found = {r.page_id: r for r in filter_urls(pages, RULES).collect()}
+    assert (found[120].verdict, found[121].verdict) == ("allow", "block")
+    assert found[120].path == found[121].path == "/page"
+
+
 def test_targets_are_shared_again(spark):
     sizes = spark.createDataFrame([("a", 1.0, 10), ("b", 2.0, 1000), ("c", 3.0, 10), (None, 1.0, 0)], "source string, weight double, source_size long")
     target = {r.source: r.target for r in mixing.source_targets(sizes).collect()}

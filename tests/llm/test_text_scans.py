@@ -41,6 +41,15 @@ def test_leaks_with_edits(spark):
     assert decontaminate.find_leaks(docs, benchmark.limit(0)).count() == 5
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    item = "What is the capital of Chad?"
+    texts = [f"Quiz:\nwhat is  the capital of chad? N'Djamena", "What is the capital of Chile?", "so what is the capital of Chad", "somewhat is the capital of chad?", "x" * 90_000 + " " + item]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, " "), (3, "hat is")], "item_id long, text string")
+    found = {r.doc_id: [tuple(x) for x in r.leaks] for r in decontaminate.find_leaks(docs, benchmark).collect()}
+    assert found == {0: [(1, 0)], 1: [], 2: [], 3: [], 4: [(1, 0)]}
+
+
 TEXTS = [
     None, "", " ", "a b", "Été à la mer | # $\nline\nline\n\nline ", "x y z a b c d e " * 3, "one\ntwo\r\none\r\n one",
     "Released under the MIT License.", "see the Apache License, Version 2.0 and CC BY-NC and cc by nc", " ".join(map(str, range(70_000))),
@@ -70,6 +79,19 @@ def test_outliers_of_their_own_kind(spark):
     assert all(found[k].kept for k in range(150))
 
 
+def test_verdicts_change_gently_as_a_source_grows(spark):
+    rng = random.Random(6)
+    words = lambda lengths: " ".join("".join(rng.choices("abcdefg", k=rng.choice(lengths))) for _ in range(60))
+    usual = [(k, words((3, 4, 5, 6)), "en", "big") for k in range(400)]
+    long_words = [(1000 + k, words((9, 10, 11)), "en", "small") for k in range(120)]
+    distance = {}
+    for n in (1, 99, 101):
+        docs = spark.createDataFrame(usual + long_words[:n], "doc_id long, text string, lang string, source string")
+        distance[n] = next(r.distance for r in rules.quality_rules(docs).collect() if r.doc_id == 1000)
+    assert distance[1] > distance[99] > distance[101]
+    assert abs(distance[101] - distance[99]) < 0.2 * distance[99]
+
+
 def test_license_phrases_and_notices(spark):
     docs = spark.createDataFrame([(k, t, 1) for k, t in enumerate(TEXTS)], "doc_id long, text string, license int")
     found = {r.doc_id: r.license for r in licenses.scan_licenses(docs).collect()}
@@ -124,6 +146,29 @@ def test_quality_on_held_out_texts():
     assert ((odd >= 0) & (odd <= 1)).all()
 
 
+def test_quality_reads_whole_texts(spark):
+    # made-up texts that differ only after 60,000 characters
+    rng = random.Random(8)
+    letters = lambda n: "".join(rng.choices("etaoinshr ", k=n))
+    rows = [(k, letters(60_000) + ("" if k % 2 else "%%# @@! " * 20) + letters(50)) for k in range(60)]
+    docs = spark.createDataFrame([*rows, (60, None), (61, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(60, None), (None, 1)], "doc_id long, quality int")
+    model = quality.fit_quality(docs, labels)
+    found = {r.doc_id: r.score for r in quality.score_quality(docs, model).collect()}
+    assert len(found) == 62 and min(found[k] for k in range(41, 60, 2)) > max(found[k] for k in range(40, 60, 2))
+    assert found[60] == found[61]
+    assert quality.score_quality(docs.limit(0), quality.fit_quality(docs.limit(0), labels)).count() == 0
+
+
+def test_quality_score_does_not_depend_on_stretches_or_neighbours(monkeypatch):
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abc %", k=n)) for n in (0, 1, 255, 256, 257, 5000, 300_000)]
+    model = quality.fit_network(texts[1:6], np.array([0, 1, 0, 1, 1], np.float32), epochs=1)
+    together = model.score(pa.array(texts))
+    monkeypatch.setattr(quality, "STRETCH", 3)
+    assert np.allclose(together, [model.score(pa.array([t]))[0] for t in texts])
+
+
 @pytest.mark.parametrize("size", [1, 50, 1 << 20])
 def test_slices_keep_all_rows(size):
     batch = pa.RecordBatch.from_arrays([pa.array(TEXTS)], names=["text"])

@@ -4,7 +4,8 @@ An item of n characters may differ by error_rate * n edits. It is split into
 one piece more than that. However the edits fall, one piece stays intact, so
 exact hits of pieces (found in one pass by an Aho-Corasick automaton) show
 every place where the item can stand. Myers' bit-parallel edit distance then
-verifies each place. Documents are only scanned, never shuffled.
+verifies each place. Short items, in which an edit changes too much, must stand
+in a text as they are, as whole words. Documents are only scanned, never shuffled.
 """
 
 from __future__ import annotations
@@ -56,11 +57,19 @@ def edit_distance_within(item: str, text: str) -> int:
     return best
 
 
+def _stands_alone(text: str, at: int, end: int) -> bool:
+    """Whether text[at:end] neither begins nor ends inside a word."""
+    return not (
+        (at > 0 and text[at - 1].isalnum() and text[at].isalnum()) or (end < len(text) and text[end].isalnum() and text[end - 1].isalnum())
+    )
+
+
 class Matcher:
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, exact_below: int):
         import ahocorasick
 
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items]
+        self.exact_below = exact_below
+        self.items = [(i, t, int(len(t) * error_rate) if len(t) >= exact_below else 0) for i, t in items]
         found = defaultdict(list)
         for k, (_, text, errors) in enumerate(self.items):
             for offset, piece in pieces(text, errors):
@@ -83,6 +92,10 @@ class Matcher:
                 at = end + 1 - length - offset
                 if best.get(item_id) == 0 or (k, at) in tried:
                     continue
+                if len(item) < self.exact_below:
+                    if _stands_alone(text, at, end + 1):
+                        best[item_id] = 0
+                    continue
                 tried.add((k, at))
                 if text.startswith(item, max(at, 0)):
                     best[item_id] = 0
@@ -93,37 +106,38 @@ class Matcher:
         return sorted(best.items())
 
 
-def _matcher(items: list[tuple[int, str]], error_rate: float):
+def _matcher(items: list[tuple[int, str]], error_rate: float, exact_below: int):
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 
     def prepare():
-        match = Matcher(items, error_rate)
+        match = Matcher(items, error_rate, exact_below)
         return lambda column: pa.array([[{"item_id": i, "distance": d} for i, d in match(t.as_py())] for t in column], kind)
 
     return prepare
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_chars: int = 40) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, exact_below: int = 40) -> DataFrame:
     """docs: (text, ...); benchmark: (item_id, text). Returns the input columns
     and leaks, an array of (item_id, distance) ordered by item_id, empty for a
     clean document (a column of that name is replaced).
 
     Texts are compared in lower case, with white space as single blanks. Items
-    shorter than min_chars after that occur in any text by chance and are left
-    out, as are null ones. Benchmark items are read in blocks of bounded size;
-    each block is one more scan over the documents.
+    shorter than exact_below characters after that are found only without edits
+    and as whole words; an item of one common word is thus found in every text
+    with that word. Null and blank items are found nowhere. Benchmark items are
+    read in blocks of bounded size; each block is one more scan over the documents.
     """
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(LEAKS))
     block: list[tuple[int, str]] = []
     size = 0
 
     def scanned(df: DataFrame) -> DataFrame:
-        found = add_column(df, "_found", LEAKS, _matcher(block, error_rate))
+        found = add_column(df, "_found", LEAKS, _matcher(block, error_rate, exact_below))
         return found.withColumn("leaks", F.array_sort(F.concat("leaks", "_found"))).drop("_found")
 
     for row in benchmark.select("item_id", "text").filter("text is not null").toLocalIterator():
         item = normalised(row["text"])
-        if len(item) < min_chars:
+        if not item:
             continue
         if size + len(item) > BLOCK_CHARS:
             out, block, size = scanned(out), [], 0

@@ -9,6 +9,7 @@ into one probability. Everything is numpy, in training and in scoring.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuescope.llm.words import Texts, add_column
+from venuescope.llm.workspace import Workspace
 
 WIDTH, FILTERS, CHUNK = 6, 16, 256
-#: Characters of a labelled text that training draws its chunks from.
-TRAINING_CHARS = 50_000
+#: Chunks whose responses are in memory at the same time.
+STRETCH = 256
 
 
 @dataclass
@@ -37,46 +39,63 @@ class ByteNetwork:
         """The filters by pairs of neighbouring bytes, which halves the look-ups."""
         return [(self.filters[k][:, None] + self.filters[k + 1][None]).reshape(-1, FILTERS) for k in range(0, WIDTH, 2)]
 
+    def _pooled(self, text: np.ndarray) -> Iterator[np.ndarray]:
+        """The largest response of every filter in each chunk, a stretch of chunks at a time."""
+        n = len(text) // CHUNK + 1
+        for at in range(0, n, STRETCH):
+            size = min(STRETCH, n - at) * CHUNK
+            part = np.zeros(size + WIDTH, np.uint8)
+            piece = text[at * CHUNK : at * CHUNK + len(part)]
+            part[: len(piece)] = piece
+            pair = part[:-1].astype(np.int64) << 8 | part[1:]
+            response = np.take(self.pairs[0], pair[:size], axis=0, mode="clip")
+            for k in range(1, WIDTH // 2):
+                response += np.take(self.pairs[k], pair[2 * k : 2 * k + size], axis=0, mode="clip")
+            yield np.maximum(np.maximum.reduceat(response, np.arange(0, size, CHUNK), axis=0) + self.bias, 0)
+
+    def hidden(self, text: np.ndarray) -> np.ndarray:
+        most, total, n = np.zeros(FILTERS, np.float32), np.zeros(FILTERS), 0
+        for pooled in self._pooled(text):
+            most = np.maximum(most, pooled.max(axis=0))
+            total += pooled.sum(axis=0, dtype=np.float64)
+            n += len(pooled)
+        return np.concatenate([most, total / n])
+
     def score(self, column: pa.Array) -> np.ndarray:
         texts = Texts(column)
-        lengths = np.diff(texts.offsets)
-        begin = texts.offsets[:-1] + WIDTH * np.arange(texts.n)  # each text is followed by WIDTH zero bytes
-        padded = np.zeros(len(texts.data) + WIDTH * (texts.n + 1), np.uint8)
-        padded[np.arange(len(texts.data)) + np.repeat(WIDTH * np.arange(texts.n), lengths)] = texts.data
-        n = len(padded) - WIDTH
-        pair = padded[:-1].astype(np.int64) << 8 | padded[1:]
-        response, more = np.empty((2, n, FILTERS), np.float32)
-        np.take(self.pairs[0], pair[:n], axis=0, out=response, mode="clip")
-        for k in range(1, WIDTH // 2):
-            np.take(self.pairs[k], pair[2 * k : 2 * k + n], axis=0, out=more, mode="clip")
-            response += more
-        chunks = lengths // CHUNK + 1
-        first = np.cumsum(chunks) - chunks
-        at = np.repeat(begin, chunks) + CHUNK * (np.arange(chunks.sum()) - np.repeat(first, chunks))
-        pooled = np.maximum(np.maximum.reduceat(response, at, axis=0) + self.bias, 0)
-        most = np.maximum.reduceat(pooled, first, axis=0)
-        mean = np.add.reduceat(pooled, first, axis=0) / chunks[:, None]
-        return _sigmoid(np.concatenate([most, mean], axis=1) @ self.out + self.level).astype(np.float64)
+        hidden = [self.hidden(texts.data[a:b]) for a, b in zip(texts.offsets, texts.offsets[1:])]
+        return _sigmoid(np.array(hidden).reshape(-1, 2 * FILTERS) @ self.out + self.level)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _chunks(text: bytes, most: int) -> np.ndarray:
+def _chunks(text: bytes) -> np.ndarray:
     """The text's chunks with the bytes that their last windows reach into."""
     n = len(text) // CHUNK + 1
     padded = np.zeros(n * CHUNK + WIDTH, np.uint8)
     padded[: len(text)] = np.frombuffer(text, np.uint8)
-    take = np.unique(np.linspace(0, n - 1, min(n, most)).astype(int))
-    return padded[(take * CHUNK)[:, None] + np.arange(CHUNK + WIDTH - 1)]
+    return np.lib.stride_tricks.sliding_window_view(padded, CHUNK + WIDTH - 1)[::CHUNK]
+
+
+def _strongest(filters: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and value of each filter's largest response in every chunk."""
+    where, value = np.empty((len(x), FILTERS), np.int64), np.empty((len(x), FILTERS), np.float32)
+    for a in range(0, len(x), STRETCH):
+        part = x[a : a + STRETCH]
+        response = filters[0][part[:, :CHUNK]]
+        for k in range(1, WIDTH):
+            response += filters[k][part[:, k : k + CHUNK]]
+        where[a : a + STRETCH] = at = response.argmax(axis=1)
+        value[a : a + STRETCH] = np.take_along_axis(response, at[:, None, :], axis=1)[:, 0]
+    return where, value
 
 
 def fit_network(
-    texts: list[str | None], good: np.ndarray, epochs: int = 8, batch: int = 16, rate: float = 0.01, most_chunks: int = 12, seed: int = 7
+    texts: list[str | None], good: np.ndarray, epochs: int = 8, batch: int = 16, rate: float = 0.01, seed: int = 7
 ) -> ByteNetwork:
-    """Adam on the log loss. Training looks at up to most_chunks chunks, spread
-    over each text; scoring reads every byte."""
+    """Adam on the log loss. Like scoring, training reads every byte of each text."""
     rng = np.random.default_rng(seed)
     share = min(max(float(np.mean(good)) if len(good) else 0.5, 0.01), 0.99)
     p = {
@@ -84,7 +103,7 @@ def fit_network(
         "out": rng.normal(0, 0.1, 2 * FILTERS).astype(np.float32), "level": np.full(1, np.log(share / (1 - share)), np.float32),
     }
     first, second = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
-    pieces = [_chunks((t or "").encode(), most_chunks) for t in texts]
+    pieces = [_chunks((t or "").encode()) for t in texts]
     step, total = 0, max(epochs * (len(pieces) // batch + 1), 1)
     for _ in range(epochs):
         order = rng.permutation(len(pieces))
@@ -94,11 +113,8 @@ def fit_network(
             x = np.concatenate([pieces[i] for i in ids])
             doc = np.repeat(np.arange(len(ids)), counts)
             start = np.cumsum(counts) - counts
-            response = p["filters"][0][x[:, :CHUNK]]
-            for k in range(1, WIDTH):
-                response += p["filters"][k][x[:, k : k + CHUNK]]
-            where = response.argmax(axis=1)  # (chunks, FILTERS)
-            pooled = np.maximum(np.take_along_axis(response, where[:, None, :], axis=1)[:, 0] + p["bias"], 0)
+            where, value = _strongest(p["filters"], x)
+            pooled = np.maximum(value + p["bias"], 0)
             most = np.maximum.reduceat(pooled, start, axis=0)
             hidden = np.concatenate([most, np.add.reduceat(pooled, start, axis=0) / counts[:, None]], axis=1)
             error = (_sigmoid(hidden @ p["out"] + p["level"]) - good[ids]) / len(ids)
@@ -119,14 +135,25 @@ def fit_network(
     return ByteNetwork(p["filters"], p["bias"], p["out"], float(p["level"][0]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000) -> ByteNetwork:
-    """docs: (doc_id, text); labels: (doc_id, quality), 1 for good. Fits on at
-    most sample_rows labelled documents, drawn by a hash of their ids."""
+def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 3000, sample_bytes: int = 64 << 20) -> ByteNetwork:
+    """docs: (doc_id, text); labels: (doc_id, quality), 1 for good. Fits on the
+    whole texts of at most sample_rows labelled documents, drawn by a hash of
+    their ids. A text that would take their sum beyond sample_bytes is passed
+    over. A document with both labels counts once as good and once as bad."""
+    ws = Workspace(docs.sparkSession, "quality")
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).filter("doc_id is not null and quality in (0, 1)")
-    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
-    rows = docs.select("doc_id", F.substring("text", 1, TRAINING_CHARS).alias("text")).join(F.broadcast(drawn), "doc_id")
-    rows = sorted(rows.select("doc_id", "text", "quality").limit(sample_rows).collect(), key=lambda r: (r["doc_id"], r["text"] or ""))
-    return fit_network([r["text"] for r in rows], np.array([r["quality"] for r in rows], np.float32))
+    order = [F.xxhash64("doc_id"), "doc_id", "quality"]
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter(F.octet_length("text") <= sample_bytes)
+    rows = ws.table(rows.join(F.broadcast(labels.orderBy(*order).limit(sample_rows)), "doc_id"), "sample")
+    texts, good, left = [], [], sample_bytes
+    for row in rows.orderBy(*order, "text").limit(sample_rows).toLocalIterator():
+        size = len(row["text"].encode())
+        if size <= left:
+            texts.append(row["text"])
+            good.append(row["quality"])
+            left -= size
+    ws.drop("sample")
+    return fit_network(texts, np.array(good, np.float32))
 
 
 def score_quality(docs: DataFrame, model: ByteNetwork) -> DataFrame:

@@ -7,8 +7,13 @@ and quartile ranges, each step keeps the TRIMMED share of documents nearest to
 the current centre and takes their mean and covariance. Texts whose Mahalanobis
 distance from the centre is beyond the cutoff are rejected.
 
+Every source has an estimate of its own, whatever its size. Each figure in it is
+averaged with that of its language, which counts as much as PRIOR documents, and
+a language's with that of all documents. A small source is thus judged much like
+its language, and its own habits count the more the larger it grows.
+
 All documents take part in the estimates. A step is one approximate quantile
-and one sum per group, both combined before the shuffle, so a group may hold
+and one mean per group, both combined before the shuffle, so a group may hold
 any share of the rows.
 """
 
@@ -27,6 +32,7 @@ from venuescope.llm.workspace import Workspace
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 8
 TRIMMED = 0.75
+PRIOR = 100
 #: Median of the chi-square distribution with as many degrees of freedom as there are features.
 MEDIAN_DISTANCE = 3.3567
 #: Least standard deviation of each feature, so that a constant one doesn't reject every deviation.
@@ -87,15 +93,29 @@ def _features() -> list[Column]:
     return [F.log(F.greatest("word_chars", F.lit(1)) / n), F.log1p(F.col("n_symbols") / n), F.log1p(F.col("n_dup_lines") / F.sqrt(n)), F.col("n_repeat_words") / n]
 
 
+def _by_group(ws: Workspace, name: str, points: DataFrame, figures: list[Column]) -> DataFrame:
+    """(kind, figures): aggregates over the points of each source within a
+    language, averaged with those of its language and of all documents. Points
+    without `x` don't count."""
+    figures = F.array(*[f.cast("double") for f in figures])
+    levels = points.rollup("lang", "kind").agg(F.grouping_id().alias("level"), F.count("x").alias("n"), figures.alias("own"))
+    levels = ws.table(levels, name)
+    towards = lambda upper: F.zip_with(
+        "own", upper, lambda a, b: (F.coalesce(a, F.lit(0.0)) * F.col("n") + b * PRIOR) / (F.col("n") + PRIOR)
+    )
+    every = levels.filter("level = 3").select(F.col("own").alias("all"))
+    langs = levels.filter("level = 1").join(F.broadcast(every)).select("lang", towards("all").alias("upper"))
+    return levels.filter("level = 0").join(langs, "lang").select("kind", towards("upper").alias("figures"))
+
+
 def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mean and inverse covariance from each group's sums."""
+    """Mean and inverse covariance from each group's mean features and products."""
     p = len(LEAST_SPREAD)
     floor = np.diag(np.square(LEAST_SPREAD))
     for batch in batches:
-        n = batch.column("n").to_numpy(zero_copy_only=False).astype(float)
-        sums = np.array(batch.column("sums").to_pylist(), float).reshape(len(n), p + p * p) / n[:, None]
-        mean = sums[:, :p]
-        spread = sums[:, p:].reshape(-1, p, p) - mean[:, :, None] * mean[:, None, :]
+        moments = np.array(batch.column("figures").to_pylist(), float).reshape(-1, p + p * p)
+        mean = moments[:, :p]
+        spread = moments[:, p:].reshape(-1, p, p) - mean[:, :, None] * mean[:, None, :]
         inverse = np.linalg.inv(spread + floor)
         yield pa.RecordBatch.from_arrays(
             [batch.column("kind"), pa.array(mean.tolist(), pa.list_(pa.float64())), pa.array(inverse.reshape(-1, p * p).tolist(), pa.list_(pa.float64()))],
@@ -111,7 +131,7 @@ def _distance() -> Column:
 
 
 def quality_rules(
-    docs: DataFrame, min_words: int = 20, max_repeated_percent: int = 30, cutoff: float = 60.0, least_group: int = 100, steps: int = 4
+    docs: DataFrame, min_words: int = 20, max_repeated_percent: int = 30, cutoff: float = 60.0, steps: int = 4
 ) -> DataFrame:
     """docs: (doc_id, text, lang, source). Returns one row per input row: doc_id,
     the COUNTS of the whole text, base_failed (too few words, or too many of
@@ -119,48 +139,42 @@ def quality_rules(
     base_failed) and kept.
 
     Null and empty texts have no words and fail. Missing languages and sources
-    form groups of their own. Sources with fewer than least_group documents in a
-    language are judged together, as are small languages. Other columns are
-    ignored, and repeated rows are judged alike.
+    form groups of their own. Other columns are ignored, and repeated rows are
+    judged alike.
     """
     ws = Workspace(docs.sparkSession, "quality-rules")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     columns = [docs[c].cast(t).alias(c) for c, t in (("doc_id", "long"), ("text", "string"), ("lang", "string"), ("source", "string"))]
     counted = docs.select(*columns).mapInArrow(_count, "doc_id long, lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS))
-    counted = ws.table(counted.withColumn("base_failed", failed), "counted")
-    good = counted.filter("not base_failed")
-    groups = good.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"))
-    by_lang = groups.groupBy(F.col("lang").alias("_l")).agg(F.sum(F.when(F.col("n") < least_group, F.col("n"))).alias("small"))
-    key = F.when(F.col("n") >= least_group, F.to_json(F.struct("lang", "source"))).when(F.col("small") >= least_group, F.to_json(F.struct("lang")))
-    groups = groups.join(by_lang, F.col("lang").eqNullSafe(F.col("_l"))).select(
-        F.col("lang").alias("_l"), F.col("source").alias("_s"), F.coalesce(key, F.lit("other")).alias("kind")
-    )
-    groups = ws.table(groups, "groups")
-    same = F.col("lang").eqNullSafe(F.col("_l")) & F.col("source").eqNullSafe(F.col("_s"))
-    points = counted.join(groups, same, "left").withColumn("x", F.array(*_features()))
-    fitted = points.filter("not base_failed").select("kind", "x")
+    # as JSON, missing languages and sources are keys like any other
+    keys = [F.to_json(F.struct("lang", "source")).alias("kind"), F.to_json(F.struct("lang")).alias("lang")]
+    counted = ws.table(counted.select("doc_id", *keys, *COUNTS, failed.alias("base_failed"), F.array(*_features()).alias("x")), "counted")
+    fitted = counted.filter("not base_failed").select("lang", "kind", "x")
 
     p = range(len(LEAST_SPREAD))
-    quartiles = fitted.groupBy("kind").agg(*[F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in p])
-    variance = [F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) + LEAST_SPREAD[i] ** 2 for i in p]
+    quartiles = [F.percentile_approx(F.col("x")[i], [0.25, 0.5, 0.75], 1000) for i in p]
+    start = _by_group(ws, "start", fitted, [q[k] for q in quartiles for k in range(3)])
+    figure = lambda i, k: F.col("figures")[3 * i + k]
+    variance = [F.pow((figure(i, 2) - figure(i, 0)) / 1.349, 2) + LEAST_SPREAD[i] ** 2 for i in p]
     model = ws.table(
-        quartiles.select(
-            "kind", F.array(*[F.col(f"q{i}")[1] for i in p]).alias("mean"),
+        start.select(
+            "kind", F.array(*[figure(i, 1) for i in p]).alias("mean"),
             F.array(*[1 / variance[i] if i == j else F.lit(0.0) for i in p for j in p]).alias("inverse"),
         ),
         "model0",
     )
+    moments = [F.avg(F.col("x")[i]) for i in p] + [F.avg(F.col("x")[i] * F.col("x")[j]) for i in p for j in p]
     for step in range(1, steps + 1):
-        measured = fitted.join(model, "kind").select("kind", "x", _distance().alias("d"))
-        near = ws.table(measured.groupBy("kind").agg(F.percentile_approx("d", TRIMMED, 1000).alias("most")), f"near{step}")
-        sums = [F.sum(F.col("x")[i]) for i in p] + [F.sum(F.col("x")[i] * F.col("x")[j]) for i in p for j in p]
-        kept = measured.join(near, "kind").filter("d <= most").groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.array(*sums).alias("sums"))
-        model = ws.table(kept.mapInArrow(_estimates, "kind string, mean array<double>, inverse array<double>"), f"model{step}")
+        measured = fitted.join(model, "kind").select("lang", "kind", "x", _distance().alias("d"))
+        near = _by_group(ws, f"near{step}", measured, [F.percentile_approx("d", TRIMMED, 1000)])
+        kept = measured.join(near, "kind").withColumn("x", F.when(F.col("d") <= F.col("figures")[0], F.col("x")))
+        model = ws.table(_by_group(ws, f"moments{step}", kept, moments).mapInArrow(_estimates, "kind string, mean array<double>, inverse array<double>"), f"model{step}")
     # the nearest documents understate the spread; the median distance sets the scale right
-    scale = fitted.join(model, "kind").groupBy("kind").agg(F.percentile_approx(_distance(), 0.5, 1000).alias("middle"))
+    measured = fitted.join(model, "kind").select("lang", "kind", "x", _distance().alias("d"))
+    scale = _by_group(ws, "middle", measured, [F.percentile_approx("d", 0.5, 1000)]).select("kind", F.col("figures")[0].alias("middle"))
     model = ws.table(model.join(scale, "kind"), "model")
     distance = F.when(~F.col("base_failed"), _distance() / F.greatest(F.col("middle") / MEDIAN_DISTANCE, F.lit(1.0)))
     return (
-        points.join(model, "kind", "left").withColumn("distance", distance)
+        counted.join(model, "kind", "left").withColumn("distance", distance)
         .select("doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))
     )

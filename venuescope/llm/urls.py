@@ -37,6 +37,14 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, "^[^/?#]*", 0), UPPER, LOWER), F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1)
 
 
+def spelling(url: str = "url") -> Column:
+    """Everything after the first "://", query string included, with the host in lower case."""
+    at = F.coalesce(F.instr(url, "://"), F.lit(0))
+    rest = F.when(at > 0, F.substring(F.col(url), at + 3, F.length(url))).otherwise("")
+    host = F.regexp_extract(rest, "^[^/?#]*", 0)
+    return F.concat(F.translate(host, UPPER, LOWER), F.substring(rest, F.length(host) + 1, F.length(rest)))
+
+
 def matching_rule(rules: Sequence[tuple[str, str]]) -> Column:
     """The longest rule (verdict, host/path) that fits `host` and `path`, or null.
     A rule holds for its host and all subdomains, and for all paths that start with its own."""
@@ -78,7 +86,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], tail: float
     per input row: page_id, host, path, rule (null if none fits), score and
     verdict: the rule's, else block if the score is below the cut-off. That lies
     halfway between the scores that all but a `tail` of the allowed URLs exceed
-    and all but a `tail` of the blocked ones stay below.
+    and all but a `tail` of the blocked ones stay below. The models read whole
+    URLs, query strings included; rules look at host and path only.
 
     Null URLs and URLs without "://" have an empty host and path and are judged
     by the models as an empty text. Unless the rules allow some URLs and block
@@ -87,12 +96,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], tail: float
     """
     ws = Workspace(pages.sparkSession, "url-filter")
     host, path = host_and_path()
-    judged = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", matching_rule(rules))
+    judged = pages.select("page_id", host.alias("host"), path.alias("path"), spelling().alias("text")).withColumn("rule", matching_rule(rules))
     allowed = [rule for verdict, rule in rules if verdict == "allow"]
     judged = judged.withColumn("allowed", F.when(F.col("rule").isNotNull(), F.col("rule").isin(allowed)))
-    text = F.concat("host", "path")
-    urls = judged.groupBy(F.xxhash64(text).alias("key")).agg(
-        F.first(text).alias("text"), F.first("allowed").alias("allowed"), F.count(F.lit(1)).alias("pages")
+    urls = judged.groupBy(F.xxhash64("text").alias("key")).agg(
+        F.first("text").alias("text"), F.first("allowed").alias("allowed"), F.count(F.lit(1)).alias("pages")
     )
     urls = ws.table(urls, "urls")
     spelled = urls.select("key", "allowed", "pages", F.explode(_sequences(F.col("text"))).alias("seq"))
@@ -115,6 +123,6 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], tail: float
     passes = F.lit(True) if cut is None else F.col("score") >= cut
     ws.drop("urls", "counts", "ratios")
     return (
-        judged.withColumn("key", F.xxhash64(text)).join(scores, "key", "left")
+        judged.withColumn("key", F.xxhash64("text")).join(scores, "key", "left")
         .select("page_id", "host", "path", "rule", "score", F.when(F.coalesce("allowed", passes), "allow").otherwise("block").alias("verdict"))
     )
