@@ -671,3 +671,24 @@ def venue_master(spark: SparkSession, base_dir: str, target: str | None = None)
     venues = Layers.shared(spark, base_dir).venues
     clusters = sr.venue_duplicate_clusters(venues, sr.duplicate_venue_candidates(venues))
     return directory.write_venue_master(venues, clusters, target or scratch_path(spark, "venue_master"))
+
+
+def open_venues_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    from venuescope.plans import hours
+
+    layers = Layers.shared(spark, base_dir)
+    return hours.open_venues_by_hour(layers.open_venues, layers.places)
+
+
+def unmet_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid requests for a cuisine in a known area, against the open venues there."""
+    from venuescope.plans import demand
+    from venuescope.plans import requests as rq
+
+    layers = Layers.shared(spark, base_dir)
+    wanted = _valid_requests(layers).filter("lower(location_mode) is distinct from 'exclude'").select("request_id")
+    cuisines = rq.detect_cuisine_keyword(layers.raw.search_requests).filter("cuisine is not null").select("request_id", "cuisine")
+    placed = layers.request_areas.filter("matched").select("request_id", "area_id", "area_name")
+    sessions = layers.raw.search_requests.select("request_id", "session_id")
+    requests = wanted.join(cuisines, "request_id").join(placed, "request_id").join(sessions, "request_id")
+    return demand.unmet_demand(requests, layers.open_venues, layers.raw.search_areas)
