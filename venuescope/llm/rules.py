@@ -103,8 +103,9 @@ def _by_group(ws: Workspace, name: str, points: DataFrame, figures: list[Column]
     towards = lambda upper: F.zip_with(
         "own", upper, lambda a, b: (F.coalesce(a, F.lit(0.0)) * F.col("n") + b * PRIOR) / (F.col("n") + PRIOR)
     )
-    every = levels.filter("level = 3").select(F.col("own").alias("all"))
-    langs = levels.filter("level = 1").join(F.broadcast(every)).select("lang", towards("all").alias("upper"))
+    every = levels.filter("level = 3").select("own").first()  # one row; none if there are no points
+    overall = F.array(*[F.lit(v) for v in (every["own"] if every else [0.0])])
+    langs = levels.filter("level = 1").select("lang", towards(overall).alias("upper"))
     return levels.filter("level = 0").join(langs, "lang").select("kind", towards("upper").alias("figures"))
 
 
