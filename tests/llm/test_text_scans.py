@@ -79,6 +79,12 @@ def test_outliers_of_their_own_kind(spark):
     assert all(found[k].kept for k in range(150))
 
 
+def test_rules_without_rows_to_compare(spark):
+    docs = spark.createDataFrame([(1, None, None, None), (2, "", "en", "s")], "doc_id long, text string, lang string, source string")
+    assert [r.kept for r in rules.quality_rules(docs).collect()] == [False, False]
+    assert rules.quality_rules(docs.limit(0)).count() == 0
+
+
 def test_verdicts_change_gently_as_a_source_grows(spark):
     rng = random.Random(6)
     words = lambda lengths: " ".join("".join(rng.choices("abcdefg", k=rng.choice(lengths))) for _ in range(60))
