@@ -48,3 +48,15 @@ def test_grid_join_is_an_equi_join_on_cells(spark, sf_small):
     venues = staging.open_restaurants(staging.stage_restaurants(raw.restaurants))
     plan = _plan(transit_access(venues, staging.stage_transit_stops(raw.transit_stops)))
     assert "_cy" in plan and "_cx" in plan and ("HashJoin" in plan or "SortMergeJoin" in plan)
+
+
+def _above_the_pairs(df) -> str:
+    """The plan's steps after the topmost join, which makes the pairs."""
+    lines = _plan(df).split("== Initial Plan ==")[-1].splitlines()
+    return "\n".join(lines[: next(i for i, line in enumerate(lines) if "Join" in line)])
+
+
+@pytest.mark.parametrize("name", ["transit", "nearest_stops"])
+def test_pairs_are_not_shuffled(spark, sf_small, name):
+    steps = _above_the_pairs(getattr(Layers(spark, sf_small), name))
+    assert "Exchange" not in steps
