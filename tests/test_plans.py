@@ -4,7 +4,7 @@ pruned scans."""
 import pytest
 
 from venuescope import jobs
-from venuescope.plans import staging
+from venuescope.plans import resolution, staging
 from venuescope.plans.layers import Layers
 from venuescope.plans.rollups import transit_access
 from venuescope.sources.tables import RawTables
@@ -56,7 +56,16 @@ def _above_the_pairs(df) -> str:
     return "\n".join(lines[: next(i for i, line in enumerate(lines) if "Join" in line)])
 
 
-@pytest.mark.parametrize("name", ["transit", "nearest_stops"])
+@pytest.mark.parametrize("name", ["transit", "nearest_stops", "city1_matches", "unified"])
 def test_pairs_are_not_shuffled(spark, sf_small, name):
     steps = _above_the_pairs(getattr(Layers(spark, sf_small), name))
     assert "Exchange" not in steps
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_best_inspections_equal_those_of_all_matches(spark, request, folder):
+    layers = Layers(spark, request.getfixturevalue(folder))
+    every = resolution.unify_inspections(layers.city1_matches, layers.city2_matches)
+    best = layers.unified.select(*resolution.UNIFIED_COLUMNS)
+    assert best.count() == every.count() > 0
+    assert best.exceptAll(every).count() == 0
