@@ -88,3 +88,24 @@ def test_exact_radius_transit_access_keeps_what_the_box_clips(spark, sf_small):
     keys = {(r.restaurant_id, r.stop_id, r.stop_name) for r in exact}
     assert box <= keys and len(keys) > len(box)
     assert max(r.distance_meters for r in exact) <= 1500
+
+
+def test_nearest_k_meets_few_targets_in_a_crowd(spark, monkeypatch):
+    from venuescope.operators import spatial
+
+    met, pairs_of = [], spatial.true_radius_pairs
+
+    def counted(*args, **kwargs):
+        pairs = pairs_of(*args, **kwargs)
+        met.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(spatial, "true_radius_pairs", counted)
+    points = spark.createDataFrame([(i, 42.36 + i * 1e-4, -71.06) for i in range(20)], "p long, p_lat double, p_lng double")
+    targets = spark.createDataFrame([(i, 42.355 + i * 2e-5, -71.06) for i in range(600)], "t long, t_lat double, t_lng double")
+    got = spatial.nearest_k(
+        points, targets, point_key="p", point_lat="p_lat", point_lng="p_lng", target_lat="t_lat", target_lng="t_lng", k=3,
+        order_tail=[F.col("t").asc()],
+    )
+    assert {(r.p, r.t) for r in got.collect() if r["rank"] == 1} == {(i, 250 + 5 * i) for i in range(20)}
+    assert sum(met) < 20 * 600 / 10
