@@ -69,3 +69,11 @@ def test_best_inspections_equal_those_of_all_matches(spark, request, folder):
     best = layers.unified.select(*resolution.UNIFIED_COLUMNS)
     assert best.count() == every.count() > 0
     assert best.exceptAll(every).count() == 0
+
+
+def test_establishments_are_compared_once_for_all_their_violations(spark, sf_small, monkeypatch):
+    sides, pairs_of = [], resolution.grid_pairs
+    monkeypatch.setattr(resolution, "grid_pairs", lambda v, c, **how: sides.append(c) or pairs_of(v, c, **how))
+    layers = Layers(spark, sf_small)
+    assert layers.city2_matches.count() > 0
+    assert sides[0].count() == layers.cases.select("establishment_name", "latitude", "longitude").distinct().count() < layers.cases.count()
