@@ -109,3 +109,23 @@ def test_nearest_k_meets_few_targets_in_a_crowd(spark, monkeypatch):
     )
     assert {(r.p, r.t) for r in got.collect() if r["rank"] == 1} == {(i, 250 + 5 * i) for i in range(20)}
     assert sum(met) < 20 * 600 / 10
+
+
+def test_nearest_stops_are_found_without_pairing_all_stops(spark, monkeypatch):
+    from venuescope.plans import rollups
+
+    met, access = [], rollups.transit_access
+
+    def counted(*args):
+        pairs = access(*args)
+        met.append(pairs.count())
+        return pairs
+
+    # made up: a line of 3,000 stops with 20 venues on it and one venue far from all
+    stops = spark.range(3000).selectExpr("'s' || id stop_id", "'Stop' stop_name", "true is_wheelchair_accessible", "42.35 + id * 4e-6 latitude", "-71.06D longitude")
+    venues = spark.range(21).selectExpr("'v' || id restaurant_id", "if(id = 20, 42.371, 42.351 + id * 5e-4) latitude", "-71.06D longitude")
+    every = rollups.nearest_stops(access(venues, stops))
+    monkeypatch.setattr(rollups, "transit_access", counted)
+    got = rollups.search_nearest_stops(venues, stops)
+    assert got.count() == every.count() == 210 and got.exceptAll(every).count() == 0
+    assert sum(met) < 21 * 3000 / 3
