@@ -2,9 +2,10 @@
 pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from venuescope import jobs
-from venuescope.plans import resolution, staging
+from venuescope.plans import evidence, resolution, rollups, staging
 from venuescope.plans.layers import Layers
 from venuescope.plans.rollups import transit_access
 from venuescope.sources.tables import RawTables
@@ -71,6 +72,28 @@ def test_best_inspections_equal_those_of_all_matches(spark, request, folder):
     assert best.exceptAll(every).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_shared_evidence_gives_the_rollup_of_all_matches(spark, request, folder):
+    layers = Layers(spark, request.getfixturevalue(folder))
+    every = rollups.inspection_aggregates(layers.open_venues, layers.unified)
+    assert layers.aggregates.count() == every.count() > 0
+    assert layers.aggregates.exceptAll(every).count() == 0
+
+
+def test_venues_that_share_a_word_share_their_findings(spark):
+    # made up: 40 venues and 50 businesses of one postal code, all named after the harbor
+    venues = spark.sql(
+        "select 'v' || id restaurant_id, 'HARBOR CAFE ' || id restaurant_name, id || ' Pier' street_address, 'Boston' city, '02110' postal_code from range(40)"
+    )
+    rows = spark.sql(
+        "select 'i' || id inspection_id, 'HARBOR BAR ' || id business_name, 'L' || id license_no, date'2026-11-01' - int(id) inspection_date, "
+        "'PASS' inspection_result, 'C1' violation_code, 'HIGH' violation_severity, 3 violation_severity_score, id || ' Quay' street_address, "
+        "'Boston' city, '02110' postal_code from range(50)"
+    ).withColumn("days_since_inspection", F.lit(30)).withColumn("data_source", F.lit("BOSTON")).withColumn("w", F.lit("HARBOR"))
+    shared = evidence.shared_findings(evidence.with_shared_evidence(venues, rows), rows)
+    assert shared.count() == 50
+
+
 def test_establishments_are_compared_once_for_all_their_violations(spark, sf_small, monkeypatch):
     sides, pairs_of = [], resolution.grid_pairs
     monkeypatch.setattr(resolution, "grid_pairs", lambda v, c, **how: sides.append(c) or pairs_of(v, c, **how))
