@@ -86,3 +86,9 @@ def test_unmet_demand(spark, folder, request):
     rows = sorted(jobs.unmet_demand(spark, path).collect(), key=lambda r: r.gap_rank)
     assert [r.gap_rank for r in rows] == list(range(1, len(rows) + 1)) and rows
     assert [(r.area_id, r.cuisine, r.n_requests, r.n_sessions, r.n_venues) for r in rows] == [e[2:] for e in expected]
+
+
+def test_hours_are_compared_with_times_read_before(spark):
+    spans = spark.createDataFrame([("9am-5pm",)], "text string").select(hours.weekly_hours("text"))
+    compared = spans._jdf.queryExecution().analyzed().toString().split("* 60) >= ")[1:]
+    assert compared and all(".start" in c[:60] and "regexp" not in c[:60] for c in compared)

@@ -23,7 +23,11 @@ def _span_hours(span: Column) -> Column:
     end_half, own_half = F.regexp_extract(span, SPAN, 6), F.regexp_extract(span, SPAN, 3)
     start, end = _minutes(span, 1, F.when(own_half == "", end_half).otherwise(own_half)), _minutes(span, 4, end_half)
     end = F.when(end > start, end).otherwise(end + 24 * 60)
-    return F.filter(F.sequence(F.lit(0), F.lit(47)), lambda hour: (hour * 60 >= start) & (hour * 60 < end))
+    # kept in an array, so that the text is read once and not again for every hour
+    times = F.array(F.struct(start.alias("start"), end.alias("end")))
+    return F.flatten(F.transform(times, lambda t: F.filter(
+        F.sequence(F.lit(0), F.lit(47)), lambda hour: (hour * 60 >= t["start"]) & (hour * 60 < t["end"])
+    )))
 
 
 def _day_hours(day: Column) -> Column:
