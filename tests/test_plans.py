@@ -94,6 +94,18 @@ def test_venues_that_share_a_word_share_their_findings(spark):
     assert shared.count() == 50
 
 
+def test_venues_of_one_name_share_its_findings(spark):
+    # made up: 40 branches of a chain and their 50 licences, all in one postal code
+    venues = spark.sql("select 'v' || id restaurant_id, 'HARBOR CO' restaurant_name, id || ' Pier' street_address, 'Boston' city, '02110' postal_code from range(40)")
+    rows = spark.sql(
+        "select 'i' || id inspection_id, 'HARBOR CO' business_name, date'2026-11-01' - int(id) inspection_date, 30 days_since_inspection, 'BOSTON' data_source, "
+        "'PASS' inspection_result, 'C1' violation_code, 'HIGH' violation_severity, 3 violation_severity_score, id || ' Quay' street_address, "
+        "'Boston' city, '02110' postal_code, 'HARBOR' w from range(50)"
+    )
+    own = evidence.own_targets(evidence.with_shared_evidence(venues, rows), evidence.businesses(rows))
+    assert evidence.best_findings(rows, own).count() == 50
+
+
 def test_establishments_are_compared_once_for_all_their_violations(spark, sf_small, monkeypatch):
     sides, pairs_of = [], resolution.grid_pairs
     monkeypatch.setattr(resolution, "grid_pairs", lambda v, c, **how: sides.append(c) or pairs_of(v, c, **how))
