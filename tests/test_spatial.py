@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuescope.functions.geo import haversine_m
 from venuescope.operators.spatial import grid_pairs, nearest_k, radius_pairs, strict_box, true_radius_pairs
+from venuescope.plans import spatial_reports
 
 
 def _points(spark, n, seed, name, lat0=42.35, lng0=-71.07, spread=0.05):
@@ -129,3 +130,20 @@ def test_nearest_stops_are_found_without_pairing_all_stops(spark, monkeypatch):
     got = rollups.search_nearest_stops(venues, stops)
     assert got.count() == every.count() == 210 and got.exceptAll(every).count() == 0
     assert sum(met) < 21 * 3000 / 3
+
+
+def test_stop_density_counts_crowded_blocks_as_a_whole(spark, monkeypatch):
+    venues = spark.sql("select 42.3 + (id % 60) * 0.0003 latitude, -71.1 + floor(id / 60) * 0.0004 longitude from range(3600)")
+    stops = spark.sql("select 's' || id stop_id, 'Stop' stop_name, 42.3 + id * 0.002 latitude, -71.095 + id * 0.001 longitude from range(8)")
+    sides, pairs_of = [], spatial_reports.true_radius_pairs
+    monkeypatch.setattr(spatial_reports, "true_radius_pairs", lambda probe, build, **how: sides.append(probe) or pairs_of(probe, build, **how))
+    got = {r.stop_id: (r.n_venues_500, r.n_venues_1500) for r in spatial_reports.stop_venue_density(stops, venues).collect()}
+    places = [(r.latitude, r.longitude) for r in venues.collect()]
+    for s in stops.collect():
+        a = math.radians(s.latitude)
+        away = [
+            6371000 * math.acos(min(1.0, math.sin(a) * math.sin(math.radians(y)) + math.cos(a) * math.cos(math.radians(y)) * math.cos(math.radians(x - s.longitude))))
+            for y, x in places
+        ]
+        assert got[s.stop_id] == (sum(round(d, 2) <= 500 for d in away), sum(round(d, 2) <= 1500 for d in away))
+    assert sides[0].count() < len(places) / 10
