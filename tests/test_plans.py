@@ -106,6 +106,17 @@ def test_venues_of_one_name_share_its_findings(spark):
     assert evidence.best_findings(rows, own).count() == 50
 
 
+def test_coverage_needs_no_table_of_matches(spark, sf_small, monkeypatch):
+    every = Layers(spark, sf_small).unified.select("restaurant_id", "data_source").distinct()
+    monkeypatch.setattr(resolution, "unified_inspections", None)
+    covered = Layers(spark, sf_small).rollup
+    for source, flag in (("BOSTON", "in_first_city"), ("CAMBRIDGE", "in_second_city")):
+        found = {r[0] for r in covered.filter(flag).select("restaurant_id").collect()}
+        open_ids = Layers(spark, sf_small).open_venues.select("restaurant_id")
+        expected = every.filter(F.col("data_source") == source).join(open_ids, "restaurant_id")
+        assert found == {r[0] for r in expected.select("restaurant_id").collect()} != set()
+
+
 def test_establishments_are_compared_once_for_all_their_violations(spark, sf_small, monkeypatch):
     sides, pairs_of = [], resolution.grid_pairs
     monkeypatch.setattr(resolution, "grid_pairs", lambda v, c, **how: sides.append(c) or pairs_of(v, c, **how))
