@@ -1,10 +1,12 @@
 """Connected components against a union-find over the same edges."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from venuescope.operators.graph import connected_components
 from venuescope.plans import spatial_reports as sr
 from venuescope.plans.layers import Layers
+from venuescope.plans.resolution import inspected_licences, match_evidence
 
 
 def _union_find(nodes, edges):
@@ -51,6 +53,25 @@ def test_licence_venue_components_match_union_find(spark, sf_small):
     assert all((r.n_venues, r.n_licences) == tuple(sizes[r.component_id]) for r in got)
 
 
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_components_by_evidence_equal_those_of_all_matches(spark, request, folder):
+    layers = Layers.shared(spark, request.getfixturevalue(folder))
+    got = sr.components_by_evidence(layers.venues, inspected_licences(layers.inspections, layers.as_of))
+    every = sr.licence_venue_components(layers.city1_matches)
+    assert got.count() == every.count() > 0
+    assert got.exceptAll(every).count() == 0
+
+
+def test_evidence_grows_with_the_tables_not_with_their_matches(spark):
+    # made up: 40 venues and 50 businesses of one postal code, all named after the harbor
+    at = "'Boston' city, '02110' postal_code"
+    venues = spark.sql(f"select 'v' || id restaurant_id, 'HARBOR CAFE ' || id restaurant_name, id || ' Pier' street_address, {at} from range(40)")
+    licences = spark.sql(f"select 'L' || id license_no, 'HARBOR BAR ' || id business_name, id || ' Quay' street_address, {at} from range(50)")
+    of_venues, of_licences = match_evidence(venues, licences)
+    assert (of_venues.count(), of_licences.count()) == (40, 50)
+    assert {tuple(r)[2:] for r in sr.components_by_evidence(venues, licences).collect()} == {("v0", 40, 50)}
+
+
 def test_duplicate_clusters_share_ids_with_their_pairs(spark, sf_small):
     layers = Layers.shared(spark, sf_small)
     cand = sr.duplicate_venue_candidates(layers.venues)
