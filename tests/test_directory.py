@@ -3,9 +3,10 @@
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from venuescope import jobs
-from venuescope.plans import directory
+from venuescope.plans import directory, resolution
 from venuescope.plans.layers import Layers
 
 
@@ -42,3 +43,21 @@ def test_every_licence_is_in_the_directory(spark, sf_small):
     staged = {r.license_no for r in jobs.stage_health_inspections(spark, sf_small).select("license_no").distinct().collect()}
     assert {x for r in rows for x in r.licences} == staged
     assert len({(r.kind, r.establishment_id) for r in rows}) == len(rows)
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_licences_of_venues_are_those_of_all_matches(spark, request, folder):
+    layers = Layers.shared(spark, request.getfixturevalue(folder))
+    every = {}
+    for r in layers.city1_matches.select("restaurant_id", "license_no").distinct().collect():
+        every.setdefault(r.restaurant_id, []).append(r.license_no)
+    rows = jobs.establishment_directory(spark, layers.base_dir).filter("kind = 'venue'").collect()
+    assert {r.establishment_id: r.licences for r in rows if r.licences} == {v: sorted(found) for v, found in every.items()} != {}
+
+
+def test_lists_of_licences_are_made_where_the_matches_arise(spark, sf_small):
+    layers = Layers.shared(spark, sf_small)
+    licences = resolution.inspected_licences(layers.inspections, layers.as_of).withColumn("categories", F.array(F.lit("Food Service")))
+    plan = resolution.licences_of_venues(layers.venues, licences)._jdf.queryExecution().executedPlan().toString()
+    above = plan.split("== Initial Plan ==")[-1].split("Join")[0]
+    assert "Aggregate" in above and "Exchange" not in above

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuescope.functions import text as T
+from venuescope.plans.resolution import licences_of_venues, match_evidence
 from venuescope.plans.staging import active_licence_rows
 
 #: Words in a licence category and the kind of business they stand for, first match wins.
@@ -30,9 +31,10 @@ def most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
     return counted.groupBy(key).agg(F.min(F.struct(-F.col("_n"), value))[value].alias(value))
 
 
-def establishment_directory(venues: DataFrame, health: DataFrame, matches: DataFrame) -> DataFrame:
+def establishment_directory(venues: DataFrame, health: DataFrame, inspected: DataFrame) -> DataFrame:
     """All staged venues with the licences matched to them, and every active licence
-    that no venue is matched to, under its most frequent name and address."""
+    that no venue is matched to, under its most frequent name and address.
+    inspected: the businesses that venues can match, with their license_no."""
     rows = active_licence_rows(health).select(
         F.upper(F.trim("licenseno")).alias("license_no"), T.collapse_upper(F.col("businessname"), "UNKNOWN_BUSINESS").alias("name"),
         full_address(
@@ -41,21 +43,20 @@ def establishment_directory(venues: DataFrame, health: DataFrame, matches: DataF
         ).alias("full_address"),
         licence_category(F.col("licensecat")).alias("category"),
     )
-    categories = rows.select("license_no", "category").distinct()
-    links = matches.select("restaurant_id", "license_no").distinct()
-    per_venue = links.join(categories, "license_no").groupBy("restaurant_id").agg(
-        F.array_sort(F.collect_set("license_no")).alias("licences"), F.array_sort(F.collect_set("category")).alias("licence_categories")
+    categories = rows.groupBy("license_no").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    places = venues.select(
+        "restaurant_id", "restaurant_name", "street_address", "city", "postal_code",
+        full_address(F.col("street_address"), F.col("city"), F.col("state"), F.col("postal_code")).alias("full_address"),
     )
-    none = F.array().cast("array<string>")
-    listed = venues.join(per_venue, "restaurant_id", "left").select(
+    listed = licences_of_venues(places, inspected.join(categories, "license_no")).select(
         F.lit("venue").alias("kind"), F.col("restaurant_id").alias("establishment_id"), F.col("restaurant_name").alias("name"),
-        full_address(F.col("street_address"), F.col("city"), F.col("state"), F.col("postal_code")).alias("full_address"),
-        F.coalesce("licences", none).alias("licences"), F.coalesce("licence_categories", none).alias("licence_categories"),
+        "full_address", "licences", "licence_categories",
     )
-    alone = rows.join(links.select("license_no").distinct(), "license_no", "left_anti")
+    _, matched = match_evidence(venues, inspected)
+    alone = rows.join(matched.select("license_no").distinct(), "license_no", "left_anti")
     unlisted = (
         most_frequent(alone, "license_no", "name").join(most_frequent(alone, "license_no", "full_address"), "license_no")
-        .join(categories.groupBy("license_no").agg(F.array_sort(F.collect_set("category")).alias("licence_categories")), "license_no")
+        .join(categories.withColumnRenamed("categories", "licence_categories"), "license_no")
         .select(F.lit("licence").alias("kind"), F.col("license_no").alias("establishment_id"), "name", "full_address", F.array("license_no").alias("licences"), "licence_categories")
     )
     return listed.unionByName(unlisted)
